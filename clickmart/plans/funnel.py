@@ -130,13 +130,18 @@ def session_sales(transactions_df: DataFrame) -> DataFrame:
     )
 
 
-def session_funnel(events: DataFrame, transactions_df: DataFrame) -> DataFrame:
+def session_funnel(
+    events: DataFrame, transactions_df: DataFrame, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """One row per session: times, segment, six stage times, 16 flags and sales.
 
     Sessions and their sales are both aggregated by the session pair, so the
     join reuses the aggregation's partitioning instead of shuffling again.
+    ``extra`` maps column names to further per-session aggregates computed in
+    the same pass; they are appended after the standard columns.
     """
-    sessions = session_rollup(events)
+    extra = extra or {}
+    sessions = session_rollup(events, [c.alias(n) for n, c in extra.items()])
     sales = session_sales(transactions_df)
     combined = sessions.join(sales, ["user_pseudo_id", "ga_session_id"], "left")
     times = [s[1] for s in STAGES]
@@ -156,6 +161,7 @@ def session_funnel(events: DataFrame, transactions_df: DataFrame) -> DataFrame:
         *[f.alias(s[4]) for f, s in zip(adjacent, STAGES[1:])],
         zero_if_null("transactions").cast("long").alias("transactions"),
         zero_if_null("purchase_revenue").cast("double").alias("purchase_revenue"),
+        *extra.keys(),
     )
 
 
