@@ -232,3 +232,55 @@ def cache_hit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_child_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.script_child_rollup(query_jobs(spark, data_dir))
+
+
+# Graphs and models.
+
+
+def cross_device_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.identity import cross_device_users as stitch
+
+    return stitch(_graph(spark, data_dir).events_flat)
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.identity import page_rank as rank_pages
+
+    return rank_pages(journeys.page_transitions(_graph(spark, data_dir).events_flat))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import purchase_propensity as propensity
+
+    g = _graph(spark, data_dir)
+    return propensity(g.events_flat, g.session_funnel)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import customer_segments as segments
+
+    return segments(_graph(spark, data_dir).transactions)
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import daily_revenue_anomalies as anomalies
+
+    return anomalies(_graph(spark, data_dir).transactions)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import revenue_forecast as forecast
+
+    return forecast(_graph(spark, data_dir).transactions)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import markov_channel_attribution as attribution
+
+    return attribution(_graph(spark, data_dir).session_funnel)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickmart.plans.modeling import product_recommendations as recommend
+
+    return recommend(_graph(spark, data_dir).event_items)
