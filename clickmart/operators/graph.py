@@ -11,17 +11,10 @@ goes away.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.sources.io import checkpoint_root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's checkpoint directory; only when none is set, point it at the shared checkpoint root."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark) + "/lineage")
+from clickmart.sources.io import ensure_checkpoint_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

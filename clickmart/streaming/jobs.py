@@ -1,7 +1,8 @@
 """Streaming jobs over the raw tables, runnable as ``job(spark, data_dir)``.
 
 Each job reads its table as a stream with the declared schema, processes
-everything available (``availableNow``), and returns the maintained table.
+everything available (``availableNow``, at most ``max_files`` new files per
+micro-batch when given), and returns the maintained table.
 State and progress live in a checkpoint keyed by the source, so running the
 job again resumes where it stopped and neither loses nor repeats rows.
 """
@@ -39,19 +40,23 @@ def _static_schema(spark: SparkSession, build) -> StructType:
     return build(spark.createDataFrame([], WEB_EVENT)).schema
 
 
-def stream_events_flat(spark: SparkSession, data_dir: str, table: str = "web_events") -> DataFrame:
+def stream_events_flat(
+    spark: SparkSession, data_dir: str, table: str = "web_events", max_files: int | None = None
+) -> DataFrame:
     """Continuously flatten raw events into an append-only flat event table."""
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_events_flat", src)
-    append_stream(events_flat(read_table_stream(spark, src, WEB_EVENT)), out, ck)
+    append_stream(events_flat(read_table_stream(spark, src, WEB_EVENT, max_files)), out, ck)
     return spark.read.schema(_static_schema(spark, events_flat)).parquet(out)
 
 
-def stream_event_items(spark: SparkSession, data_dir: str, table: str = "web_events") -> DataFrame:
+def stream_event_items(
+    spark: SparkSession, data_dir: str, table: str = "web_events", max_files: int | None = None
+) -> DataFrame:
     """Continuously unnest the items of raw events into an append-only item table."""
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_event_items", src)
-    append_stream(event_items(read_table_stream(spark, src, WEB_EVENT)), out, ck)
+    append_stream(event_items(read_table_stream(spark, src, WEB_EVENT, max_files)), out, ck)
     return spark.read.schema(_static_schema(spark, event_items)).parquet(out)
 
 
@@ -59,7 +64,9 @@ def _flat_with_shard(raw: DataFrame) -> DataFrame:
     return events_flat(raw, keep=["shard_date"])
 
 
-def stream_intraday_upsert(spark: SparkSession, data_dir: str, table: str = "web_events_intraday") -> DataFrame:
+def stream_intraday_upsert(
+    spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
+) -> DataFrame:
     """Load the live feed into a flat table holding each distinct row once, even when rows are redelivered.
 
     Deduplication state (one entry per distinct row) lives in the stream's
@@ -67,7 +74,7 @@ def stream_intraday_upsert(spark: SparkSession, data_dir: str, table: str = "web
     """
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_intraday_upsert", src)
-    flat = _flat_with_shard(read_table_stream(spark, src, WEB_EVENT)).dropDuplicates()
+    flat = _flat_with_shard(read_table_stream(spark, src, WEB_EVENT, max_files)).dropDuplicates()
     append_stream(flat, out, ck)
     return spark.read.schema(_static_schema(spark, _flat_with_shard)).parquet(out)
 
@@ -85,7 +92,9 @@ _TRAFFIC_COLUMNS = [
 ]
 
 
-def stream_daily_traffic(spark: SparkSession, data_dir: str, table: str = "web_events_intraday") -> DataFrame:
+def stream_daily_traffic(
+    spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
+) -> DataFrame:
     """Keep exact daily traffic counts per date and segment current; late rows update their date."""
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_daily_traffic", src)
@@ -103,12 +112,14 @@ def stream_daily_traffic(spark: SparkSession, data_dir: str, table: str = "web_e
             landed = read_landed(spark, landing, landed_schema, "event_date", dates)
             replace_report_partitions(daily_traffic(landed), out, "event_date")
 
-    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT), ck, handle)
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
     schema = daily_traffic(spark.createDataFrame([], landed_schema)).schema
     return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
-def stream_transactions(spark: SparkSession, data_dir: str, table: str = "web_events") -> DataFrame:
+def stream_transactions(
+    spark: SparkSession, data_dir: str, table: str = "web_events", max_files: int | None = None
+) -> DataFrame:
     """Maintain deduplicated transactions from streamed purchases, upserting by transaction id.
 
     Valid purchases land in hash buckets of their transaction id; each batch
@@ -134,12 +145,14 @@ def stream_transactions(spark: SparkSession, data_dir: str, table: str = "web_ev
             canonical = transactions(landed).withColumn("_bucket", key_bucket("transaction_id"))
             replace_report_partitions(canonical, out, "_bucket")
 
-    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT), ck, handle)
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
     schema = with_int_column(transactions(spark.createDataFrame([], flat_schema)).schema, "_bucket")
     return spark.read.schema(schema).parquet(out).select(*TRANSACTION_COLUMNS)
 
 
-def stream_query_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_query_usage(
+    spark: SparkSession, data_dir: str, max_files: int | None = None
+) -> DataFrame:
     """Keep the daily usage report current from the job log read as a stream.
 
     Daily sums are recomputed for the days a batch touches; the cumulative
@@ -181,5 +194,191 @@ def stream_query_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         report.write.mode("overwrite").parquet(out)
 
-    foreach_batch_stream(read_table_stream(spark, src, QUERY_JOB), ck, handle)
+    foreach_batch_stream(read_table_stream(spark, src, QUERY_JOB, max_files), ck, handle)
     return spark.read.parquet(out).orderBy(F.desc("usage_date"))
+
+
+# Reports whose rows depend on the canonical transaction of other rows.
+
+
+def _session_state(spark: SparkSession, root: str):
+    """An updater that keeps the session funnel in user buckets; returns the rebuilt buckets."""
+    from clickmart.plans.funnel import identified_events, session_funnel
+    from clickmart.streaming.keyed import TransactionState, land_and_touch, user_buckets_of_transactions
+
+    flat_schema = _static_schema(spark, events_flat)
+    tx_state = TransactionState(spark, root, flat_schema)
+    ev_landing, sessions = root + "/events_landing", root + "/sessions"
+    ev_schema = with_int_column(flat_schema, "_ub")
+
+    def update(flat: DataFrame, batch_id: int) -> list[int]:
+        changed = tx_state.update(flat, batch_id)
+        ident = identified_events(flat).withColumn("_ub", key_bucket("user_pseudo_id"))
+        affected = set(land_and_touch(ident, batch_id, ev_landing, "_ub"))
+        if changed is not None:
+            before, after = changed
+            affected |= set(user_buckets_of_transactions(before)) | set(user_buckets_of_transactions(after))
+        if affected:
+            buckets = sorted(affected)
+            events = read_landed(spark, ev_landing, ev_schema, "_ub", buckets).drop("_ub")
+            tx = tx_state.read().drop("_tb").where(key_bucket("user_pseudo_id").isin(buckets))
+            rebuilt = session_funnel(events, tx).withColumn("_ub", key_bucket("user_pseudo_id"))
+            replace_report_partitions(rebuilt, sessions, "_ub")
+        return sorted(affected)
+
+    def read() -> DataFrame:
+        schema = with_int_column(
+            session_funnel(spark.createDataFrame([], flat_schema), spark.createDataFrame([], tx_state.table_schema)).schema,
+            "_ub",
+        )
+        return spark.read.schema(schema).parquet(sessions)
+
+    return update, read
+
+
+def stream_session_funnel(
+    spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
+) -> DataFrame:
+    """Maintain per-session funnel rows from the live feed, upserted by session.
+
+    Sessions are kept in user buckets; a batch rebuilds the buckets of its
+    own events and of users whose transactions it changed, so late events and
+    late earlier purchases both land in the right session.
+    """
+    from clickmart.plans.funnel import SESSION_FUNNEL_COLUMNS
+
+    src = table_path(data_dir, table)
+    out, ck = stream_locations(spark, "stream_session_funnel", src)
+    update, read = _session_state(spark, out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flat = events_flat(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            update(flat, batch_id)
+        finally:
+            flat.unpersist()
+
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
+    return read().select(*SESSION_FUNNEL_COLUMNS)
+
+
+def _funnel_partials(sessions: DataFrame) -> DataFrame:
+    """Funnel counts per user bucket, date and segment; they add up exactly across buckets."""
+    from clickmart.functions.columns import money
+    from clickmart.plans.funnel import ADJACENT_COUNTS, FUNNEL_COUNTS, FUNNEL_KEY, ORDERED_COUNTS
+
+    flags = FUNNEL_COUNTS + ORDERED_COUNTS + ADJACENT_COUNTS
+    return sessions.groupBy("_ub", *FUNNEL_KEY).agg(
+        F.count(F.lit(1)).alias("total_sessions"),
+        F.count_distinct("user_pseudo_id").alias("users"),
+        F.count_distinct(F.when(F.col("has_valid_purchase"), F.col("user_pseudo_id"))).alias("purchasers"),
+        *[F.count_if(F.col(flag)).alias(name) for name, flag in flags],
+        F.sum("transactions").alias("transactions"),
+        F.sum(money("purchase_revenue")).alias("purchase_revenue"),
+    )
+
+
+def stream_funnel_performance(
+    spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
+) -> DataFrame:
+    """Keep the funnel table current from the live feed.
+
+    The session state is kept as in ``stream_session_funnel``; per user
+    bucket the funnel counts are stored as partial sums (users are whole
+    within a bucket, so distinct counts add up), and the table is their sum.
+    A late event that moves a session to another date rewrites its bucket's
+    partials, so only the final state counts.
+    """
+    from clickmart.plans.funnel import FUNNEL_KEY, FUNNEL_PERFORMANCE_COLUMNS
+
+    src = table_path(data_dir, table)
+    out, ck = stream_locations(spark, "stream_funnel_performance", src)
+    update, read = _session_state(spark, out)
+    partials_path = out + "/partials"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flat = events_flat(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            buckets = update(flat, batch_id)
+        finally:
+            flat.unpersist()
+        if buckets:
+            partial = _funnel_partials(read().where(F.col("_ub").isin(buckets)))
+            replace_report_partitions(partial, partials_path, "_ub")
+
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
+    partials = spark.read.parquet(partials_path)
+    measures = [c for c in FUNNEL_PERFORMANCE_COLUMNS if c not in FUNNEL_KEY]
+    totals = partials.groupBy(*FUNNEL_KEY).agg(
+        *[F.sum(c).cast("double" if c == "purchase_revenue" else "long").alias(c) for c in measures]
+    )
+    return totals.select(*FUNNEL_PERFORMANCE_COLUMNS)
+
+
+def stream_product_performance(
+    spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
+) -> DataFrame:
+    """Keep the daily product table current from the live feed.
+
+    Product item rows are kept in product-key buckets, and purchase items
+    also by event key so that the products of a transaction whose canonical
+    event changed can be found. A batch rebuilds the product buckets of its
+    own items and of those purchases.
+    """
+    from clickmart.plans.reports import PRODUCT_ITEM_FIELDS, product_performance
+    from clickmart.streaming.keyed import TransactionState, bucket_list, land_and_touch, product_items
+
+    src = table_path(data_dir, table)
+    out, ck = stream_locations(spark, "stream_product_performance", src)
+    flat_schema = _static_schema(spark, events_flat)
+    tx_state = TransactionState(spark, out, flat_schema)
+    items_landing, keys_landing, table_out = out + "/items_landing", out + "/purchase_keys_landing", out + "/products"
+
+    def items_of(raw: DataFrame) -> DataFrame:
+        return product_items(event_items(raw, PRODUCT_ITEM_FIELDS))
+
+    items_schema = _static_schema(spark, items_of)
+    keys_schema = _static_schema(
+        spark, lambda r: items_of(r).select("event_key", "_pb").withColumn("_eb", key_bucket("event_key"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            changed = tx_state.update(events_flat(batch), batch_id)
+            items = items_of(batch)
+            affected = set(land_and_touch(items, batch_id, items_landing, "_pb"))
+            keys = (
+                items.where(F.col("event_name") == F.lit("purchase"))
+                .select("event_key", "_pb")
+                .withColumn("_eb", key_bucket("event_key"))
+            )
+            land_and_touch(keys, batch_id, keys_landing, "_eb")
+        finally:
+            batch.unpersist()
+        if changed is not None:
+            before, after = changed
+            moved = (
+                before.select(F.col("purchase_event_key").alias("event_key"))
+                .union(after.select(F.col("purchase_event_key").alias("event_key")))
+                .where(F.col("event_key").isNotNull())
+                .withColumn("_eb", key_bucket("event_key"))
+            )
+            ebs = bucket_list(moved, "_eb")
+            if ebs:
+                landed_keys = read_landed(spark, keys_landing, keys_schema, "_eb", ebs)
+                affected |= set(bucket_list(landed_keys.join(moved.drop("_eb"), "event_key", "left_semi"), "_pb"))
+        if affected:
+            buckets = sorted(affected)
+            items = read_landed(spark, items_landing, items_schema, "_pb", buckets)
+            rebuilt = product_performance(items, tx_state.read().drop("_tb")).withColumn(
+                "_pb", key_bucket("product_key")
+            )
+            replace_report_partitions(rebuilt, table_out, "_pb")
+
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
+    empty_items = spark.createDataFrame([], items_schema)
+    schema = with_int_column(
+        product_performance(empty_items, spark.createDataFrame([], tx_state.table_schema)).schema, "_pb"
+    )
+    return spark.read.schema(schema).parquet(table_out).drop("_pb")
