@@ -67,9 +67,13 @@ def with_previous(
 def with_running_max(
     df: DataFrame, group: list[str], order: list[str], value: str, bucket: Column, name: str
 ) -> DataFrame:
-    """Add ``name``: the greatest non-null ``value`` over rows up to and including this one, within ``group``."""
+    """Add ``name``: the greatest non-null ``value`` over rows up to this one within ``group``.
+
+    Rows tied with this one on ``order`` count as "up to" (a range frame), so
+    the result does not depend on how ties happen to be ordered.
+    """
     b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*group, "_bucket").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     inside = b.withColumn("_in", F.max(value).over(w))
     per_bucket = b.groupBy(*group, "_bucket").agg(F.max(value).alias("_bmax"))
     earlier = per_bucket.withColumn(

@@ -20,14 +20,19 @@ INACTIVITY_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
-    """Moves from one viewed page to the next within a session, with the sessions showing each move."""
+    """Moves from one viewed page to the next within a session, with the sessions showing each move.
+
+    Views are ordered by time, then event key; views tied on both (a batch of
+    events sharing a timestamp) are ordered by page, so the result is
+    deterministic.
+    """
     views = identified_events(page_views(events)).select(
         "user_pseudo_id", "ga_session_id", "event_timestamp", "event_key", "page"
     )
     moves = with_next(
         views,
         ["user_pseudo_id", "ga_session_id"],
-        ["event_timestamp", "event_key"],
+        ["event_timestamp", "event_key", "page"],
         ["page"],
         hour_bucket("event_timestamp"),
     ).where(F.col("next_page").isNotNull())

@@ -48,16 +48,12 @@ def test_with_next_and_previous_match_plain_window(spark):
 def test_running_max_matches_plain_window(spark):
     rows = [(g, t, k, (t if k == 0 else None)) for g, t, k, _ in _seq_rows(3)]
     df = spark.createDataFrame(rows, "g string, t long, k long, s long")
-    w = Window.partitionBy("g").orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
+    # Ties on (t, k) are frequent here; a range frame makes tied rows see each other's values.
+    w = Window.partitionBy("g").orderBy("t", "k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("m", F.max("s").over(w))
     got = with_running_max(df, ["g"], ["t", "k"], "s", F.floor(F.col("t") / 5), "m")
-    # Rows tied on the full order may see each other's value in either engine; compare per distinct order key.
-    key = ["g", "t", "k"]
-
-    def per_key(d):
-        return Counter(map(tuple, d.groupBy(*key).agg(F.max("m")).collect()))
-
-    assert per_key(got) == per_key(want)
+    cols = ["g", "t", "k", "s", "m"]
+    assert Counter(map(tuple, got.select(cols).collect())) == Counter(map(tuple, want.select(cols).collect()))
 
 
 def test_cooccurrence_matches_brute_force(spark):

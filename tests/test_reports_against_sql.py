@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart.jobs import analytics, build
-from clickmart.plans import audits_sql, reports_sql
+from clickmart.plans import audits_sql, more_reports_sql, reports_sql
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = [
@@ -33,6 +33,29 @@ CASES = [
     (analytics.job_errors_daily, reports_sql.JOB_ERRORS_DAILY_SQL),
     (analytics.cache_hit_daily, reports_sql.CACHE_HIT_DAILY_SQL),
     (analytics.script_child_rollup, reports_sql.SCRIPT_CHILD_ROLLUP_SQL),
+    (analytics.purchase_quarantine, more_reports_sql.PURCHASE_QUARANTINE_SQL),
+    (analytics.duplicate_purchases, more_reports_sql.DUPLICATE_PURCHASES_SQL),
+    (analytics.product_name_variants, more_reports_sql.PRODUCT_NAME_VARIANTS_SQL),
+    (analytics.event_key_collisions, more_reports_sql.EVENT_KEY_COLLISIONS_SQL),
+    (analytics.duplicate_event_rows, more_reports_sql.DUPLICATE_EVENT_ROWS_SQL),
+    (analytics.param_slot_mismatches, more_reports_sql.PARAM_SLOT_MISMATCHES_SQL),
+    (analytics.event_param_profile, more_reports_sql.EVENT_PARAM_PROFILE_SQL),
+    (analytics.transaction_revenue_audit, more_reports_sql.TRANSACTION_REVENUE_AUDIT_SQL),
+    (analytics.landing_page_performance, more_reports_sql.LANDING_PAGE_PERFORMANCE_SQL),
+    (analytics.new_vs_returning, more_reports_sql.NEW_VS_RETURNING_SQL),
+    (analytics.campaign_performance, more_reports_sql.CAMPAIGN_PERFORMANCE_SQL),
+    (analytics.bounce_rate_daily, more_reports_sql.BOUNCE_RATE_DAILY_SQL),
+    (analytics.top_users_by_events, more_reports_sql.TOP_USERS_BY_EVENTS_SQL),
+    (analytics.page_transitions, more_reports_sql.PAGE_TRANSITIONS_SQL),
+    (analytics.inactivity_sessions, more_reports_sql.INACTIVITY_SESSIONS_SQL),
+    (analytics.funnel_stage_rates_weekly, more_reports_sql.FUNNEL_STAGE_RATES_WEEKLY_SQL),
+    (analytics.top_products_daily, more_reports_sql.TOP_PRODUCTS_DAILY_SQL),
+    (analytics.item_list_performance, more_reports_sql.ITEM_LIST_PERFORMANCE_SQL),
+    (analytics.promotion_performance, more_reports_sql.PROMOTION_PERFORMANCE_SQL),
+    (analytics.abandoned_cart_items, more_reports_sql.ABANDONED_CART_ITEMS_SQL),
+    (analytics.stage_paths, more_reports_sql.STAGE_PATHS_SQL),
+    (analytics.basket_pairs, more_reports_sql.BASKET_PAIRS_SQL),
+    (build.daily_performance_window, more_reports_sql.DAILY_PERFORMANCE_WINDOW_SQL),
 ]
 
 
