@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickmart.jobs import analytics, build
-from clickmart.plans import audits_sql, more_reports_sql, reports_sql
+from clickmart.plans import audits_sql, checks_sql, more_reports_sql, reports_sql
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = [
@@ -56,6 +56,13 @@ CASES = [
     (analytics.stage_paths, more_reports_sql.STAGE_PATHS_SQL),
     (analytics.basket_pairs, more_reports_sql.BASKET_PAIRS_SQL),
     (build.daily_performance_window, more_reports_sql.DAILY_PERFORMANCE_WINDOW_SQL),
+    (build.full_build, checks_sql.FULL_BUILD_SQL),
+    (build.not_null_violations, checks_sql.NOT_NULL_VIOLATIONS_SQL),
+    (build.unique_key_violations, checks_sql.UNIQUE_KEY_VIOLATIONS_SQL),
+    (build.quality_report, checks_sql.QUALITY_REPORT_SQL),
+    (build.marts_range_refresh, checks_sql.MARTS_RANGE_REFRESH_SQL),
+    (build.merge_intraday, checks_sql.INTRADAY_MERGE_SQL),
+    (analytics.cross_device_users, checks_sql.CROSS_DEVICE_USERS_SQL),
 ]
 
 
