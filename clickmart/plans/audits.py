@@ -56,16 +56,25 @@ def product_name_variants(items: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(cols: list[str]) -> Column:
+    """A 96-bit fingerprint of whole rows (64-bit xxHash and 32-bit Murmur3 of every column, nested values included).
+
+    Grouping by it instead of by the columns themselves shuffles a few bytes
+    per distinct row rather than the whole nested row. Two different rows
+    share a fingerprint with probability about 2^-96 per pair.
+    """
+    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+
+
 def event_key_collisions(events: DataFrame) -> DataFrame:
     """Event keys held by several rows; ``distinct_rows`` of 1 means exact repeats."""
-    per_row = (
-        events.where(F.col("event_key").isNotNull())
-        .groupBy(*EVENTS_FLAT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     return (
-        per_row.groupBy("event_key")
-        .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        events.where(F.col("event_key").isNotNull())
+        .groupBy("event_key")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(row_fingerprint(EVENTS_FLAT_COLUMNS)).alias("distinct_rows"),
+        )
         .where(F.col("rows") > 1)
     )
 
@@ -83,10 +92,23 @@ def late_events_audit(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows occurring more than once in full (nested values compared whole, nulls equal)."""
+    """Raw rows occurring more than once in full (nested values compared whole, nulls equal).
+
+    Rows are grouped by their fingerprint, so only the fingerprint and the
+    three reported columns travel through the shuffle.
+    """
     cols = [f.name for f in WEB_EVENT.fields]
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return copies.select("shard_date", "event_name", event_key().alias("event_key"), "copies")
+    copies = (
+        raw.groupBy(row_fingerprint(cols).alias("_row"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.any_value("shard_date").alias("shard_date"),
+            F.any_value("event_name").alias("event_name"),
+            F.any_value(event_key()).alias("event_key"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    return copies.select("shard_date", "event_name", "event_key", "copies")
 
 
 _SLOTS = ["string_value", "int_value", "float_value", "double_value"]
