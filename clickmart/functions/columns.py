@@ -25,18 +25,16 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_param(key: str, slot: str, params: Column | str = "event_params") -> Column:
-    """Typed value of one event parameter, null when the key is absent.
+def params_map(keys: list[str], params: Column | str = "event_params") -> Column:
+    """The requested parameters of an event as a map from key to its typed value struct.
 
-    A value that sits in another typed slot than ``slot`` reads as null. The
-    key must occur at most once per event; a repeat makes the query fail
-    rather than silently pick one of the values.
+    One pass keeps only the requested keys; building the map then fails the
+    query if one of them occurs twice in an event (Spark rejects duplicate
+    map keys), while repeats of other keys are ignored. Values are read with
+    ``map[key][slot]``, a null for an absent key or an empty slot.
     """
-    matches = F.filter(col_of(params), lambda p: p["key"] == F.lit(key))
-    return F.when(
-        F.size(matches) > 1,
-        F.raise_error(F.lit(f"event parameter '{key}' occurs more than once in one event")),
-    ).otherwise(F.get(matches, 0)["value"][slot])
+    wanted = F.filter(col_of(params), lambda p: p["key"].isin(keys))
+    return F.map_from_entries(wanted)
 
 
 def composite_key(*parts: Column | str, sep: str = "-") -> Column:

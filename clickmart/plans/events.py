@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import composite_key, event_param, parse_yyyymmdd
+from clickmart.functions.columns import composite_key, params_map, parse_yyyymmdd
 from clickmart.sources.schemas import ITEM_FIELDS
 
 # Parameters that the flat table resolves, with the typed slot each is read from.
@@ -72,20 +72,22 @@ def events_flat(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``keep`` names extra raw columns to carry along unchanged (for example
     ``shard_date``).
     """
+    params = [("is_active_user", "string_value"), *FLAT_PARAMS]
+    p = F.col("_params")
     cols = [
         F.col("event_date"),
         F.timestamp_micros("event_timestamp").alias("event_timestamp"),
         F.col("event_name"),
         F.col("user_pseudo_id"),
         F.col("user_first_touch_timestamp"),
-        event_param("is_active_user", "string_value").alias("is_active_user"),
+        p["is_active_user"]["string_value"].alias("is_active_user"),
         F.col("platform"),
     ]
-    cols += [event_param(k, slot).alias(k) for k, slot in FLAT_PARAMS]
+    cols += [p[k][slot].alias(k) for k, slot in FLAT_PARAMS]
     cols += [F.col(src).alias(name) for name, src in FLAT_STRUCT_FIELDS]
     cols.append(event_key().alias("event_key"))
     cols += [F.col(c) for c in keep or []]
-    return raw.select(*cols)
+    return raw.withColumn("_params", params_map([k for k, _ in params])).select(*cols)
 
 
 def event_items(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def event_items(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
         F.timestamp_micros("event_timestamp").alias("event_timestamp"),
         F.col("event_name"),
         F.col("user_pseudo_id"),
-        event_param("ga_session_id", "int_value").alias("ga_session_id"),
+        params_map(["ga_session_id"])["ga_session_id"]["int_value"].alias("ga_session_id"),
         F.col("ecommerce.transaction_id").alias("transaction_id"),
         event_key().alias("event_key"),
     ]

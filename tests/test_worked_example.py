@@ -160,3 +160,31 @@ def test_quality_checks_pass(graph):
     failing = [(r.table_name, r.check_name, r.column_name) for r in report if r.failures]
     # u4's page view has no session id; it lacks nothing the checks require.
     assert failing == []
+
+
+def test_repeated_requested_parameter_fails_the_job(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    row = dict(ROWS[0])
+    row["event_params"] = [
+        {"key": "ga_session_id", "value": {"int_value": 1}},
+        {"key": "ga_session_id", "value": {"int_value": 2}},
+    ]
+    raw = spark.createDataFrame([row], WEB_EVENT)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ModelGraph(spark, raw=raw, start=None, end=None).events_flat.collect()
+
+
+def test_repeated_other_parameter_and_wrong_slot_are_tolerated(spark):
+    row = dict(ROWS[0])
+    row["event_params"] = [
+        {"key": "engaged_session_event", "value": {"int_value": 1}},
+        {"key": "engaged_session_event", "value": {"int_value": 1}},
+        {"key": "ga_session_id", "value": {"string_value": "1"}},
+        {"key": "page_title", "value": {"string_value": "Mugs"}},
+    ]
+    raw = spark.createDataFrame([row], WEB_EVENT)
+    got = ModelGraph(spark, raw=raw, start=None, end=None).events_flat.collect()[0]
+    assert got.ga_session_id is None
+    assert got.page_title == "Mugs"
