@@ -1,0 +1,74 @@
+"""Several exact distinct counts per group without replicating every row per count.
+
+Spark evaluates ``count(DISTINCT a), count(DISTINCT b), ...`` by expanding
+each input row once per distinct aggregate (plus once for the plain ones)
+before the shuffle. Here every row emits one tagged copy per distinct
+measure it has a non-null value for, plus one copy carrying the plain
+totals. A first aggregation by (group, tag, value) removes repeats
+map-side; a second one per group counts values per tag and merges totals.
+A row with a single relevant measure (a view event has an event key to
+count but no transaction) therefore costs two shuffled copies, not one per
+measure.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MERGE = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def exact_distinct_counts(
+    df: DataFrame,
+    keys: list[str],
+    distinct: dict[str, list[Column]],
+    totals: dict[str, tuple[Column, str]] | None = None,
+) -> DataFrame:
+    """Per group of ``keys``: one exact distinct count per entry of ``distinct``, and the ``totals``.
+
+    ``distinct`` maps an output name to the columns whose combinations are
+    counted; like ``count(DISTINCT a, b)``, a combination with a null part is
+    not counted. ``totals`` maps an output name to ``(column, kind)`` with
+    kind ``sum``, ``max`` or ``min``; ``(F.lit(1), "sum")`` counts rows.
+    """
+    totals = totals or {}
+    dcols = {name: [f"_d{i}_{j}" for j in range(len(cols))] for i, (name, cols) in enumerate(distinct.items())}
+    tcols = {name: f"_t{i}" for i, name in enumerate(totals)}
+    base = df.select(
+        *keys,
+        *[c.alias(dcols[name][j]) for name, cols in distinct.items() for j, c in enumerate(cols)],
+        *[col.alias(tcols[name]) for name, (col, _) in totals.items()],
+    )
+    types = {f.name: f.dataType for f in base.schema.fields}
+    all_d = [c for cols in dcols.values() for c in cols]
+
+    def null_of(c: str) -> Column:
+        return F.lit(None).cast(types[c])
+
+    copies = []
+    for i, name in enumerate(distinct):
+        fields = [F.lit(i).alias("_tag")]
+        fields += [(F.col(c) if c in dcols[name] else null_of(c)).alias(c) for c in all_d]
+        fields += [(F.col(c) if i == 0 else null_of(c)).alias(c) for c in tcols.values()]
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in dcols[name]])
+        keep = F.lit(True) if i == 0 else present
+        copies.append(F.when(keep, F.struct(*fields)))
+    tagged = (
+        base.select(*keys, F.explode(F.array(*copies)).alias("_x"))
+        .where(F.col("_x").isNotNull())
+        .select(*keys, "_x.*")
+    )
+    per_value = tagged.groupBy(*keys, "_tag", *all_d).agg(
+        *[_MERGE[kind](tcols[name]).alias(tcols[name]) for name, (_, kind) in totals.items()]
+    )
+    counts = [
+        F.count_if(
+            reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in dcols[name]], F.col("_tag") == F.lit(i))
+        ).alias(name)
+        for i, name in enumerate(distinct)
+    ]
+    merged = [_MERGE[kind](tcols[name]).alias(name) for name, (_, kind) in totals.items()]
+    return per_value.groupBy(*keys).agg(*counts, *merged)
