@@ -40,6 +40,12 @@ def store_model(df: DataFrame, name: str) -> DataFrame:
 
 
 def lazy_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The eight models over one data folder, sharing one model graph.
+
+    Because every model that reads transactions reads the same plan of
+    them, adaptive execution runs that shuffle once and reuses its output
+    wherever a report needs it again.
+    """
     g = ModelGraph(spark, data_dir)
     return {name: getattr(g, name) for name in MODEL_ORDER}
 

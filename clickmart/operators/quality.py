@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,11 +82,40 @@ def revenue_reconciliation(
     return out.where(F.col("relative_difference") > F.lit(tolerance))
 
 
-def count_rows(df: DataFrame, table: str, check: str, column: str | None = None) -> DataFrame:
-    """A one-row report line holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
+def check_counts_in_one_pass(
+    df: DataFrame,
+    not_null: list[str],
+    key: list[str] | None = None,
+    key_nulls_match: bool = True,
+    rule: Column | None = None,
+    totals: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Failure counts of several checks on one table from a single aggregation.
+
+    Returns one row with ``null_<column>`` for each required column,
+    ``repeated_keys`` when ``key`` is given (key values held by more than one
+    row; with ``key_nulls_match=False`` a key containing a null is never
+    counted, as for a uniqueness check), ``broken_rows`` when ``rule`` is
+    given (rows where it is true), and one exact sum per entry of
+    ``totals``. With a key, rows are first combined per key (partial
+    aggregation before the shuffle), so the table is read and shuffled once
+    for all of its checks.
+    """
+    totals = totals or {}
+    row_level = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null]
+    if rule is not None:
+        row_level.append(F.count_if(rule).alias("broken_rows"))
+    row_level += [F.sum(expr).alias(name) for name, expr in totals.items()]
+    if not key:
+        return df.agg(*row_level)
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *row_level)
+    repeated = F.col("_rows") > 1
+    if not key_nulls_match:
+        for k in key:
+            repeated = repeated & F.col(k).isNotNull()
+    combined = [F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("long").alias(f"null_{c}") for c in not_null]
+    combined.append(F.count_if(repeated).alias("repeated_keys"))
+    if rule is not None:
+        combined.append(F.coalesce(F.sum("broken_rows"), F.lit(0)).cast("long").alias("broken_rows"))
+    combined += [F.sum(name).alias(name) for name in totals]
+    return per_key.agg(*combined)

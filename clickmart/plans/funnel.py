@@ -219,6 +219,11 @@ FUNNEL_PERFORMANCE_COLUMNS = (
 
 def funnel_invariant_violations(funnel: DataFrame) -> DataFrame:
     """Rows of the funnel table breaking any of the 29 consistency rules; a comparison with null is no break."""
+    return funnel.where(funnel_rules_broken())
+
+
+def funnel_rules_broken() -> Column:
+    """True for a funnel row that breaks any of the 29 consistency rules between its counts."""
     c = F.col
     reach = [n for n, _ in FUNNEL_COUNTS]
     rules: list[Column] = []
@@ -233,8 +238,7 @@ def funnel_invariant_violations(funnel: DataFrame) -> DataFrame:
         rules.append(c(cur) > c(prev))
     for (name, _), start in zip(ADJACENT_COUNTS, reach[:-1]):
         rules.append(c(name) > c(start))
-    broken = reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules])
-    return funnel.where(broken)
+    return reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules])
 
 
 def funnel_stage_rates_weekly(funnel: DataFrame) -> DataFrame:
