@@ -36,7 +36,7 @@ TABLE_PARTITIONS = {"daily_performance": ["event_date"]}
 
 
 def store_model(df: DataFrame, name: str) -> DataFrame:
-    return publish_table(df, name, partition_by=TABLE_PARTITIONS.get(name))
+    return publish_table(df, name, partition_by=TABLE_PARTITIONS.get(name), file_per_partition=True)
 
 
 def lazy_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -92,7 +92,7 @@ def refresh_daily_performance(spark: SparkSession, data_dir: str, start: str, en
     part = ModelGraph(spark, data_dir, start, end).daily_performance.where(
         F.col("event_date").between(date_suffix(start), date_suffix(end))
     )
-    return replace_partitions(part, "daily_performance", TABLE_PARTITIONS["daily_performance"])
+    return replace_partitions(part, "daily_performance", TABLE_PARTITIONS["daily_performance"], file_per_partition=True)
 
 
 def marts_range_refresh(

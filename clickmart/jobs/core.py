@@ -45,7 +45,10 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored table of daily traffic and sales per acquisition segment."""
     return publish_table(
-        ModelGraph(spark, data_dir).daily_performance, "daily_performance", partition_by=["event_date"]
+        ModelGraph(spark, data_dir).daily_performance,
+        "daily_performance",
+        partition_by=["event_date"],
+        file_per_partition=True,
     )
 
 

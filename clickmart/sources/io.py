@@ -83,16 +83,21 @@ def publish_table(
     name: str,
     location: str | None = None,
     partition_by: list[str] | None = None,
+    file_per_partition: bool = False,
 ) -> DataFrame:
     """Store a model as Parquet, replacing the whole table, and expose it by name.
 
     The write replaces every partition (static overwrite), so dates that no
     longer occur disappear. The stored table is returned with the model's
-    column order.
+    column order. ``file_per_partition`` gathers each partition's rows into
+    one task before writing, one file per partition instead of one per task
+    and partition; use it for aggregated tables whose partitions are small.
     """
     spark = df.sparkSession
     path = location or f"{warehouse_root(spark)}/{name}"
     columns = df.columns
+    if partition_by and file_per_partition:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -104,12 +109,21 @@ def publish_table(
 
 
 def replace_partitions(
-    df: DataFrame, name: str, partition_by: list[str], location: str | None = None
+    df: DataFrame,
+    name: str,
+    partition_by: list[str],
+    location: str | None = None,
+    file_per_partition: bool = False,
 ) -> DataFrame:
-    """Replace only the partitions that ``df`` holds rows for, leaving the others as they are."""
+    """Replace only the partitions that ``df`` holds rows for, leaving the others as they are.
+
+    ``file_per_partition`` works as in ``publish_table``.
+    """
     spark = df.sparkSession
     path = location or f"{warehouse_root(spark)}/{name}"
     columns = df.columns
+    if file_per_partition:
+        df = df.repartition(*partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
