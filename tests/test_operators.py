@@ -76,3 +76,36 @@ def test_cooccurrence_matches_brute_force(spark):
             want[(a, c)] += 1
     got = {(r.item_a, r.item_b): r.together for r in cooccurrence_counts(df, "g", "i").collect()}
     assert got == dict(want)
+
+
+def test_check_counts_in_one_pass_match_brute_force(spark):
+    from clickmart.operators.quality import check_counts_in_one_pass
+
+    rng = random.Random(5)
+    # Keys with repeats and nulls, a hot key holding most rows, and nullable measure columns.
+    keys = ["hot"] * 60 + ["a", "a", "b", None, None, "c"]
+    rows = [(k, rng.choice([1, 2, None]), rng.choice(["x", None]), rng.choice([-1, 0, 5])) for k in keys]
+    df = spark.createDataFrame(rows, "k string, n long, s string, v long")
+    rule = F.col("v") < 0
+
+    def brute(nulls_match):
+        counts = Counter(r[0] for r in rows)
+        repeated = sum(1 for k, c in counts.items() if c > 1 and (nulls_match or k is not None))
+        return {
+            "null_n": sum(r[1] is None for r in rows),
+            "null_s": sum(r[2] is None for r in rows),
+            "repeated_keys": repeated,
+            "broken_rows": sum(r[3] < 0 for r in rows),
+            "total": sum(r[3] for r in rows),
+        }
+
+    for nulls_match in (True, False):
+        got = check_counts_in_one_pass(df, ["n", "s"], ["k"], nulls_match, rule, {"total": F.col("v")}).collect()
+        assert len(got) == 1
+        assert got[0].asDict() == brute(nulls_match)
+
+    flat = check_counts_in_one_pass(df, ["n", "s"]).collect()[0].asDict()
+    assert flat == {"null_n": brute(True)["null_n"], "null_s": brute(True)["null_s"]}
+
+    empty = check_counts_in_one_pass(df.where(F.lit(False)), ["n"], ["k"], False, rule).collect()[0].asDict()
+    assert empty == {"null_n": 0, "repeated_keys": 0, "broken_rows": 0}
