@@ -74,6 +74,10 @@ SESSION_FUNNEL_COLUMNS = (
 )
 
 
+# Least bigint session id; its negation does not fit, so its key has a single pair.
+_MIN_ID = -(2**63)
+
+
 def identified_events(events: DataFrame) -> DataFrame:
     """Events that can join a session: both the user and the session id are present."""
     return events.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
@@ -118,14 +122,57 @@ def session_rollup(events: DataFrame, extra: list[Column] | None = None) -> Data
 
 
 def session_sales(transactions_df: DataFrame) -> DataFrame:
-    """Canonical transactions rolled up per session pair."""
+    """Canonical transactions rolled up per session key, addressed by every session pair with that key.
+
+    A session key is ``user-id`` as text. It names one (user, session id)
+    pair, except that a user ending in ``-`` with a positive id and the same
+    user without that ``-`` with the negated id write the same text
+    (``"a-" , 5`` and ``"a", -5`` both give ``a--5``). Sales are grouped by
+    the key's canonical pair (the one with a non-negative id) and then
+    addressed to each pair that writes the key, at most two. Sessions can
+    therefore join on their raw pair, keeping the partitioning of the
+    session aggregation, and still match by key text.
+    """
+    u, s = F.col("user_pseudo_id"), F.col("ga_session_id")
+    flips = (s < F.lit(0)) & (s != F.lit(_MIN_ID))
+    canonical = transactions_df.where(u.isNotNull() & s.isNotNull()).select(
+        F.when(flips, F.concat(u, F.lit("-"))).otherwise(u).alias("user_pseudo_id"),
+        F.when(flips, -s).otherwise(s).alias("ga_session_id"),
+        "transaction_timestamp",
+        "purchase_revenue",
+    )
+    per_key = canonical.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.min("transaction_timestamp").alias("first_valid_purchase_at"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(money("purchase_revenue")).alias("purchase_revenue"),
+    )
+    twin = u.endswith("-") & (s > F.lit(0))
+    pairs = F.array(
+        F.struct(u.alias("u"), s.alias("s")),
+        F.when(twin, F.struct(u.substr(F.lit(1), F.length(u) - F.lit(1)).alias("u"), (-s).alias("s"))),
+    )
     return (
-        transactions_df.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
-        .groupBy("user_pseudo_id", "ga_session_id")
-        .agg(
-            F.min("transaction_timestamp").alias("first_valid_purchase_at"),
-            F.count(F.lit(1)).alias("transactions"),
-            F.sum(money("purchase_revenue")).alias("purchase_revenue"),
+        per_key.select(F.explode(pairs).alias("_p"), "first_valid_purchase_at", "transactions", "purchase_revenue")
+        .where(F.col("_p").isNotNull())
+        .select(
+            F.col("_p.u").alias("user_pseudo_id"),
+            F.col("_p.s").alias("ga_session_id"),
+            "first_valid_purchase_at",
+            "transactions",
+            "purchase_revenue",
+        )
+    )
+
+
+def sessions_users_of_sale(u: Column | str = "user_pseudo_id", s: Column | str = "ga_session_id") -> Column:
+    """Users whose sessions can take a sale of pair (u, s): those of the pairs writing its session key."""
+    u = F.col(u) if isinstance(u, str) else u
+    s = F.col(s) if isinstance(s, str) else s
+    return F.array_compact(
+        F.array(
+            u,
+            F.when((s < F.lit(0)) & (s != F.lit(_MIN_ID)), F.concat(u, F.lit("-"))),
+            F.when(u.endswith("-") & (s > F.lit(0)), u.substr(F.lit(1), F.length(u) - F.lit(1))),
         )
     )
 
@@ -135,8 +182,9 @@ def session_funnel(
 ) -> DataFrame:
     """One row per session: times, segment, six stage times, 16 flags and sales.
 
-    Sessions and their sales are both aggregated by the session pair, so the
-    join reuses the aggregation's partitioning instead of shuffling again.
+    Sales are matched by session key text; sessions join them on their raw
+    pair, so the join reuses the session aggregation's partitioning instead
+    of shuffling the sessions again (see ``session_sales``).
     ``extra`` maps column names to further per-session aggregates computed in
     the same pass; they are appended after the standard columns.
     """

@@ -115,6 +115,7 @@ def with_int_column(schema: StructType, name: str) -> StructType:
     return StructType(list(schema.fields)).add(name, IntegerType())
 
 
-def key_bucket(*cols: str) -> F.Column:
+def key_bucket(*cols: str | F.Column) -> F.Column:
     """Stable hash bucket of a key, used to partition keyed state."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(KEY_BUCKETS)).cast("int")
+    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return F.pmod(F.xxhash64(*parts), F.lit(KEY_BUCKETS)).cast("int")

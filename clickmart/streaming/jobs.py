@@ -204,7 +204,12 @@ def stream_query_usage(
 def _session_state(spark: SparkSession, root: str):
     """An updater that keeps the session funnel in user buckets; returns the rebuilt buckets."""
     from clickmart.plans.funnel import identified_events, session_funnel
-    from clickmart.streaming.keyed import TransactionState, land_and_touch, user_buckets_of_transactions
+    from clickmart.streaming.keyed import (
+        TransactionState,
+        land_and_touch,
+        transactions_for_user_buckets,
+        user_buckets_of_transactions,
+    )
 
     flat_schema = _static_schema(spark, events_flat)
     tx_state = TransactionState(spark, root, flat_schema)
@@ -221,7 +226,7 @@ def _session_state(spark: SparkSession, root: str):
         if affected:
             buckets = sorted(affected)
             events = read_landed(spark, ev_landing, ev_schema, "_ub", buckets).drop("_ub")
-            tx = tx_state.read().drop("_tb").where(key_bucket("user_pseudo_id").isin(buckets))
+            tx = transactions_for_user_buckets(tx_state.read().drop("_tb"), buckets)
             rebuilt = session_funnel(events, tx).withColumn("_ub", key_bucket("user_pseudo_id"))
             replace_report_partitions(rebuilt, sessions, "_ub")
         return sorted(affected)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from clickmart.functions.columns import normalize_name
 from clickmart.plans.commerce import transactions, valid_purchases
+from clickmart.plans.funnel import sessions_users_of_sale
 from clickmart.plans.reports import PRODUCT_EVENTS, kept_item_name
 from clickmart.sources.io import ensure_checkpoint_dir
 from clickmart.streaming.incremental import (
@@ -86,8 +87,17 @@ class TransactionState:
 
 
 def user_buckets_of_transactions(rows: DataFrame) -> list[int]:
-    users = rows.where(F.col("user_pseudo_id").isNotNull()).withColumn("_ub", key_bucket("user_pseudo_id"))
-    return bucket_list(users, "_ub")
+    """User buckets holding the sessions that these transactions' sales go to."""
+    users = rows.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()).select(
+        F.explode(sessions_users_of_sale()).alias("_user")
+    )
+    return bucket_list(users.withColumn("_ub", key_bucket("_user")), "_ub")
+
+
+def transactions_for_user_buckets(tx: DataFrame, buckets: list[int]) -> DataFrame:
+    """Transactions whose sales can reach a session of a user in ``buckets``."""
+    reach = F.transform(sessions_users_of_sale(), lambda u: key_bucket(u))
+    return tx.where(F.exists(reach, lambda b: b.isin(buckets)))
 
 
 def product_items(items: DataFrame) -> DataFrame:

@@ -188,3 +188,35 @@ def test_repeated_other_parameter_and_wrong_slot_are_tolerated(spark):
     got = ModelGraph(spark, raw=raw, start=None, end=None).events_flat.collect()[0]
     assert got.ga_session_id is None
     assert got.page_title == "Mugs"
+
+
+def test_sessions_take_sales_by_key_text(spark):
+    """Pairs writing the same key text share its sales, as a join on the key would."""
+    from clickmart.plans.funnel import session_funnel
+
+    t0 = dt.datetime(2024, 12, 1, 10, 0)
+    least = -(2**63)
+    # Made-up sessions: ("a-", 5) and ("a", -5) both write "a--5"; the others are plain.
+    pairs = [("a-", 5), ("a", -5), ("b", 7), ("b", 0), ("c-", 0), ("c", least)]
+    events = spark.createDataFrame(
+        [("20241201", t0, "page_view", u, s, None, None, None, None) for u, s in pairs],
+        "event_date string, event_timestamp timestamp, event_name string, user_pseudo_id string, "
+        "ga_session_id long, traffic_source string, traffic_medium string, device_category string, country string",
+    )
+    tx_rows = [("a", -5, 10.0), ("a-", 5, 1.0), ("b", 7, 2.5), ("c", least, 4.0), ("x", 1, 9.0)]
+    tx = spark.createDataFrame(
+        [(u, s, t0 + dt.timedelta(minutes=i), r) for i, (u, s, r) in enumerate(tx_rows)],
+        "user_pseudo_id string, ga_session_id long, transaction_timestamp timestamp, purchase_revenue double",
+    )
+    rows = session_funnel(events, tx).select("user_pseudo_id", "ga_session_id", "transactions", "purchase_revenue")
+    got = {(r.user_pseudo_id, r.ga_session_id): (r.transactions, r.purchase_revenue) for r in rows.collect()}
+
+    def key(u, s):
+        return f"{u}-{s}"
+
+    want = {}
+    for u, s in pairs:
+        matched = [r for tu, ts, r in tx_rows if key(tu, ts) == key(u, s)]
+        want[(u, s)] = (len(matched), float(sum(matched)))
+    assert got == want
+    assert got[("a-", 5)] == got[("a", -5)] == (2, 11.0)
