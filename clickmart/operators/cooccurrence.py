@@ -27,12 +27,18 @@ TILE = 1024
 _OUT_SCHEMA = "item_a string, item_b string, n long"
 
 
+def _no_pairs() -> pd.DataFrame:
+    return pd.DataFrame(
+        {"item_a": pd.Series([], dtype=object), "item_b": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64")}
+    )
+
+
 def _chunk_counts(groups: np.ndarray, items: np.ndarray) -> pd.DataFrame:
     g_codes, _ = pd.factorize(groups)
     i_codes, names = pd.factorize(items, sort=True)
     n_groups, n_items = int(g_codes.max()) + 1, len(names)
     if n_items < 2:
-        return pd.DataFrame({"item_a": [], "item_b": [], "n": []})
+        return _no_pairs()
     x = np.zeros((n_groups, n_items), dtype=np.float32)
     x[g_codes, i_codes] = 1.0
     out_a, out_b, out_n = [], [], []
@@ -49,7 +55,7 @@ def _chunk_counts(groups: np.ndarray, items: np.ndarray) -> pd.DataFrame:
                 out_b.append(b)
                 out_n.append(c[a - i0, b - j0])
     if not out_a:
-        return pd.DataFrame({"item_a": [], "item_b": [], "n": []})
+        return _no_pairs()
     a = np.concatenate(out_a)
     b = np.concatenate(out_b)
     names = np.asarray(names, dtype=object)
@@ -75,12 +81,16 @@ def _stream_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if pending_rows >= CHUNK_ROWS:
             chunk = pd.concat(pending, ignore_index=True)
             pending, pending_rows = [], 0
-            yield _chunk_counts(chunk["g"].to_numpy(), chunk["i"].to_numpy())
+            counts = _chunk_counts(chunk["g"].to_numpy(), chunk["i"].to_numpy())
+            if len(counts):
+                yield counts
     if carry is not None and not carry.empty:
         pending.append(carry)
     if pending:
         chunk = pd.concat(pending, ignore_index=True)
-        yield _chunk_counts(chunk["g"].to_numpy(), chunk["i"].to_numpy())
+        counts = _chunk_counts(chunk["g"].to_numpy(), chunk["i"].to_numpy())
+        if len(counts):
+            yield counts
 
 
 def cooccurrence_counts(df: DataFrame, group_col: str, item_col: str) -> DataFrame:

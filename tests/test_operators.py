@@ -109,3 +109,25 @@ def test_check_counts_in_one_pass_match_brute_force(spark):
 
     empty = check_counts_in_one_pass(df.where(F.lit(False)), ["n"], ["k"], False, rule).collect()[0].asDict()
     assert empty == {"null_n": 0, "repeated_keys": 0, "broken_rows": 0}
+
+
+def test_cooccurrence_with_chunks_that_hold_no_pair(spark):
+    # Thousands of one-item groups fill whole chunks without a single pair; a few real baskets follow.
+    rows = [("a1", "p"), ("a1", "q"), ("a2", "p"), ("a2", "q"), ("a2", "solo")]
+    rows += [(f"b{k:05d}", "solo") for k in range(9000)]
+    rows += [("c1", "p"), ("c1", "q")]
+    df = spark.createDataFrame(rows, "g string, i string").repartition(1)
+    got = {(r.item_a, r.item_b): r.together for r in cooccurrence_counts(df, "g", "i").collect()}
+    assert got == {("p", "q"): 3, ("p", "solo"): 1, ("q", "solo"): 1}
+
+
+def test_pair_stream_never_yields_an_empty_frame():
+    import pandas as pd
+
+    from clickmart.operators.cooccurrence import CHUNK_ROWS, _stream_pairs
+
+    groups = [f"b{k:05d}" for k in range(3 * CHUNK_ROWS)]
+    batch = pd.DataFrame({"g": ["a1", "a1"] + groups, "i": ["p", "q"] + ["solo"] * len(groups)})
+    outs = list(_stream_pairs(iter([batch])))
+    assert outs and all(len(o) for o in outs)
+    assert sum(len(o) for o in outs) == 1
