@@ -292,12 +292,23 @@ def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
     )
 
 
-def product_recommendations(items: DataFrame, n: int = 10) -> DataFrame:
+def product_recommendations(items: DataFrame, n: int = 10, neighbours: int = 50) -> DataFrame:
     """Top ``n`` products per user that co-occur (viewed or bought in the same session) with what they touched.
 
     Item-to-item scores are exact co-occurrence counts over all sessions;
     a user's candidate score sums the scores from every product they
-    interacted with, products already touched excluded.
+    interacted with, products already touched excluded. Ties go to the
+    least product key.
+
+    Scoring every candidate of every product a user touched grows with the
+    users times the products' full neighbour lists. Most users are instead
+    scored from each product's ``neighbours`` strongest co-occurring
+    products: an unlisted candidate scores at most the sum, over the user's
+    products, of the weakest listed count (0 for a product whose list is
+    complete). Where the user's ``n``-th best listed score is above that
+    bound, or the bound is 0, the listed top ``n`` is exactly the top ``n``.
+    Only the remaining users are scored against all neighbours, so the
+    result is exact for everyone.
     """
     from clickmart.functions.columns import composite_key, normalize_name
     from clickmart.plans.reports import kept_item_name
@@ -316,9 +327,46 @@ def product_recommendations(items: DataFrame, n: int = 10) -> DataFrame:
         pairs.select(F.col("item_b").alias("product"), F.col("item_a").alias("candidate"), "together")
     )
     mine = touched.select("user_pseudo_id", "product").distinct()
-    scores = mine.join(sym, "product").groupBy("user_pseudo_id", "candidate").agg(F.sum("together").alias("score"))
-    fresh = scores.join(
-        mine.withColumnRenamed("product", "candidate"), ["user_pseudo_id", "candidate"], "left_anti"
+    order = [F.desc("score"), F.asc("candidate")]
+
+    listed = top_n_per_group(sym, ["product"], [F.desc("together"), F.asc("candidate")], neighbours, "_nr")
+    caps = listed.where(F.col("_nr") == F.lit(neighbours)).select("product", F.col("together").alias("_cap"))
+    bound = (
+        mine.join(caps, "product", "left")
+        .groupBy("user_pseudo_id")
+        .agg(F.sum(F.coalesce("_cap", F.lit(0))).alias("_bound"))
+    )
+    reached = (
+        _new_candidates(mine.join(listed.select("product", "candidate"), "product"), mine)
+        .select("user_pseudo_id", "candidate")
+        .distinct()
+    )
+    scored = (
+        reached.join(mine, "user_pseudo_id")
+        .join(sym, ["product", "candidate"])
+        .groupBy("user_pseudo_id", "candidate")
+        .agg(F.sum("together").alias("score"))
+    )
+    top = top_n_per_group(scored, ["user_pseudo_id"], order, n)
+    nth = top.where(F.col("rank") == F.lit(n)).select("user_pseudo_id", F.col("score").alias("_nth"))
+    settled = (
+        bound.join(nth, "user_pseudo_id", "left")
+        .where((F.col("_bound") == F.lit(0)) | (F.col("_nth") > F.col("_bound")))
+        .select("user_pseudo_id")
+    )
+    quick = top.join(settled, "user_pseudo_id", "left_semi")
+    rest = mine.join(settled, "user_pseudo_id", "left_anti")
+    full = _new_candidates(rest.join(sym, "product"), rest).groupBy("user_pseudo_id", "candidate").agg(
+        F.sum("together").alias("score")
+    )
+    slow = top_n_per_group(full, ["user_pseudo_id"], order, n)
+    return quick.unionByName(slow).select(
+        "user_pseudo_id", F.col("rank").cast("int"), F.col("candidate").alias("product_key"), "score"
+    )
+
+
+def _new_candidates(user_candidates: DataFrame, mine: DataFrame) -> DataFrame:
+    """Rows whose candidate the user has not touched."""
+    return user_candidates.join(
+        mine.select("user_pseudo_id", F.col("product").alias("candidate")), ["user_pseudo_id", "candidate"], "left_anti"
     )
-    top = top_n_per_group(fresh, ["user_pseudo_id"], [F.desc("score"), F.asc("candidate")], n)
-    return top.select("user_pseudo_id", F.col("rank").cast("int"), F.col("candidate").alias("product_key"), "score")

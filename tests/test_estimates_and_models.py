@@ -162,3 +162,56 @@ def test_recommendations_are_new_co_occurring_products(spark, data_dir, graph):
     assert rec.join(touched, ["user_pseudo_id", "product_key"], "left_semi").count() == 0
     assert rec.groupBy("user_pseudo_id").count().where("count > 10").count() == 0
     assert rec.where("score <= 0").count() == 0
+
+
+def _brute_force_recommendations(touched_rows, n=10):
+    from collections import defaultdict
+    from itertools import combinations
+
+    sessions, mine = defaultdict(set), defaultdict(set)
+    for user, session, product in touched_rows:
+        if session is not None:
+            sessions[session].add(product)
+        mine[user].add(product)
+    co = defaultdict(int)
+    for basket in sessions.values():
+        for a, b in combinations(sorted(basket), 2):
+            co[(a, b)] += 1
+            co[(b, a)] += 1
+    neighbours = defaultdict(dict)
+    for (a, b), k in co.items():
+        neighbours[a][b] = k
+    out = {}
+    for user, products in mine.items():
+        score = defaultdict(int)
+        for p in products:
+            for c, k in neighbours[p].items():
+                if c not in products:
+                    score[c] += k
+        ranked = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+        for i, (c, k) in enumerate(ranked, 1):
+            out[(user, i)] = (c, k)
+    return out
+
+
+@pytest.mark.parametrize("neighbours", [1, 3, 50])
+def test_recommendations_match_brute_force(spark, data_root, neighbours):
+    from clickmart.functions.columns import composite_key
+    from clickmart.plans.modeling import product_recommendations
+
+    items = ModelGraph(spark, f"{data_root}/odd").event_items
+    touched = items.where(
+        F.col("event_name").isin("view_item", "add_to_cart", "purchase")
+        & kept_item_name()
+        & F.col("user_pseudo_id").isNotNull()
+    ).select(
+        "user_pseudo_id",
+        composite_key("user_pseudo_id", "ga_session_id").alias("s"),
+        normalize_name("item_name").alias("p"),
+    )
+    want = _brute_force_recommendations([tuple(r) for r in touched.collect()])
+    got = {
+        (r.user_pseudo_id, r.rank): (r.product_key, r.score)
+        for r in product_recommendations(items, neighbours=neighbours).collect()
+    }
+    assert got == want
