@@ -11,19 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickmart.functions.columns import money
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
 
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column with the number of rows where it is null (0 included), in one pass."""
