@@ -241,27 +241,47 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _conversion_probability(states: list[str], counts: dict, removed: str | None = None) -> float:
+def _transition_matrix(states: list[str], counts: dict) -> tuple[np.ndarray, np.ndarray]:
+    """One-step probabilities between transient states (``q``) and into conversion (``r``)."""
     idx = {s: i for i, s in enumerate(states)}
     k = len(states)
     q = np.zeros((k, k))
     r = np.zeros(k)
+    out = np.zeros(k)
     for (src, dst), n in counts.items():
-        if src == removed:
-            continue
         i = idx[src]
+        out[i] += n
         if dst == CONVERSION:
             r[i] += n
-        elif dst == NULL or dst == removed:
-            continue
-        else:
+        elif dst != NULL:
             q[i, idx[dst]] += n
-    out = np.array([sum(n for (s, _), n in counts.items() if s == st) for st in states], dtype=float)
     out[out == 0] = 1.0
-    q /= out[:, None]
-    r /= out
-    p = np.linalg.solve(np.eye(k) - q, r)
-    return float(p[idx[START]])
+    return q / out[:, None], r / out
+
+
+def removal_effects(states: list[str], counts: dict) -> tuple[float, dict[str, float]]:
+    """Conversion probability from the start and each channel's removal effect, from one matrix inverse.
+
+    Removing a channel sends every move into it to the null state. By the
+    Markov property, the conversions lost are those of journeys that reach
+    the channel: P(convert without c) = p(start) - h(start, c) * p(c), where
+    p is the conversion probability from a state and h(start, c) =
+    N[start, c] / N[c, c] the probability of ever reaching c, with N = (I -
+    Q)^-1 the expected visits. One inverse serves every channel, instead of
+    one solve per removed channel.
+    """
+    q, r = _transition_matrix(states, counts)
+    visits = np.linalg.inv(np.eye(len(states)) - q)
+    p = visits @ r
+    s = states.index(START)
+    base = float(p[s])
+    effects = {}
+    for j, c in enumerate(states):
+        if c == START:
+            continue
+        without = base - visits[s, j] / visits[j, j] * p[j]
+        effects[c] = float(1.0 - without / base) if base > 0 else 0.0
+    return base, effects
 
 
 def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
@@ -269,7 +289,7 @@ def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
 
     Transition counts are aggregated on the cluster; only the channel-by-
     channel count matrix (bounded by the number of channels) is solved on
-    the driver.
+    the driver, with one matrix inverse for all channels.
     """
     spark = sessions.sparkSession
     steps = journey_steps(sessions).collect()
@@ -278,10 +298,7 @@ def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
     revenue = sum(r.revenue for r in steps if r.dst == CONVERSION)
     channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts if d not in (CONVERSION, NULL)})
     states = [START, *channels]
-    base = _conversion_probability(states, counts) if channels else 0.0
-    effects = {
-        c: (1.0 - _conversion_probability(states, counts, c) / base) if base > 0 else 0.0 for c in channels
-    }
+    effects = removal_effects(states, counts)[1] if channels else {}
     total = sum(effects.values())
     rows = [
         (c, effects[c], conversions * effects[c] / total if total else 0.0, revenue * effects[c] / total if total else 0.0)

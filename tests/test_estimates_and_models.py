@@ -215,3 +215,50 @@ def test_recommendations_match_brute_force(spark, data_root, neighbours):
         for r in product_recommendations(items, neighbours=neighbours).collect()
     }
     assert got == want
+
+
+def _removal_effects_by_resolving(states, counts):
+    """Each channel's removal effect by rebuilding the chain without it and solving again."""
+    from clickmart.plans.modeling import CONVERSION, NULL, START
+
+    def conversion(removed):
+        idx = {s: i for i, s in enumerate(states)}
+        q = np.zeros((len(states), len(states)))
+        r = np.zeros(len(states))
+        out = np.zeros(len(states))
+        for (src, dst), n in counts.items():
+            out[idx[src]] += n
+            if src == removed:
+                continue
+            if dst == CONVERSION:
+                r[idx[src]] += n
+            elif dst not in (NULL, removed):
+                q[idx[src], idx[dst]] += n
+        out[out == 0] = 1.0
+        p = np.linalg.solve(np.eye(len(states)) - q / out[:, None], r / out)
+        return p[idx[START]]
+
+    base = conversion(None)
+    return base, {c: 1.0 - conversion(c) / base for c in states if c != START}
+
+
+def test_removal_effects_match_resolving_without_each_channel(spark, data_dir, graph):
+    from clickmart.plans.modeling import CONVERSION, NULL, START, journey_steps, removal_effects
+
+    # A small made-up chain with loops, a channel that only leads to null and one never left.
+    made_up = {
+        (START, "a"): 5, (START, "b"): 3, ("a", "b"): 2, ("b", "a"): 1, ("a", CONVERSION): 2,
+        ("b", CONVERSION): 1, ("a", NULL): 1, ("b", "c"): 2, ("c", NULL): 2, (START, "d"): 1, ("d", "d"): 1,
+        ("d", CONVERSION): 1,
+    }
+    steps = journey_steps(graph.session_funnel).collect()
+    real = {(r.src, r.dst): r.n for r in steps}
+    for counts in (made_up, real):
+        channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts if d not in (CONVERSION, NULL)})
+        states = [START, *channels]
+        base, effects = removal_effects(states, counts)
+        want_base, want = _removal_effects_by_resolving(states, counts)
+        assert base == pytest.approx(want_base, rel=1e-9)
+        assert set(effects) == set(want)
+        for c in want:
+            assert effects[c] == pytest.approx(want[c], rel=1e-7, abs=1e-9)
