@@ -262,3 +262,64 @@ def test_removal_effects_match_resolving_without_each_channel(spark, data_dir, g
         assert set(effects) == set(want)
         for c in want:
             assert effects[c] == pytest.approx(want[c], rel=1e-7, abs=1e-9)
+
+
+def _daily_series(graph):
+    import datetime as dt
+    from decimal import Decimal
+
+    rows = graph.transactions.select("transaction_date", "purchase_revenue").collect()
+    revenue, orders = {}, {}
+    for r in rows:
+        day = dt.date(int(r.transaction_date[:4]), int(r.transaction_date[4:6]), int(r.transaction_date[6:]))
+        revenue[day] = revenue.get(day, Decimal(0)) + Decimal(repr(r.purchase_revenue))
+        orders[day] = orders.get(day, 0) + 1
+    first, last = min(revenue), max(revenue)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return days, [float(revenue.get(d, 0)) for d in days], [orders.get(d, 0) for d in days]
+
+
+def test_daily_revenue_anomalies_match_a_direct_computation(spark, data_dir, graph):
+    import statistics
+
+    days, revenue, orders = _daily_series(graph)
+    got = {r.event_date: r for r in analytics.daily_revenue_anomalies(spark, data_dir).collect()}
+    assert sorted(got) == days
+
+    def z(values, i):
+        prior = values[max(0, i - 28) : i]
+        if len(prior) < 2:
+            return None
+        sd = statistics.stdev(prior)
+        return None if sd == 0 else (values[i] - statistics.fmean(prior)) / sd
+
+    for i, d in enumerate(days):
+        rz, tz = z(revenue, i), z(orders, i)
+        n = min(i, 28)
+        want = n >= 7 and ((rz is not None and abs(rz) > 3) or (tz is not None and abs(tz) > 3))
+        assert got[d].is_anomaly == want
+        if rz is None:
+            assert got[d].revenue_z is None
+        else:
+            assert got[d].revenue_z == pytest.approx(rz, rel=1e-6, abs=1e-9)
+
+
+def test_revenue_forecast_matches_least_squares(spark, data_dir, graph):
+    import datetime as dt
+
+    days, revenue, _ = _daily_series(graph)
+
+    def row(d):
+        dow = (d.isoweekday() % 7) + 1  # 1 = Sunday, as Spark numbers days
+        return [1.0, float((d - days[0]).days)] + [1.0 if dow == k else 0.0 for k in range(2, 8)]
+
+    x = np.array([row(d) for d in days])
+    beta, *_ = np.linalg.lstsq(x, np.array(revenue), rcond=None)
+    sigma = float(np.sqrt(np.mean((x @ beta - np.array(revenue)) ** 2)))
+    out = analytics.revenue_forecast(spark, data_dir).orderBy("forecast_date").collect()
+    for i, r in enumerate(out, 1):
+        d = days[-1] + dt.timedelta(days=i)
+        assert r.forecast_date == d
+        want = float(np.array(row(d)) @ beta)
+        assert r.forecast_revenue == pytest.approx(want, rel=1e-6, abs=1e-6)
+        assert r.upper_revenue - r.forecast_revenue == pytest.approx(1.96 * sigma, rel=1e-6, abs=1e-6)
