@@ -220,3 +220,54 @@ def test_sessions_take_sales_by_key_text(spark):
         want[(u, s)] = (len(matched), float(sum(matched)))
     assert got == want
     assert got[("a-", 5)] == got[("a", -5)] == (2, 11.0)
+
+
+def test_quality_report_counts_broken_models_like_each_check_alone(graph):
+    """Made-up broken rows: every check of the one-pass report equals the check run on its own."""
+    from pyspark.sql import functions as F
+
+    from clickmart.operators.quality import grain_violations, null_counts, repeated_values, revenue_reconciliation
+    from clickmart.plans.checks import NOT_NULL, UNIQUE, quality_report
+    from clickmart.plans.funnel import FUNNEL_KEY, funnel_invariant_violations
+    from clickmart.plans.reports import DAILY_KEY
+
+    names = [
+        "events_flat", "event_items", "transactions", "transaction_items", "session_funnel",
+        "daily_performance", "funnel_performance", "product_performance"]
+    models = {n: getattr(graph, n) for n in names}
+
+    def with_nulls(df, cols):
+        nulled = [
+            F.lit(None).cast(f.dataType).alias(f.name) if f.name in cols else F.col(f.name) for f in df.schema.fields
+        ]
+        return df.unionByName(df.limit(1).select(*nulled))
+
+    def doubled(df):
+        return df.unionByName(df)
+
+    models["events_flat"] = with_nulls(models["events_flat"], {"user_pseudo_id", "event_key"})
+    models["transactions"] = doubled(with_nulls(models["transactions"], {"transaction_id", "purchase_revenue"}))
+    models["session_funnel"] = doubled(models["session_funnel"])
+    models["daily_performance"] = with_nulls(doubled(models["daily_performance"]), {"country", "users"})
+    funnel = models["funnel_performance"]
+    broken = funnel.limit(1).withColumn("total_sessions", F.lit(-1).cast("long"))
+    models["funnel_performance"] = doubled(funnel).unionByName(broken)
+    models["product_performance"] = with_nulls(models["product_performance"], {"product_key"})
+
+    got = {(r.table_name, r.check_name, r.column_name): r.failures for r in quality_report(models).collect()}
+    want = {}
+    for table, cols in NOT_NULL.items():
+        for r in null_counts(models[table], cols).collect():
+            want[(table, "not_null", r.column_name)] = r.null_rows
+    for table, col in UNIQUE:
+        want[(table, "unique", col)] = repeated_values(models[table], col).count()
+    want[("daily_performance", "daily_grain", None)] = grain_violations(models["daily_performance"], DAILY_KEY).count()
+    want[("funnel_performance", "funnel_grain", None)] = grain_violations(models["funnel_performance"], FUNNEL_KEY).count()
+    want[("funnel_performance", "funnel_invariants", None)] = funnel_invariant_violations(models["funnel_performance"]).count()
+    want[("product_performance", "revenue_reconciliation", None)] = revenue_reconciliation(
+        models["product_performance"], models["transactions"]
+    ).count()
+    assert got == want
+    assert got[("transactions", "unique", "transaction_id")] > 0
+    assert got[("product_performance", "revenue_reconciliation", None)] == 1
+    assert got[("funnel_performance", "funnel_invariants", None)] == 1
