@@ -57,13 +57,19 @@ def product_name_variants(items: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(cols: list[str]) -> Column:
-    """A 96-bit fingerprint of whole rows (64-bit xxHash and 32-bit Murmur3 of every column, nested values included).
+    """A 160-bit fingerprint of whole rows: two differently seeded 64-bit xxHash and a 32-bit Murmur3.
 
-    Grouping by it instead of by the columns themselves shuffles a few bytes
-    per distinct row rather than the whole nested row. Two different rows
-    share a fingerprint with probability about 2^-96 per pair.
+    Every column, nested values included, goes into each hash. Grouping by
+    the fingerprint instead of by the columns themselves shuffles a few
+    bytes per distinct row rather than the whole nested row. Two different
+    rows share a fingerprint with probability about 2^-160 per pair, so even
+    10^12 rows are very unlikely to hold one such pair (about 2^-81).
     """
-    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+    return F.struct(
+        F.xxhash64(*cols).alias("x"),
+        F.xxhash64(F.lit("row"), *cols).alias("y"),
+        F.hash(*cols).alias("m"),
+    )
 
 
 def event_key_collisions(events: DataFrame) -> DataFrame:
