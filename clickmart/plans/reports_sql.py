@@ -10,7 +10,8 @@ TOP_PAGES_SQL = f"""WITH ev AS ({EVENTS_FLAT_SQL}),
 p AS (
   SELECT split_part(page_location, '?', 1) AS page, count(*) AS views,
     count(DISTINCT user_pseudo_id) AS users,
-    count(DISTINCT CASE WHEN ga_session_id IS NOT NULL THEN user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) END)
+    count(DISTINCT struct_pack(u := user_pseudo_id, s := ga_session_id))
+      FILTER (WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL)
       AS sessions
   FROM ev WHERE event_name = 'page_view' AND page_location IS NOT NULL GROUP BY 1
 )
@@ -22,7 +23,8 @@ SELECT * FROM (
 DEVICE_BROWSER_MIX_SQL = f"""WITH ev AS ({EVENTS_FLAT_SQL})
 SELECT event_date, device_category, operating_system, browser, count(*)::BIGINT AS events,
   count(DISTINCT user_pseudo_id)::BIGINT AS users,
-  count(DISTINCT CASE WHEN ga_session_id IS NOT NULL THEN user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) END)::BIGINT
+  count(DISTINCT struct_pack(u := user_pseudo_id, s := ga_session_id))
+      FILTER (WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL)::BIGINT
     AS sessions
 FROM ev GROUP BY ALL"""
 

@@ -29,7 +29,8 @@ STREAM_INTRADAY_UPSERT_SQL = f"SELECT DISTINCT * FROM ({events_flat_select_sql('
 STREAM_DAILY_TRAFFIC_SQL = f"""WITH ev AS ({_LIVE_FLAT})
 SELECT event_date, traffic_source, traffic_medium, device_category, country, count(*)::BIGINT AS event_count,
   count(DISTINCT user_pseudo_id)::BIGINT AS users,
-  count(DISTINCT CASE WHEN ga_session_id IS NOT NULL THEN user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) END)::BIGINT
+  count(DISTINCT struct_pack(u := user_pseudo_id, s := ga_session_id))
+      FILTER (WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL)::BIGINT
     AS sessions,
   count(*) FILTER (WHERE event_name = 'purchase')::BIGINT AS purchase_events
 FROM ev GROUP BY ALL"""
