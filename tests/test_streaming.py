@@ -80,3 +80,21 @@ def test_streams_match_batch_across_restarts(spark, feed):
         want = _expected(spark, folder)[name]
         got = getattr(jobs, name)(spark, folder, max_files=1)
         assert _rows(got, want.columns) == _rows(want), f"{name} differs after the last file"
+
+
+def test_sales_reach_the_buckets_of_every_pair_writing_their_key(spark):
+    from clickmart.streaming.incremental import key_bucket
+    from clickmart.streaming.keyed import transactions_for_user_buckets, user_buckets_of_transactions
+
+    # Made-up transactions: ("a", -5) writes the same session key as ("a-", 5); ("b", 7) is plain.
+    tx = spark.createDataFrame(
+        [("t1", "a", -5), ("t2", "b", 7), ("t3", None, 3)],
+        "transaction_id string, user_pseudo_id string, ga_session_id long",
+    )
+    bucket = {u: spark.range(1).select(key_bucket(F.lit(u)).alias("b")).first().b for u in ["a", "a-", "b"]}
+    assert set(user_buckets_of_transactions(tx)) == {bucket["a"], bucket["a-"], bucket["b"]}
+    picked = {r.transaction_id for r in transactions_for_user_buckets(tx, [bucket["a-"]]).collect()}
+    assert "t1" in picked
+    assert "t3" not in picked
+    if bucket["b"] not in (bucket["a-"], bucket["a"]):
+        assert "t2" not in picked
