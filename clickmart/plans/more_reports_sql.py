@@ -176,7 +176,7 @@ v AS (
     AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
 )
 SELECT page AS from_page, next_page AS to_page, count(*)::BIGINT AS transitions,
-  count(DISTINCT user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR))::BIGINT AS sessions
+  count(DISTINCT struct_pack(u := user_pseudo_id, s := ga_session_id))::BIGINT AS sessions
 FROM v WHERE next_page IS NOT NULL GROUP BY 1, 2"""
 
 INACTIVITY_SESSIONS_SQL = f"""WITH ev AS ({EVENTS_FLAT_SQL}),
