@@ -29,10 +29,12 @@ def _all_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsessioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date with any: events lacking a user, lacking a session id, such purchases, all events."""
     return audits.unsessioned_events(_graph(spark, data_dir).events_flat)
 
 
 def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid purchase rows that deduplication discarded, each against its transaction's canonical event."""
     return discarded_purchases(_graph(spark, data_dir).events_flat)
 
 
@@ -42,6 +44,7 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of ``items``, with its 0-based position and event context."""
     g = _graph(spark, data_dir)
     from clickmart.plans.events import event_items
 
@@ -49,31 +52,38 @@ def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event keys held by several rows; ``distinct_rows`` of 1 means exact repeats."""
     return audits.event_key_collisions(_graph(spark, data_dir).events_flat)
 
 
 def late_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events delivered in another shard than their own date, per (shard, event date) pair."""
     return audits.late_events_audit(_all_raw(spark, data_dir))
 
 
 def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows occurring more than once in full (nested values compared whole, nulls equal)."""
     return audits.duplicate_event_rows(_all_raw(spark, data_dir))
 
 
 def param_slot_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the flattened parameters whose value sits in another slot than the one read."""
     return audits.param_slot_mismatches(_all_raw(spark, data_dir))
 
 
 def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter key: events and entries carrying it, repeats within an event, filled slots."""
     return audits.event_param_profile(_all_raw(spark, data_dir))
 
 
 def transaction_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose order revenue differs from their line-item total by more than half a cent."""
     g = _graph(spark, data_dir)
     return audits.transaction_revenue_audit(g.transactions, g.transaction_items)
 
 
 def cross_midnight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose events carry more than one event date."""
     return audits.cross_midnight_sessions(_graph(spark, data_dir).events_flat)
 
 
@@ -81,34 +91,42 @@ def cross_midnight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most viewed pages (query string removed), with viewers and sessions; ties to the least page."""
     return traffic.top_pages(_graph(spark, data_dir).events_flat)
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages holding at least 0.75% of all page views, with their view counts."""
     return traffic.approx_top_pages(_graph(spark, data_dir).events_flat)
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per date and traffic source (HyperLogLog++, 1% relative error)."""
     return traffic.approx_daily_users(_graph(spark, data_dir).events_flat)
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, users and purchases by local day of week (1 = Sunday) and hour."""
     return traffic.hourly_traffic_profile(_graph(spark, data_dir).events_flat)
 
 
 def device_browser_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, users and sessions by device category, operating system and browser."""
     return traffic.device_browser_mix(_graph(spark, data_dir).events_flat)
 
 
 def session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events, page views, engaged time, duration and whether it counted as engaged."""
     return traffic.session_engagement(_graph(spark, data_dir).events_flat).drop("session_date")
 
 
 def bounce_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each session date's sessions that never became engaged."""
     return traffic.bounce_rate_daily(_graph(spark, data_dir).events_flat)
 
 
 def channel_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, purchasing sessions, conversion rate and revenue per day, source and medium."""
     return traffic.channel_conversion_daily(_graph(spark, data_dir).session_funnel)
 
 
@@ -120,38 +138,47 @@ def _sessions_with(spark: SparkSession, data_dir: str, extra: dict) -> DataFrame
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged and purchasing sessions and revenue by landing page (query string removed)."""
     return traffic.landing_page_performance(_sessions_with(spark, data_dir, traffic.landing_page_extras()))
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, users, purchasing sessions and revenue per day for new, returning and unknown visitors."""
     return traffic.new_vs_returning(_sessions_with(spark, data_dir, traffic.visitor_extras()))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions, cart sessions, purchasing sessions and revenue per first-touch campaign."""
     return traffic.campaign_performance(_sessions_with(spark, data_dir, traffic.campaign_extras()))
 
 
 def top_users_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest browser ids (monitors and bots stand out) and their share of all rows."""
     return traffic.top_users_by_events(_graph(spark, data_dir).events_flat)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active per week since the week of their first session, against the cohort size."""
     return traffic.weekly_cohort_retention(_graph(spark, data_dir).session_funnel)
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session date: exact session count and approximate 50th, 90th and 99th percentile durations."""
     return traffic.approx_session_duration_quantiles(_graph(spark, data_dir).session_funnel)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves from one viewed page to the next within a session, with the sessions showing each move."""
     return journeys.page_transitions(_graph(spark, data_dir).events_flat)
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt per user from event times: a new one starts after more than the gap of silence."""
     return journeys.inactivity_sessions(_graph(spark, data_dir).events_flat)
 
 
 def funnel_stage_rates_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion rates between consecutive stages of the ordered funnel, over all segments."""
     return weekly_rates(_graph(spark, data_dir).funnel_performance)
 
 
@@ -159,47 +186,58 @@ def funnel_stage_rates_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of each day by item revenue."""
     return products.top_products_daily(_graph(spark, data_dir).product_performance)
 
 
 def item_list_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily impressions, selections and selection rate of each product list."""
     return products.item_list_performance(_graph(spark, data_dir).event_items)
 
 
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, selections, reach and selection rate of each promotion creative."""
     return products.promotion_performance(_graph(spark, data_dir).event_items)
 
 
 def item_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed price range and first and last sighting of each item id."""
     return products.item_price_ranges(_graph(spark, data_dir).event_items)
 
 
 def abandoned_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products added to carts in sessions that never purchased: sessions, cart rows, listed value."""
     g = _graph(spark, data_dir)
     return products.abandoned_cart_items(g.event_items, g.session_funnel)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily line items, units and item revenue per top-level category of canonical purchases."""
     return products.category_revenue(_graph(spark, data_dir).transaction_items)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: exact purchased-row count and approximate median and 90th percentile unit price."""
     return products.approx_price_quantiles(_graph(spark, data_dir).transaction_items)
 
 
 def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated sales by country, region and city over the whole range."""
     return products.geo_revenue(_graph(spark, data_dir).transactions)
 
 
 def user_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: orders, revenue, first and last purchase, active days and repeat-buyer flag."""
     return products.user_purchase_summary(_graph(spark, data_dir).transactions)
 
 
 def stage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each order of first-reached stages occurs, with its revenue."""
     return products.stage_paths(_graph(spark, data_dir).session_funnel)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered product pairs bought together in at least two transactions, with their support."""
     return products.basket_pairs(_graph(spark, data_dir).transaction_items)
 
 
@@ -207,30 +245,37 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billable_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished query jobs the usage report counts: created from 2025-02-01 (Los Angeles), no script parents."""
     return usage.billable_jobs(query_jobs(spark, data_dir))
 
 
 def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed GiB per day and submitting account, with the account's share of the day."""
     return usage.usage_by_user(query_jobs(spark, data_dir))
 
 
 def slot_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot hours and mean run time of counted jobs per day and priority."""
     return usage.slot_hours_daily(query_jobs(spark, data_dir))
 
 
 def top_expensive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 counted query jobs with the most billed bytes, ties to the least job id."""
     return usage.top_expensive_jobs(query_jobs(spark, data_dir))
 
 
 def job_errors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed finished jobs per local day, job type and error reason."""
     return usage.job_errors_daily(query_jobs(spark, data_dir))
 
 
 def cache_hit_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of finished query jobs answered from the result cache, per local day."""
     return usage.cache_hit_daily(query_jobs(spark, data_dir))
 
 
 def script_child_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each script job's billed bytes against the sum over its child statements."""
     return usage.script_child_rollup(query_jobs(spark, data_dir))
 
 
@@ -238,18 +283,21 @@ def script_child_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_device_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser ids stitched into people: ids sharing a valid transaction id fall in one component."""
     from clickmart.plans.identity import cross_device_users as stitch
 
     return stitch(_graph(spark, data_dir).events_flat)
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of pages over the graph of page-to-page moves within sessions, weighted by move counts."""
     from clickmart.plans.identity import page_rank as rank_pages
 
     return rank_pages(journeys.page_transitions(_graph(spark, data_dir).events_flat))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of each session from 2025-01-01 on, from a model trained on earlier sessions."""
     from clickmart.plans.modeling import purchase_propensity as propensity
 
     g = _graph(spark, data_dir)
@@ -257,30 +305,35 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of each buyer, scored 1-5 by quintile, and a named segment."""
     from clickmart.plans.modeling import customer_segments as segments
 
     return segments(_graph(spark, data_dir).transactions)
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose revenue or order count sits more than 3 standard deviations from the trailing 28-day mean."""
     from clickmart.plans.modeling import daily_revenue_anomalies as anomalies
 
     return anomalies(_graph(spark, data_dir).transactions)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue for the 14 days after the data ends: linear trend plus day-of-week effects, with a 95% band."""
     from clickmart.plans.modeling import revenue_forecast as forecast
 
     return forecast(_graph(spark, data_dir).transactions)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions and revenue credited to channels by their removal effect in a first-order Markov chain."""
     from clickmart.plans.modeling import markov_channel_attribution as attribution
 
     return attribution(_graph(spark, data_dir).session_funnel)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 new products per user, scored by same-session co-occurrence with the products they touched."""
     from clickmart.plans.modeling import product_recommendations as recommend
 
     return recommend(_graph(spark, data_dir).event_items)

@@ -36,6 +36,7 @@ TABLE_PARTITIONS = {"daily_performance": ["event_date"]}
 
 
 def store_model(df: DataFrame, name: str) -> DataFrame:
+    """Store a mart as a table (the daily table partitioned by date, one file per date)."""
     return publish_table(df, name, partition_by=TABLE_PARTITIONS.get(name), file_per_partition=True)
 
 
@@ -127,25 +128,31 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the 46 required columns of six models, 0 included."""
     return checks.not_null_violations(lazy_models(spark, data_dir))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the three columns declared unique, with how many rows hold each."""
     return checks.unique_key_violations(lazy_models(spark, data_dir))
 
 
 def daily_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and segment combinations held by more than one row of the daily table."""
     return checks.daily_grain_violations(ModelGraph(spark, data_dir).daily_performance)
 
 
 def funnel_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session date and segment combinations held by more than one row of the funnel table."""
     return checks.funnel_grain_violations(ModelGraph(spark, data_dir).funnel_performance)
 
 
 def funnel_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel table rows that break any of the 29 consistency rules between their counts."""
     return funnel_rules(ModelGraph(spark, data_dir).funnel_performance)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product item revenue against transaction revenue, returned only when they differ by more than 0.1%."""
     g = ModelGraph(spark, data_dir)
     return reconcile(g.product_performance, g.transactions)
