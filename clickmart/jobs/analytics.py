@@ -44,7 +44,7 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per element of ``items``, with its 0-based position and event context."""
+    """Raw spellings folding into each product key, item rows, and the most common spelling."""
     g = _graph(spark, data_dir)
     from clickmart.plans.events import event_items
 
