@@ -34,6 +34,9 @@ DIMENSIONS, LEAF, BLOCK = 64, 32, 1024
 # Documents whose cell is sent to every task (16 bytes each); more are joined.
 BROADCAST_ROWS = 1_000_000
 
+# Counts are stored in 16 bits; the largest value stands for any count from there on.
+FULL = 2**16 - 1
+
 SMALLEST_LEVEL, LEVEL_GROWTH, LARGEST_SET = 5, 1.5, 2**40
 
 
@@ -172,75 +175,109 @@ def connect_by_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return forest.root
 
 
-def profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, point, digests)`` of every ``(doc_id, text)``; ``set_key`` is null without words."""
+def set_keys(texts: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, n_shingles, set_key)`` of every ``(doc_id, text)``; the key is null for a text without words."""
 
-    def profile(batches):
+    def keys(batches):
         for ids, slice_texts in text_slices(batches):
             sets = shingle_sets(slice_texts, width)
-            keys, points = [], []
-            for s in sets:
-                both = np.array([mixed(s).sum(), mixed(s * FACTORS[3] + FACTORS[0]).sum(), len(s)], np.uint64)
-                keys.append(both.tobytes() if len(s) else None)
-                group = (s >> np.uint64(40)) % np.uint64(DIMENSIONS)
-                points.append(np.bincount(group.astype(np.int64), minlength=DIMENSIONS).astype(np.uint32).tobytes())
+            both = [np.array([mixed(s).sum(), mixed(s * FACTORS[3] + FACTORS[0]).sum()], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": pa.array(ids, pa.int64()),
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "set_key": pa.array(keys, pa.binary()),
-                    "point": pa.array(points, pa.binary()),
-                    "digests": pa.array([group_digests(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    "set_key": pa.array([k if len(s) else None for k, s in zip(both, sets, strict=True)], pa.binary()),
                 }
             )
 
-    return texts.mapInArrow(
-        profile, "doc_id long, n_shingles long, set_key binary, point binary, digests array<long>"
-    )
+    return texts.mapInArrow(keys, "doc_id long, n_shingles long, set_key binary")
+
+
+def points_and_digests(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(doc_id, n_shingles, point, digests)`` of every ``(doc_id, text)``."""
+
+    def profile(batches):
+        for ids, slice_texts in text_slices(batches):
+            sets = shingle_sets(slice_texts, width)
+            groups = [(s >> np.uint64(40)).astype(np.int64) % DIMENSIONS for s in sets]
+            points = [np.minimum(np.bincount(g, minlength=DIMENSIONS), FULL).astype(np.uint16).tobytes() for g in groups]
+            digests = pa.array([group_digests(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(points, pa.binary()), digests],
+                names=["doc_id", "n_shingles", "point", "digests"],
+            )
+
+    return texts.mapInArrow(profile, "doc_id long, n_shingles long, point binary, digests array<long>")
+
+
+def runs(batches, key: str):
+    """Tables of sorted batches, cut so that rows of one key are never parted, with the starts and lengths of the keys."""
+    waiting: list[pa.RecordBatch] = []
+
+    def table(parts: list[pa.RecordBatch]):
+        whole = pa.Table.from_batches(parts)
+        keys = whole[key].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return whole, starts, np.diff(np.append(starts, len(keys)))
+
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or waiting and waiting[-1][key][-1].as_py() != keys[-1]:
+            if any(len(b) for b in (*waiting, batch.slice(0, cut))):
+                yield table([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield table(waiting)
+
+
+def shared_groups(digests: DataFrame) -> DataFrame:
+    """``(group, doc_id)``: every set of several documents that have a digest in common, listed once."""
+
+    def share(batches):
+        for table, starts, counts in runs(batches, "digest"):
+            ids = table["doc_id"].to_numpy()
+            # Copies share most of their digests, and so the same members again and again.
+            members = np.add.reduceat(mixed(ids.view(np.uint64)), starts)
+            members[counts == 1] = 0
+            group, first = np.unique(members, return_index=True)
+            first = first[group != 0]
+            rows = np.repeat(starts[first] - np.cumsum(counts[first]) + counts[first], counts[first])
+            rows += np.arange(len(rows))
+            group = np.repeat(group[group != 0], counts[first]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(ids[rows])], names=["group", "doc_id"])
+
+    rows = digests.repartition("digest").sortWithinPartitions("digest", "doc_id")
+    return rows.mapInArrow(share, "group long, doc_id long").distinct()
 
 
 def candidate_links(distinct: DataFrame, percent: int) -> DataFrame:
     """``(vertex, link)``: documents with the same link may be near duplicates, all others are not."""
-    digests = distinct.select(F.explode("digests").alias("digest"), "doc_id")
-    shared = digests.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    rows = digests.join(shared, "digest").join(distinct.select("doc_id", "n_shingles", "point"), "doc_id")
-    rows = rows.select("digest", "doc_id", "n_shingles", "point").repartition("digest").sortWithinPartitions("digest", "doc_id")
-
-    def connected(table: pa.Table):
-        digest, ids, sizes = (table[c].to_numpy() for c in ("digest", "doc_id", "n_shingles"))
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, DIMENSIONS).astype(np.int32)
-        starts = np.flatnonzero(np.concatenate([[True], digest[1:] != digest[:-1]]))
-        counts = np.diff(np.append(starts, len(digest)))
-        # Most digests are shared by two documents only; their bounds are computed together.
-        first = starts[counts == 2]
-        bound = np.minimum(points[first], points[first + 1]).sum(axis=1)
-        first = first[bound >= least_overlap(sizes[first] + sizes[first + 1], percent)]
-        vertices, links = [ids[first], ids[first + 1]], [ids[first], ids[first]]
-        for start, n in zip(starts[counts > 2].tolist(), counts[counts > 2].tolist(), strict=True):
-            own = ids[start : start + n]
-            root = connect_by_bound(points[start : start + n], sizes[start : start + n], percent)
-            grouped = np.bincount(root, minlength=n)[root] > 1
-            vertices.append(own[grouped])
-            links.append(own[root[grouped]])
-        edges = pd.DataFrame({"vertex": np.concatenate(vertices), "link": np.concatenate(links)}).drop_duplicates()
-        return pa.RecordBatch.from_pandas(edges, preserve_index=False)
-
-    def join(batches):
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            last = batch["digest"][-1].as_py()
-            if not waiting or waiting[-1]["digest"][-1].as_py() != last or batch["digest"][0].as_py() != last:
-                whole = int(np.searchsorted(batch["digest"].to_numpy(), last))
-                table = pa.Table.from_batches([*waiting, batch.slice(0, whole)])
-                waiting = [batch.slice(whole)]
-                if len(table):
-                    yield connected(table)
-            else:
-                waiting.append(batch)
-        if waiting:
-            yield connected(pa.Table.from_batches(waiting))
-
-    return rows.mapInArrow(join, "vertex long, link long").distinct()
+    groups = shared_groups(distinct.select(F.explode("digests").alias("digest"), "doc_id"))
+    rows = groups.join(distinct.select("doc_id", "n_shingles", "point"), "doc_id")
+
+    def connect(batches):
+        for table, starts, counts in runs(batches, "group"):
+            ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.int64)
+            points[points == FULL] = LARGEST_SET
+            # Most groups are pairs; their bounds are computed together.
+            first = starts[counts == 2]
+            bound = np.minimum(points[first], points[first + 1]).sum(axis=1)
+            first = first[bound >= least_overlap(sizes[first] + sizes[first + 1], percent)]
+            vertices, links = [ids[first], ids[first + 1]], [ids[first], ids[first]]
+            for start, n in zip(starts[counts > 2].tolist(), counts[counts > 2].tolist(), strict=True):
+                own = ids[start : start + n]
+                root = connect_by_bound(points[start : start + n], sizes[start : start + n], percent)
+                grouped = np.bincount(root, minlength=n)[root] > 1
+                vertices.append(own[grouped])
+                links.append(own[root[grouped]])
+            edges = pd.DataFrame({"vertex": np.concatenate(vertices), "link": np.concatenate(links)}).drop_duplicates()
+            yield pa.RecordBatch.from_pandas(edges, preserve_index=False)
+
+    rows = rows.select("group", "doc_id", "n_shingles", "point").repartition("group").sortWithinPartitions("group", "doc_id")
+    return rows.mapInArrow(connect, "vertex long, link long").distinct()
 
 
 def verified_links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
@@ -289,13 +326,14 @@ def near_duplicates(
     are ignored.
     """
     texts = id_and_text(docs, id_col, text_col)
-    known = stored(profiles(texts, width, percent))
-    row = F.struct("doc_id", "n_shingles", "point", "digests")
-    distinct = stored(known.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min(row).alias("r")).select("set_key", "r.*"))
+    known = stored(set_keys(texts, width))
+    first = stored(known.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
+    others = known.join(first, "doc_id", "left_anti").select("doc_id")
+    distinct = stored(points_and_digests(texts.join(others, "doc_id", "left_anti"), width, percent))
     cells = connected_components(stored(candidate_links(distinct, percent)))
     links = stored(verified_links(texts, cells.select(F.col("vertex").alias("doc_id"), F.col("component").alias("cell")), width, percent))
     linked = connected_components(links.where("vertex != link").union(links.where("vertex != link").select("link", "link")))
-    groups = distinct.select("set_key", "doc_id").join(linked.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+    groups = first.join(linked.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     groups = groups.select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return known.join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
