@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from clickmart.llm.batches import documents, stored
 from clickmart.sources.io import checkpoint_root
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State goes to disk. Preallocated log files would take 4 MB for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,9 +44,9 @@ def digest_state(spark: SparkSession, keys_folder: str, home: str) -> DataFrame:
     its state. Micro-batches write to a folder named by their number, so a
     repeated batch replaces its own rows.
     """
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         states = (
             spark.readStream.schema("doc_id long, digest string, locator string")
@@ -63,7 +67,8 @@ def digest_state(spark: SparkSession, keys_folder: str, home: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     emitted = spark.read.schema(
         "digest string, group_size long, keep struct<doc_id: long, locator: string>, batch int"
     ).parquet(f"{home}/states")
