@@ -51,8 +51,9 @@ class SequenceWriter:
         self.waiting.append(ids.astype(self.kind))
         self.held += len(ids)
         self.written += len(ids)
-        if self.held >= self.length * SEQUENCES_PER_BATCH:
-            self.flush(self.held // self.length * self.length)
+        full = self.length * SEQUENCES_PER_BATCH
+        if self.held >= full:
+            self.flush(self.held // full * full)
 
     def flush(self, count: int) -> None:
         """Write the first ``count`` waiting ids, padding the last sequence if they don't fill it."""
