@@ -28,6 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # (in bytes) whose pairs are contracted strictly one by one.
 WORDS_PER_QUERY, STEPS_PER_QUERY, ONE_BY_ONE_BYTES = 50_000, 48, 64
 
+# Words whose ids a worker remembers (about 100 MB).
+MAX_WORDS = 600_000
+
 # Tokens of unfinished words with the token after them, the rank of that pair and the lowest rank of the word.
 PAIRS = """
 SELECT *, coalesce(merged = best, false) AS hit
@@ -106,7 +109,6 @@ class ByteBpe:
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
         ranks = read_ranks(content)
-        self.split = regex.compile(pattern)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.db.register("merge_rows", merge_rows(ranks))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
@@ -115,6 +117,8 @@ class ByteBpe:
         self.db.register("vocabulary_rows", pa.table(tokens))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.split = regex.compile(pattern)
+        self.words: dict[str, bytes] = {}
         self.pieces = PieceEncoder(self.encode_pieces)
 
     def contract(self, words: list[bytes], one_by_one: bool) -> list[bytes]:
@@ -139,20 +143,32 @@ class ByteBpe:
             word, ids = word[open_], ids[open_]
         return done
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Split pieces into words, contract the distinct ones and join their ids again."""
-        split = [self.split.findall(p) for p in pieces]
-        distinct = list(dict.fromkeys(w for words in split for w in words))
-        as_bytes = [w.encode() for w in distinct]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Contract distinct words, short ones together and long ones each alone."""
+        as_bytes = [w.encode() for w in words]
+        ids = [b""] * len(words)
         short = [k for k, w in enumerate(as_bytes) if len(w) <= ONE_BY_ONE_BYTES]
-        ids: dict[str, bytes] = {}
         for begin in range(0, len(short), WORDS_PER_QUERY):
             part = short[begin : begin + WORDS_PER_QUERY]
-            ids.update(zip([distinct[k] for k in part], self.contract([as_bytes[k] for k in part], True), strict=True))
+            for k, found in zip(part, self.contract([as_bytes[k] for k in part], True), strict=True):
+                ids[k] = found
         for k, w in enumerate(as_bytes):
             if len(w) > ONE_BY_ONE_BYTES:
-                ids[distinct[k]] = self.contract([w], False)[0]
-        return [b"".join([ids[w] for w in words]) for words in split]
+                ids[k] = self.contract([w], False)[0]
+        return ids
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Split pieces into words, contract those not met before and join their ids again."""
+        split = [self.split.findall(p) for p in pieces]
+        if len(self.words) > MAX_WORDS:
+            self.words.clear()
+        new = list({w for words in split for w in words}.difference(self.words))
+        self.words.update(zip(new, self.encode_words(new), strict=True))
+        found = [b"".join([self.words[w] for w in words]) for words in split]
+        for w in new:
+            if len(w) > ONE_BY_ONE_BYTES:
+                del self.words[w]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""

@@ -191,7 +191,8 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                             names=["doc_id", "start", "n_tokens", "ids_crc32"],
                         )
 
-    spread = placed.select("ids_file", "index_file", "shard_start").repartition("ids_file")
+    # A fixed number of partitions keeps adaptive execution from gathering these short rows in one task.
+    spread = placed.select("ids_file", "index_file", "shard_start").repartition(max(1, shards.count()), "ids_file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
