@@ -128,8 +128,10 @@ def round_money(c: Column | str, places: int = 2) -> Column:
 
 
 def gib(bytes_col: Column | str, places: int = 2) -> Column:
-    """Bytes to GiB rounded half-up."""
-    return F.round(col_of(bytes_col).cast("decimal(38,0)") / F.lit(GIB), places).cast("double")
+    """Non-negative bytes to GiB, rounded half-up once, in whole numbers."""
+    size, one, parts = col_of(bytes_col).cast("long"), F.lit(GIB).cast("long"), 10**places
+    rest = F.call_function("div", (size % one) * F.lit(2 * parts) + one, one * F.lit(2))
+    return (F.call_function("div", size, one) * F.lit(parts) + rest) / F.lit(float(parts))
 
 
 def strip_query_string(c: Column | str) -> Column:

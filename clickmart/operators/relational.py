@@ -26,7 +26,7 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> Dat
     chunks = chunks.withColumn(
         "_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
     )
-    spread = chunks.repartition(F.col("_chunk"))
+    spread = chunks.repartition(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.col("_chunk"))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))).drop(
         "_chunk", "_size", "_copy"
     )

@@ -25,14 +25,13 @@ touches rather than with the whole history.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from clickmart.sources.io import checkpoint_root, warehouse_root
+from clickmart.sources.io import checkpoint_root, is_folder, warehouse_root
 
 # Number of hash buckets used to partition keyed state (transactions, sessions).
 KEY_BUCKETS = 64
@@ -43,7 +42,7 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_fi
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
