@@ -26,10 +26,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Words contracted by one query, contraction steps before a query hands over to the next, and the longest word
 # (in bytes) whose pairs are contracted strictly one by one.
-WORDS_PER_QUERY, STEPS_PER_QUERY, ONE_BY_ONE_BYTES = 50_000, 48, 64
+WORDS_PER_QUERY, STEPS_PER_QUERY, ONE_BY_ONE_BYTES = 20_000, 48, 64
 
-# Words whose ids a worker remembers (about 100 MB).
-MAX_WORDS = 600_000
+# Words whose ids a worker remembers (about 30 MB).
+MAX_WORDS = 150_000
 
 # Tokens of unfinished words with the token after them, the rank of that pair and the lowest rank of the word.
 PAIRS = """
@@ -109,7 +109,7 @@ class ByteBpe:
 
     def __init__(self, content: bytes, pattern: str = PATTERN):
         ranks = read_ranks(content)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.db.register("merge_rows", merge_rows(ranks))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
         # Bytes are kept as the characters of the same numbers, since they need not be valid text on their own.

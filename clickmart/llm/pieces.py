@@ -18,8 +18,8 @@ from collections.abc import Callable, Iterable
 CUT = re.compile(r" (?=\S)")
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
-# Pieces remembered by one worker (about 100 MB), and the longest one worth remembering.
-MAX_PIECES, MAX_PIECE_CHARS = 400_000, 64
+# Pieces remembered by one worker (about 60 MB), and the longest one worth remembering.
+MAX_PIECES, MAX_PIECE_CHARS = 250_000, 64
 
 
 def split_pieces(text: str) -> list[str]:
