@@ -29,13 +29,13 @@ from clickmart.llm.hashing import FACTORS, mixed, word_hashes
 from clickmart.operators.graph import connected_components
 
 # Dimensions of a document's point, points per leaf of the tree, and documents whose sets one task compares.
-DIMENSIONS, LEAF, BLOCK = 64, 32, 1024
+DIMENSIONS, LEAF, BLOCK = 256, 32, 512
 
 # Documents whose cell is sent to every task (16 bytes each); more are joined.
 BROADCAST_ROWS = 1_000_000
 
-# Counts are stored in 16 bits; the largest value stands for any count from there on.
-FULL = 2**16 - 1
+# Counts are stored in a byte; the largest value stands for any count from there on.
+FULL = 2**8 - 1
 
 SMALLEST_LEVEL, LEVEL_GROWTH, LARGEST_SET = 5, 1.5, 2**40
 
@@ -200,7 +200,7 @@ def points_and_digests(texts: DataFrame, width: int, percent: int) -> DataFrame:
         for ids, slice_texts in text_slices(batches):
             sets = shingle_sets(slice_texts, width)
             groups = [(s >> np.uint64(40)).astype(np.int64) % DIMENSIONS for s in sets]
-            points = [np.minimum(np.bincount(g, minlength=DIMENSIONS), FULL).astype(np.uint16).tobytes() for g in groups]
+            points = [np.minimum(np.bincount(g, minlength=DIMENSIONS), FULL).astype(np.uint8).tobytes() for g in groups]
             digests = pa.array([group_digests(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(points, pa.binary()), digests],
@@ -260,7 +260,7 @@ def candidate_links(distinct: DataFrame, percent: int) -> DataFrame:
     def connect(batches):
         for table, starts, counts in runs(batches, "group"):
             ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.int64)
+            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, DIMENSIONS).astype(np.int64)
             points[points == FULL] = LARGEST_SET
             # Most groups are pairs; their bounds are computed together.
             first = starts[counts == 2]
