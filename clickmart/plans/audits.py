@@ -59,17 +59,14 @@ def product_name_variants(items: DataFrame) -> DataFrame:
 def row_fingerprint(cols: list[str]) -> Column:
     """A 160-bit fingerprint of whole rows: two differently seeded 64-bit xxHash and a 32-bit Murmur3.
 
-    Every column, nested values included, goes into each hash. Grouping by
-    the fingerprint instead of by the columns themselves shuffles a few
-    bytes per distinct row rather than the whole nested row. Two different
-    rows share a fingerprint with probability about 2^-160 per pair, so even
-    10^12 rows are very unlikely to hold one such pair (about 2^-81).
+    Spark's hashes skip nulls, so they are taken of the row written as JSON
+    with its nulls, nested ones included; a value that moves between two
+    nullable columns changes it. Grouping by the fingerprint shuffles a few
+    bytes per distinct row rather than the whole nested row.
     """
-    return F.struct(
-        F.xxhash64(*cols).alias("x"),
-        F.xxhash64(F.lit("row"), *cols).alias("y"),
-        F.hash(*cols).alias("m"),
-    )
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    row = F.to_json(F.struct(*cols), options)
+    return F.struct(F.xxhash64(row).alias("x"), F.xxhash64(F.lit("row"), row).alias("y"), F.hash(row).alias("m"))
 
 
 def event_key_collisions(events: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmart.operators.cooccurrence import cooccurrence_counts
+from clickmart.functions.columns import gib
 from clickmart.operators.relational import repeat_rows
+from clickmart.plans.audits import row_fingerprint
 from clickmart.operators.sequence import with_next, with_previous, with_running_max
 
 
@@ -131,3 +133,14 @@ def test_pair_stream_never_yields_an_empty_frame():
     outs = list(_stream_pairs(iter([batch])))
     assert outs and all(len(o) for o in outs)
     assert sum(len(o) for o in outs) == 1
+
+
+def test_row_fingerprint_tells_where_nulls_are(spark):
+    rows = [("x", None, [("a", None)]), (None, "x", [("a", None)]), ("x", None, [(None, "a")]), ("x", None, [("a", None)])]
+    df = spark.createDataFrame(rows, "region string, city string, items array<struct<p: string, q: string>>")
+    assert df.select(row_fingerprint(df.columns)).distinct().count() == 3
+
+
+def test_gib_rounds_once(spark):
+    df = spark.createDataFrame([(1_079_110_318,), (5 * 2**30 + 2**29,), (None,)], "b long")
+    assert [r[0] for r in df.select(gib("b")).collect()] == [1.0, 5.5, None]
