@@ -98,3 +98,8 @@ def test_sales_reach_the_buckets_of_every_pair_writing_their_key(spark):
     assert "t3" not in picked
     if bucket["b"] not in (bucket["a-"], bucket["a"]):
         assert "t2" not in picked
+
+
+def test_streams_read_a_folder_named_by_uri(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert jobs.stream_events_flat(spark, f"file://{folder}").count() == jobs.stream_events_flat(spark, folder).count() > 0
