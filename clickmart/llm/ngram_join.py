@@ -31,6 +31,9 @@ from clickmart.operators.graph import connected_components
 # Dimensions of a document's point, points per leaf of the tree, and documents whose sets one task compares.
 DIMENSIONS, LEAF, BLOCK = 256, 32, 512
 
+# N-grams that a task looks up together when it compares sets.
+RANGE_GRAMS = 2**20
+
 # Documents whose cell is sent to every task (16 bytes each); more are joined.
 BROADCAST_ROWS = 1_000_000
 
@@ -151,23 +154,33 @@ def connect_by_bound(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.
     return forest.root
 
 
-def connect_by_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For every set the least member of its group, where pairs connect if their similarity reaches ``percent``."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, gram, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def add_common(common: np.ndarray, owner: np.ndarray, grams: np.ndarray) -> None:
+    """Add to ``common[i, j]`` how many of ``grams`` the sets i and j share; ``owner`` names the set of each."""
+    _, gram, uses = np.unique(grams, return_inverse=True, return_counts=True)
     column = np.cumsum(uses > 1) - 1
     keep = uses[gram] > 1
     owner, gram = owner[keep], column[gram[keep]]
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
     width = 4096
     for begin in range(0, int(gram[-1]) + 1 if len(gram) else 0, width):
         a, b = np.searchsorted(gram, [begin, begin + width])
-        has = np.zeros((len(sets), min(width, int(gram[-1]) + 1 - begin)), np.float32)
+        has = np.zeros((len(common), min(width, int(gram[-1]) + 1 - begin)), np.float32)
         has[owner[a:b], gram[a:b] - begin] = 1
         common += has @ has.T
+
+
+def connect_by_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every set the least member of its group, where pairs connect if their similarity reaches ``percent``."""
+    sizes = np.array([len(s) for s in sets])
+    common = np.zeros((len(sets), len(sets)))
+    # Hashes are evenly spread, so that equal ranges of them hold about as many n-grams.
+    ranges = max(1, -(-int(sizes.sum()) // RANGE_GRAMS))
+    bounds = np.array([2**64 * k // ranges for k in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, bounds), len(s)] for s in sets])
+    for begin, end in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        grams = np.concatenate([s[b:e] for s, b, e in zip(sets, begin, end, strict=True)])
+        add_common(common, np.repeat(np.arange(len(sets)), end - begin), grams)
     common = common.astype(np.int64)
     i, j = np.nonzero(np.triu((100 + percent) * common >= percent * (sizes[:, None] + sizes[None]), 1))
     forest = Forest(len(sets))

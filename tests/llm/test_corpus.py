@@ -61,6 +61,15 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert [got[k].component_id for k in range(len(texts))] == root
 
 
+def test_sets_compare_alike_in_many_hash_ranges(monkeypatch):
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 2**64, 900, dtype=np.uint64)
+    sets = [np.unique(base[rng.random(900) < share]) for share in (0.99, 0.97, 0.9, 0.8, 0.5) for _ in range(6)]
+    whole = ngram_join.connect_by_sets(sets, 85)
+    monkeypatch.setattr(ngram_join, "RANGE_GRAMS", 1000)
+    assert (ngram_join.connect_by_sets(sets, 85) == whole).all() and 1 < len(set(whole)) < len(sets)
+
+
 def test_tree_connects_what_the_bound_allows():
     rng = np.random.default_rng(1)
     points = np.repeat(rng.poisson(3, (30, 16)), 8, axis=0) + (rng.random((240, 16)) < 0.03)
