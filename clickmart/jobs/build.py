@@ -20,11 +20,16 @@ from clickmart.plans import checks
 from clickmart.plans.events import events_flat as flatten
 from clickmart.plans.funnel import funnel_invariant_violations as funnel_rules
 from clickmart.sources.io import (
+    DEFAULT_END,
+    DEFAULT_START,
+    empty_partitions,
     publish_table,
     publish_view,
+    read_stored,
     read_web_events,
     replace_partitions,
     table_path,
+    warehouse_root,
 )
 
 VIEW_MODELS = ["events_flat", "event_items", "transactions", "transaction_items", "session_funnel"]
@@ -87,12 +92,14 @@ def refresh_daily_performance(spark: SparkSession, data_dir: str, start: str, en
     """Recompute daily performance from shards ``start``..``end`` and replace only those dates.
 
     Rows the partial rebuild produces for dates before ``start`` (late
-    events delivered inside the window) are discarded; other stored dates are
-    left as they were. Rerunning gives the same table.
+    events delivered inside the window) are discarded; stored dates outside the
+    range are left as they were, and those inside that get no rows are emptied. Rerunning gives the same table.
     """
-    part = ModelGraph(spark, data_dir, start, end).daily_performance.where(
-        F.col("event_date").between(date_suffix(start), date_suffix(end))
-    )
+    dates = F.col("event_date").between(date_suffix(start), date_suffix(end))
+    part = publish_table(ModelGraph(spark, data_dir, start, end).daily_performance.where(dates), "daily_performance_refresh")
+    stored = read_stored(spark, f"{warehouse_root(spark)}/daily_performance", part.schema)
+    gone = stored.where(dates).select("event_date").distinct().join(part, "event_date", "left_anti")
+    empty_partitions(stored, "daily_performance", "event_date", [r.event_date for r in gone.collect()])
     return replace_partitions(part, "daily_performance", TABLE_PARTITIONS["daily_performance"], file_per_partition=True)
 
 
@@ -137,22 +144,30 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unique_key_violations(lazy_models(spark, data_dir))
 
 
-def daily_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_grain_violations(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Date and segment combinations held by more than one row of the daily table."""
-    return checks.daily_grain_violations(ModelGraph(spark, data_dir).daily_performance)
+    return checks.daily_grain_violations(ModelGraph(spark, data_dir, start, end).daily_performance)
 
 
-def funnel_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_grain_violations(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Session date and segment combinations held by more than one row of the funnel table."""
-    return checks.funnel_grain_violations(ModelGraph(spark, data_dir).funnel_performance)
+    return checks.funnel_grain_violations(ModelGraph(spark, data_dir, start, end).funnel_performance)
 
 
-def funnel_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_invariant_violations(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Funnel table rows that break any of the 29 consistency rules between their counts."""
-    return funnel_rules(ModelGraph(spark, data_dir).funnel_performance)
+    return funnel_rules(ModelGraph(spark, data_dir, start, end).funnel_performance)
 
 
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Product item revenue against transaction revenue, returned only when they differ by more than 0.1%."""
-    g = ModelGraph(spark, data_dir)
+    g = ModelGraph(spark, data_dir, start, end)
     return reconcile(g.product_performance, g.transactions)

@@ -14,52 +14,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.jobs.models import ModelGraph, query_jobs
 from clickmart.plans import usage
-from clickmart.sources.io import publish_table, publish_view
+from clickmart.sources.io import DEFAULT_END, DEFAULT_START, publish_table, publish_view
 
 
-def events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_flat(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Flat event table: one row of 29 columns per raw event of the range."""
-    return publish_view(ModelGraph(spark, data_dir).events_flat, "events_flat")
+    return publish_view(ModelGraph(spark, data_dir, start, end).events_flat, "events_flat")
 
 
-def event_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_items(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """One row per item of every raw event in the range, with its position."""
-    return publish_view(ModelGraph(spark, data_dir).event_items, "event_items")
+    return publish_view(ModelGraph(spark, data_dir, start, end).event_items, "event_items")
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Deduplicated transactions: the earliest valid purchase event of each raw id."""
-    return publish_view(ModelGraph(spark, data_dir).transactions, "transactions")
+    return publish_view(ModelGraph(spark, data_dir, start, end).transactions, "transactions")
 
 
-def transaction_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_items(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Purchase line items of each transaction's canonical event."""
-    return publish_view(ModelGraph(spark, data_dir).transaction_items, "transaction_items")
+    return publish_view(ModelGraph(spark, data_dir, start, end).transaction_items, "transaction_items")
 
 
-def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_funnel(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Per-session stage times, funnel flags and sales."""
-    return publish_view(ModelGraph(spark, data_dir).session_funnel, "session_funnel")
+    return publish_view(ModelGraph(spark, data_dir, start, end).session_funnel, "session_funnel")
 
 
-def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_performance(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Stored table of daily traffic and sales per acquisition segment."""
     return publish_table(
-        ModelGraph(spark, data_dir).daily_performance,
+        ModelGraph(spark, data_dir, start, end).daily_performance,
         "daily_performance",
         partition_by=["event_date"],
         file_per_partition=True,
     )
 
 
-def funnel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_performance(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Stored table of funnel counts per session date and segment."""
-    return publish_table(ModelGraph(spark, data_dir).funnel_performance, "funnel_performance")
+    return publish_table(ModelGraph(spark, data_dir, start, end).funnel_performance, "funnel_performance")
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_performance(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Stored table of daily product activity, sales and per-view ratios."""
-    return publish_table(ModelGraph(spark, data_dir).product_performance, "product_performance")
+    return publish_table(ModelGraph(spark, data_dir, start, end).product_performance, "product_performance")
 
 
 def query_usage(spark: SparkSession, data_dir: str) -> DataFrame:

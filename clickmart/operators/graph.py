@@ -63,6 +63,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.select("src", "dst", "weight").checkpoint()
     nodes = (
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     ).checkpoint()

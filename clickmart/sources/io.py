@@ -142,6 +142,13 @@ def replace_partitions(
     return stored
 
 
+def empty_partitions(stored: DataFrame, name: str, column: str, values: list) -> None:
+    """Leave no row in the named partitions of a table kept under the warehouse folder; ``stored`` has its columns."""
+    nothing = stored.drop(column).limit(0)
+    for value in values:
+        nothing.write.mode("overwrite").parquet(f"{warehouse_root(stored.sparkSession)}/{name}/{column}={value}")
+
+
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -101,6 +101,11 @@ def read_landed(spark: SparkSession, landing: str, schema: StructType, partition
     return spark.read.schema(full).parquet(landing).where(F.col(partition_col).isin(values)).drop("batch_id")
 
 
+def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a stream maintains; empty with the declared schema while no batch has written it."""
+    return spark.read.schema(schema).parquet(path) if is_folder(spark, path) else spark.createDataFrame([], schema)
+
+
 def replace_report_partitions(df: DataFrame, output: str, partition_col: str) -> None:
     (
         df.write.mode("overwrite")

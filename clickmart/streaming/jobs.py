@@ -18,7 +18,7 @@ from clickmart.functions.columns import gib
 from clickmart.plans.commerce import TRANSACTION_COLUMNS, transactions, valid_purchases
 from clickmart.plans.events import event_items, events_flat
 from clickmart.plans.reports import daily_traffic
-from clickmart.plans.usage import billable_jobs
+from clickmart.plans.usage import billable_jobs, query_usage
 from clickmart.sources.io import table_path
 from clickmart.sources.schemas import QUERY_JOB, WEB_EVENT
 from clickmart.streaming.incremental import (
@@ -27,6 +27,7 @@ from clickmart.streaming.incremental import (
     key_bucket,
     land_batch,
     read_landed,
+    read_state,
     read_table_stream,
     replace_report_partitions,
     stream_locations,
@@ -47,7 +48,7 @@ def stream_events_flat(
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_events_flat", src)
     append_stream(events_flat(read_table_stream(spark, src, WEB_EVENT, max_files)), out, ck)
-    return spark.read.schema(_static_schema(spark, events_flat)).parquet(out)
+    return read_state(spark, out, _static_schema(spark, events_flat))
 
 
 def stream_event_items(
@@ -57,7 +58,7 @@ def stream_event_items(
     src = table_path(data_dir, table)
     out, ck = stream_locations(spark, "stream_event_items", src)
     append_stream(event_items(read_table_stream(spark, src, WEB_EVENT, max_files)), out, ck)
-    return spark.read.schema(_static_schema(spark, event_items)).parquet(out)
+    return read_state(spark, out, _static_schema(spark, event_items))
 
 
 def _flat_with_shard(raw: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def stream_intraday_upsert(
     out, ck = stream_locations(spark, "stream_intraday_upsert", src)
     flat = _flat_with_shard(read_table_stream(spark, src, WEB_EVENT, max_files)).dropDuplicates()
     append_stream(flat, out, ck)
-    return spark.read.schema(_static_schema(spark, _flat_with_shard)).parquet(out)
+    return read_state(spark, out, _static_schema(spark, _flat_with_shard))
 
 
 # Columns of the flat table that daily traffic counts need.
@@ -114,7 +115,7 @@ def stream_daily_traffic(
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
     schema = daily_traffic(spark.createDataFrame([], landed_schema)).schema
-    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
+    return read_state(spark, out, schema).select(*schema.fieldNames())
 
 
 def stream_transactions(
@@ -147,7 +148,7 @@ def stream_transactions(
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
     schema = with_int_column(transactions(spark.createDataFrame([], flat_schema)).schema, "_bucket")
-    return spark.read.schema(schema).parquet(out).select(*TRANSACTION_COLUMNS)
+    return read_state(spark, out, schema).select(*TRANSACTION_COLUMNS)
 
 
 def stream_query_usage(
@@ -195,7 +196,8 @@ def stream_query_usage(
         report.write.mode("overwrite").parquet(out)
 
     foreach_batch_stream(read_table_stream(spark, src, QUERY_JOB, max_files), ck, handle)
-    return spark.read.parquet(out).orderBy(F.desc("usage_date"))
+    schema = query_usage(spark.createDataFrame([], QUERY_JOB)).schema
+    return read_state(spark, out, schema).orderBy(F.desc("usage_date"))
 
 
 # Reports whose rows depend on the canonical transaction of other rows.
@@ -221,8 +223,7 @@ def _session_state(spark: SparkSession, root: str):
         ident = identified_events(flat).withColumn("_ub", key_bucket("user_pseudo_id"))
         affected = set(land_and_touch(ident, batch_id, ev_landing, "_ub"))
         if changed is not None:
-            before, after = changed
-            affected |= set(user_buckets_of_transactions(before)) | set(user_buckets_of_transactions(after))
+            affected |= set(user_buckets_of_transactions(changed))
         if affected:
             buckets = sorted(affected)
             events = read_landed(spark, ev_landing, ev_schema, "_ub", buckets).drop("_ub")
@@ -236,7 +237,7 @@ def _session_state(spark: SparkSession, root: str):
             session_funnel(spark.createDataFrame([], flat_schema), spark.createDataFrame([], tx_state.table_schema)).schema,
             "_ub",
         )
-        return spark.read.schema(schema).parquet(sessions)
+        return read_state(spark, sessions, schema)
 
     return update, read
 
@@ -312,7 +313,7 @@ def stream_funnel_performance(
             replace_report_partitions(partial, partials_path, "_ub")
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
-    partials = spark.read.parquet(partials_path)
+    partials = read_state(spark, partials_path, _funnel_partials(read()).schema)
     measures = [c for c in FUNNEL_PERFORMANCE_COLUMNS if c not in FUNNEL_KEY]
     totals = partials.groupBy(*FUNNEL_KEY).agg(
         *[F.sum(c).cast("double" if c == "purchase_revenue" else "long").alias(c) for c in measures]
@@ -362,13 +363,8 @@ def stream_product_performance(
         finally:
             batch.unpersist()
         if changed is not None:
-            before, after = changed
-            moved = (
-                before.select(F.col("purchase_event_key").alias("event_key"))
-                .union(after.select(F.col("purchase_event_key").alias("event_key")))
-                .where(F.col("event_key").isNotNull())
-                .withColumn("_eb", key_bucket("event_key"))
-            )
+            moved = changed.select("event_key").where(F.col("event_key").isNotNull())
+            moved = moved.withColumn("_eb", key_bucket("event_key"))
             ebs = bucket_list(moved, "_eb")
             if ebs:
                 landed_keys = read_landed(spark, keys_landing, keys_schema, "_eb", ebs)
@@ -379,11 +375,13 @@ def stream_product_performance(
             rebuilt = product_performance(items, tx_state.read().drop("_tb")).withColumn(
                 "_pb", key_bucket("product_key")
             )
-            replace_report_partitions(rebuilt, table_out, "_pb")
+            # A row without a product stands for each bucket, so that one whose last product is gone is replaced too.
+            stand_ins = spark.createDataFrame([(b,) for b in buckets], "_pb int")
+            replace_report_partitions(rebuilt.unionByName(stand_ins, allowMissingColumns=True), table_out, "_pb")
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
     empty_items = spark.createDataFrame([], items_schema)
     schema = with_int_column(
         product_performance(empty_items, spark.createDataFrame([], tx_state.table_schema)).schema, "_pb"
     )
-    return spark.read.schema(schema).parquet(table_out).drop("_pb")
+    return read_state(spark, table_out, schema).where(F.col("product_key").isNotNull()).drop("_pb")

@@ -12,8 +12,8 @@ in hash buckets of the key that makes each report row complete:
 
 Each micro-batch lands its rows (replay-safe, see ``incremental``), updates
 the transaction buckets it touched, and rebuilds only the session or product
-buckets reached by its own rows or by transactions whose canonical event
-changed. Only bucket numbers (at most ``KEY_BUCKETS`` of them) ever reach the
+buckets reached by its own rows or by any landed purchase of its
+transactions. Only bucket numbers (at most ``KEY_BUCKETS`` of them) ever reach the
 driver.
 """
 
@@ -27,25 +27,17 @@ from clickmart.functions.columns import normalize_name
 from clickmart.plans.commerce import transactions, valid_purchases
 from clickmart.plans.funnel import sessions_users_of_sale
 from clickmart.plans.reports import PRODUCT_EVENTS, kept_item_name
-from clickmart.sources.io import ensure_checkpoint_dir
 from clickmart.streaming.incremental import (
     key_bucket,
     land_batch,
     read_landed,
+    read_state,
     replace_report_partitions,
     touched_partitions,
     with_int_column,
 )
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a state table has been written (its folder exists on the cluster file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def bucket_list(df: DataFrame, col: str) -> list[int]:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
@@ -61,33 +53,29 @@ class TransactionState:
         self.table_schema = with_int_column(transactions(spark.createDataFrame([], flat_schema)).schema, "_tb")
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, self.table):
-            return self.spark.createDataFrame([], self.table_schema)
-        return self.spark.read.schema(self.table_schema).parquet(self.table)
+        return read_state(self.spark, self.table, self.table_schema)
 
-    def update(self, flat: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+    def update(self, flat: DataFrame, batch_id: int) -> DataFrame | None:
         """Land the batch's valid purchases and rebuild the buckets they fall in.
 
-        Returns the rows of those buckets before and after the update (the
-        former materialised with a checkpoint before it is overwritten), or
-        None when the batch holds no valid purchase.
+        Returns every landed purchase of the batch's transactions, or None when
+        the batch holds none. Each owner a transaction has had or has now is
+        among them, so a batch replayed after a stop finds the same sessions
+        and products to rebuild, whatever the stopped attempt had written.
         """
         vp = valid_purchases(flat).withColumn("_tb", key_bucket("transaction_id"))
         land_batch(vp, batch_id, self.landing, "_tb")
         buckets = bucket_list(vp, "_tb")
         if not buckets:
             return None
-        ensure_checkpoint_dir(self.spark)
-        before = self.read().where(F.col("_tb").isin(buckets)).checkpoint()
         landed = read_landed(self.spark, self.landing, self.landed_schema, "_tb", buckets)
         rebuilt = transactions(landed).withColumn("_tb", key_bucket("transaction_id"))
         replace_report_partitions(rebuilt, self.table, "_tb")
-        after = self.read().where(F.col("_tb").isin(buckets))
-        return before, after
+        return landed.join(vp.select("transaction_id").distinct(), "transaction_id", "left_semi")
 
 
 def user_buckets_of_transactions(rows: DataFrame) -> list[int]:
-    """User buckets holding the sessions that these transactions' sales go to."""
+    """User buckets holding the sessions that sales of these purchases can go to."""
     users = rows.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()).select(
         F.explode(sessions_users_of_sale()).alias("_user")
     )

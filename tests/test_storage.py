@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clickmart.jobs import build, core
 from clickmart.sources.io import warehouse_root
 
@@ -25,6 +28,18 @@ def test_daily_table_holds_one_file_per_date(spark, data_root):
     assert set(files.values()) == {1}
 
 
+def test_range_refresh_empties_dates_its_shards_hold_no_rows_for(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/web_events.parquet").where("event_date = '20241220'").limit(30)
+    moved = [("20250105", "20241231"), ("20250110", "20250110"), ("20241215", "20241215")]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for event_date, shard in moved:
+        part = rows.withColumn("event_date", F.lit(event_date)).withColumn("shard_date", F.lit(shard))
+        part.write.mode("append").parquet(f"{folder}/web_events.parquet")
+    assert {r.event_date for r in core.daily_performance(spark, folder).collect()} == {d for d, _ in moved}
+    for _ in range(2):
+        assert {r.event_date for r in build.marts_range_refresh(spark, folder).collect()} == {"20250110", "20241215"}
+
+
 def test_range_refresh_keeps_one_file_per_date_and_is_repeatable(spark, data_root):
     data = f"{data_root}/sf0.01"
     first = Counter(map(tuple, build.marts_range_refresh(spark, data).collect()))

@@ -8,6 +8,7 @@ add nothing), then the fourth file arrives and the job resumes.
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,37 @@ def test_sales_reach_the_buckets_of_every_pair_writing_their_key(spark):
 def test_streams_read_a_folder_named_by_uri(spark, data_root):
     folder = f"{data_root}/sf0.001"
     assert jobs.stream_events_flat(spark, f"file://{folder}").count() == jobs.stream_events_flat(spark, folder).count() > 0
+
+
+def test_replayed_batch_finds_every_owner_of_its_sales(spark):
+    from clickmart.sources.schemas import WEB_EVENT
+    from clickmart.streaming.keyed import TransactionState
+
+    schema = events_flat(spark.createDataFrame([], WEB_EVENT)).schema
+
+    def purchase(user, second):
+        # Made-up order: the same id bought by two browser ids.
+        known = {
+            "event_name": "purchase",
+            "transaction_id": "t1",
+            "user_pseudo_id": user,
+            "ga_session_id": 1,
+            "event_timestamp": datetime(2025, 1, 1, 0, 0, second),
+            "event_key": f"{user}-{second}",
+        }
+        return spark.createDataFrame([tuple(known.get(c) for c in schema.names)], schema)
+
+    state = TransactionState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), schema)
+    state.update(purchase("a", 9), 0)
+    for _ in range(2):
+        found = state.update(purchase("b", 3), 1)
+        assert {r.user_pseudo_id for r in found.collect()} == {"a", "b"}
+        assert [r.user_pseudo_id for r in state.read().collect()] == ["b"]
+
+
+def test_streams_without_matching_rows_return_empty_tables(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    views = spark.read.parquet(f"{data_root}/sf0.001/web_events.parquet").where("event_name = 'scroll'").limit(5)
+    views.withColumn("user_pseudo_id", F.lit(None).cast("string")).write.parquet(f"{folder}/web_events.parquet")
+    for name in ("stream_transactions", "stream_session_funnel", "stream_funnel_performance", "stream_product_performance"):
+        assert getattr(jobs, name)(spark, folder, table="web_events").count() == 0, name
