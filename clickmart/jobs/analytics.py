@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.jobs.models import ModelGraph, query_jobs
-from clickmart.plans import audits, journeys, products, traffic, usage
+from clickmart.plans import acquisition, audits, journeys, products, traffic, usage
 from clickmart.plans.commerce import duplicate_purchases as discarded_purchases
 from clickmart.plans.events import event_items
 from clickmart.plans.funnel import funnel_stage_rates_weekly as weekly_rates
@@ -311,6 +311,28 @@ def basket_pairs(
     return products.basket_pairs(_graph(spark, data_dir, start, end).transaction_items)
 
 
+def basket_pairs_lift(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Products bought together, rated by confidence and lift."""
+    return products.basket_pairs_lift(_graph(spark, data_dir, start, end).transaction_items)
+
+
+def session_attribution_paths(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Channels of every journey that led to an order, in order, with its revenue."""
+    return acquisition.session_attribution_paths(_graph(spark, data_dir, start, end).session_funnel)
+
+
+def channel_lifetime_value(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Buyers and revenue per user of each acquisition channel by weeks since the first session."""
+    g = _graph(spark, data_dir, start, end)
+    return acquisition.channel_lifetime_value(g.events_flat, g.session_funnel, g.transactions)
+
+
 # Job log.
 
 
@@ -319,6 +341,11 @@ def billable_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.billable_jobs(query_jobs(spark, data_dir))
 
 
+def query_pattern_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recurring query costs, however its literals, comments and layout vary."""
+    return usage.query_pattern_costs(query_jobs(spark, data_dir))
+
+
 def usage_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed GiB per day and submitting account, with the account's share of the day."""
     return usage.usage_by_user(query_jobs(spark, data_dir))
@@ -361,6 +388,15 @@ def cross_device_users(
     return stitch(_graph(spark, data_dir, start, end).events_flat)
 
 
+def product_identity_map(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """The product behind every item id, over all names and ids it is connected with."""
+    from clickmart.plans.identity import product_identity_map as identify
+
+    return identify(_items(_graph(spark, data_dir, start, end), "item_id", "item_name"))
+
+
 def page_rank(
     spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
 ) -> DataFrame:

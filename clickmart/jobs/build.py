@@ -9,11 +9,14 @@ shard partitions are replaced as a unit, so reruns never duplicate rows.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import date_suffix
+from clickmart.functions.columns import date_suffix, money
 from clickmart.jobs.models import ModelGraph
 from clickmart.operators.quality import revenue_reconciliation as reconcile
 from clickmart.plans import checks
@@ -22,12 +25,14 @@ from clickmart.plans.funnel import funnel_invariant_violations as funnel_rules
 from clickmart.sources.io import (
     DEFAULT_END,
     DEFAULT_START,
+    daily_tables,
     empty_partitions,
     publish_table,
     publish_view,
     read_stored,
     read_web_events,
     replace_partitions,
+    store_daily_tables,
     table_path,
     warehouse_root,
 )
@@ -171,3 +176,37 @@ def revenue_reconciliation(
     """Product item revenue against transaction revenue, returned only when they differ by more than 0.1%."""
     g = ModelGraph(spark, data_dir, start, end)
     return reconcile(g.product_performance, g.transactions)
+
+
+def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, orders and product revenue by month, each month built from its own daily tables only.
+
+    The export is first stored as one table per shard. Late events count in the
+    month that delivered them.
+    """
+    folder = store_daily_tables(read_web_events(spark, table_path(data_dir, "web_events")), "daily_tables")
+    months = sorted({(day.year, day.month) for day in daily_tables(spark, folder)})
+    parts = []
+    for year, month in months:
+        last = monthrange(year, month)[1]
+        g = ModelGraph(spark, folder, f"{year:04}-{month:02}-01", f"{year:04}-{month:02}-{last}")
+        parts += [
+            part.withColumn("month", F.lit(f"{year:04}{month:02}"))
+            for part in (
+                g.events_flat.agg(F.count("*").alias("events"), F.count_distinct("user_pseudo_id").alias("users")),
+                g.session_funnel.agg(F.count("*").alias("sessions"), F.count_if("has_valid_purchase").alias("purchase_sessions")),
+                g.transactions.agg(F.count("*").alias("transactions"), F.sum(money("purchase_revenue")).alias("revenue")),
+                g.product_performance.agg(F.sum(money("item_revenue")).alias("item_revenue")),
+            )
+        ]
+    counts, sums = ["events", "users", "sessions", "purchase_sessions", "transactions"], ["revenue", "item_revenue"]
+    empty = spark.createDataFrame([], "month string, " + ", ".join([f"{c} long" for c in counts] + [f"{c} decimal(38,6)" for c in sums]))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
+    report = rows.groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in counts], *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in sums]
+    )
+    # One row per month, so the window's single partition stays small.
+    by_month = Window.orderBy("month")
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 5, 2).cast("int")
+    before = F.when(number - F.lag(number).over(by_month) == 1, F.lag("revenue").over(by_month))
+    return report.withColumn("revenue_ratio", F.when(before != 0, F.col("revenue") / before))

@@ -12,14 +12,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.plans import commerce, events, funnel, reports
-from clickmart.sources.io import DEFAULT_END, DEFAULT_START, read_query_jobs, read_web_events, table_path
+from clickmart.sources.io import (
+    DEFAULT_END,
+    DEFAULT_START,
+    daily_tables,
+    read_daily_tables,
+    read_query_jobs,
+    read_web_events,
+    table_path,
+)
 
 
 class ModelGraph:
     """Lazily built models over the ``web_events`` export of ``data_dir``.
 
     ``start`` and ``end`` select shards by ``shard_date`` (inclusive ISO
-    dates); ``None`` reads every shard. ``raw`` replaces the scan with a
+    dates); ``None`` reads every shard. A folder that holds tables named
+    ``events_YYYYMMDD`` is read by these. ``raw`` replaces the scan with a
     DataFrame of raw rows (for example a live feed).
     """
 
@@ -43,6 +52,8 @@ class ModelGraph:
     def raw(self) -> DataFrame:
         if self._raw is not None:
             return self._raw
+        if self.table == "web_events" and daily_tables(self.spark, self.data_dir):
+            return read_daily_tables(self.spark, self.data_dir, self.start, self.end)
         return read_web_events(self.spark, table_path(self.data_dir, self.table), self.start, self.end)
 
     @cached_property

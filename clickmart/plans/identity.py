@@ -1,12 +1,14 @@
-"""Graph views of the clickstream: people behind browser ids, and important pages."""
+"""Graph views of the clickstream: people behind browser ids, products behind item ids, and important pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.functions.columns import normalize_name, trim_unicode
 from clickmart.operators.graph import connected_components, pagerank
 from clickmart.plans.commerce import valid_purchases
+from clickmart.sources.io import ensure_checkpoint_dir
 
 
 def cross_device_users(events: DataFrame) -> DataFrame:
@@ -35,3 +37,29 @@ def page_rank(transitions: DataFrame, damping: float = 0.85) -> DataFrame:
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("transitions").cast("double").alias("weight")
     )
     return pagerank(edges, damping).select(F.col("node").alias("page"), "rank")
+
+
+def product_identity_map(items: DataFrame) -> DataFrame:
+    """One product for every item id: ids that share a name, directly or over other ids and names, belong together.
+
+    Names are compared as product keys, ids as written. Missing, empty and
+    placeholder names link nothing; an id without a name is a group of its own.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    unusable = ["", "(not set)"]
+    name = normalize_name("item_name")
+    pairs = items.where(F.col("item_id").isNotNull() & ~F.lower(trim_unicode("item_id")).isin(unusable)).select(
+        "item_id", F.when(~name.isin(unusable), name).alias("name")
+    )
+    pairs = pairs.distinct().checkpoint()
+    linked = connected_components(
+        pairs.where("name IS NOT NULL").select(F.col("item_id").alias("vertex"), F.col("name").alias("link"))
+    )
+    labelled = pairs.join(linked.withColumnRenamed("vertex", "item_id"), "item_id", "left").select(
+        "item_id", "name", F.coalesce("component", "item_id").alias("component")
+    )
+    groups = labelled.groupBy("component").agg(
+        F.min("name").alias("product"), F.count_distinct("item_id").alias("item_ids"), F.count_distinct("name").alias("names")
+    )
+    ids = labelled.select("item_id", "component").distinct()
+    return ids.join(groups, "component").select("item_id", "product", "item_ids", "names")

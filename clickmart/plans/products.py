@@ -184,3 +184,20 @@ def basket_pairs(transaction_items: DataFrame, min_transactions: int = 2) -> Dat
         F.col("together").alias("transactions"),
         safe_ratio("together", "_baskets").alias("support"),
     )
+
+
+def basket_pairs_lift(transaction_items: DataFrame, min_transactions: int = 2) -> DataFrame:
+    """Pairs of ``basket_pairs`` with the confidence of each direction and their lift over chance."""
+    pairs = basket_pairs(transaction_items, min_transactions)
+    baskets = basket_products(transaction_items)
+    holding = baskets.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    total = baskets.agg(F.count_distinct("transaction_id").alias("baskets"))
+    rated = pairs.join(holding.select(F.col("product").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+    rated = rated.join(holding.select(F.col("product").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+    # One-row side: the number of baskets.
+    return rated.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+        "product_a", "product_b", "transactions", "support",
+        (F.col("transactions") / F.col("n_a")).alias("confidence_a_to_b"),
+        (F.col("transactions") / F.col("n_b")).alias("confidence_b_to_a"),
+        (F.col("transactions").cast("double") * F.col("baskets") / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )

@@ -54,6 +54,35 @@ def query_usage(jobs: DataFrame, since: str = DEFAULT_SINCE, tz: str = DEFAULT_T
     ).orderBy(F.desc("usage_date"))
 
 
+# Comments and quoted texts of a query, found from left to right; the group is the quote that opened one.
+COMMENT_OR_QUOTED = r"""--[^\n]*|/\*(?s:.*?)(?:\*/|\z)|(['"])(?s:.*?)(?:\1|\z)"""
+
+
+def query_pattern(query: str = "query") -> F.Column:
+    """A query's text without comments, literals and layout, so that recurring queries read alike."""
+    # After this no quote is left but those that stand for a quoted text, each behind a space put there.
+    text = F.regexp_replace(query, COMMENT_OR_QUOTED, " $1")
+    text = F.regexp_replace(text, """ ['"]""", "?")
+    text = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "?"), "[ \\t\\n\\r\\f]+", " ")
+    return F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def query_pattern_costs(jobs: DataFrame, since: str = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Jobs, accounts, billed GiB and share of the bill per query pattern."""
+    kept = billable_jobs(jobs, since, tz)
+    per = kept.groupBy(query_pattern().alias("pattern")).agg(
+        F.count(F.lit(1)).alias("query_jobs"),
+        F.count_distinct("user_email").alias("accounts"),
+        F.sum(F.coalesce("total_bytes_billed", F.lit(0))).alias("bytes_billed"),
+    )
+    # One-row side: the whole bill.
+    total = kept.agg(F.sum("total_bytes_billed").alias("all_bytes"))
+    return per.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+        "pattern", "query_jobs", "accounts", gib("bytes_billed").alias("gib_billed"),
+        safe_ratio("bytes_billed", "all_bytes").alias("share_of_total"),
+    )
+
+
 def usage_by_user(jobs: DataFrame, since: str = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
     """Billed GiB per day and submitting account, with the account's share of the day."""
     per_user = (

@@ -4,10 +4,16 @@
 shards (``shard_date=YYYYMMDD/``). The inclusive date range is applied to the
 shard column, which Spark turns into partition pruning on a partitioned
 folder and into a pushed Parquet row-group filter on a flat file.
+``read_daily_tables`` reads an export kept as one table per day.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from contextlib import suppress
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +32,40 @@ def read_web_events(
     return restrict_shards(df, start, end)
 
 
+def daily_tables(spark: SparkSession, folder: str) -> dict[date, str]:
+    """Paths of the tables ``events_YYYYMMDD`` in a folder, by date; other names are left out."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in system.listStatus(place) if is_folder(spark, folder) else []:
+        name = status.getPath().getName()
+        if re.fullmatch(r"events_\d{8}", name):
+            with suppress(ValueError):
+                found[datetime.strptime(name[-8:], "%Y%m%d").date()] = status.getPath().toString()
+    return found
+
+
+def read_daily_tables(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw events of the tables ``events_YYYYMMDD`` from ``start`` to ``end`` (ISO dates, inclusive); no other is opened."""
+    paths = [p for d, p in daily_tables(spark, folder).items() if (start or "") <= d.isoformat() <= (end or "9999")]
+    return spark.read.schema(WEB_EVENT).parquet(*paths) if paths else spark.createDataFrame([], WEB_EVENT)
+
+
+def store_daily_tables(raw: DataFrame, name: str) -> str:
+    """Store raw events as one table ``events_YYYYMMDD`` per shard, in a new folder under the warehouse; returns the folder."""
+    spark = raw.sparkSession
+    folder = f"{warehouse_root(spark)}/{name}/{uuid.uuid4().hex}"
+    table = F.concat(F.lit("events_"), F.col("shard_date"))
+    raw.where("shard_date IS NOT NULL").withColumn("table", table).write.partitionBy("table").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in system.listStatus(path(folder)):
+        written = status.getPath().getName()
+        if written.startswith("table="):
+            system.rename(status.getPath(), path(folder, written.removeprefix("table=")))
+    return folder
+
+
 def restrict_shards(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
     if start is not None:
         df = df.where(F.col("shard_date") >= F.lit(date_suffix(start)))
