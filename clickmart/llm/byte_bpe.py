@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding as queries of a small in-task database.
 
-Every task opens a DuckDB database that holds the merge table. Words are rows of
-``(word, place, id)``, one per token. A recursive query joins neighbouring tokens
-with the merge table and contracts each word's pair of lowest rank, the leftmost
-first, until no pair is left. Decoding joins ids with the vocabulary and
+Every task opens a DuckDB database that holds the merge table. Words are rows,
+one per token and place. A recursive query joins neighbouring tokens with the
+merge table and contracts each word's pair of lowest rank, the leftmost first,
+until no pair is left. Decoding joins ids with the vocabulary and
 aggregates their bytes in order.
 """
 
@@ -24,52 +24,66 @@ from clickmart.llm.pieces import PieceEncoder, read_vocabulary
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words contracted by one query, contraction steps before a query hands over to the next, and the longest word
-# (in bytes) whose pairs are contracted strictly one by one.
-WORDS_PER_QUERY, STEPS_PER_QUERY, ONE_BY_ONE_BYTES = 20_000, 48, 64
+# Words contracted by one query, and the longest word (in bytes) contracted together with others.
+WORDS_PER_QUERY, SHORT_BYTES = 20_000, 64
 
-# Words whose ids a worker remembers (about 30 MB).
-MAX_WORDS = 150_000
+# Contraction steps of a longer word before its query hands over to the next, so that few old states are held.
+STEPS_PER_QUERY = 48
 
-# Tokens of unfinished words with the token after them, the rank of that pair and the lowest rank of the word.
-PAIRS = """
-SELECT *, coalesce(merged = best, false) AS hit
-FROM (
-    SELECT *, min(merged) OVER (PARTITION BY word) AS best
-    FROM (
-        SELECT word, place, id, step, lead(id) OVER (PARTITION BY word ORDER BY place) AS next_id
-        FROM state WHERE step < {steps}
-    ) LEFT JOIN merges ON left_id = id AND right_id = next_id
-) WHERE best IS NOT NULL
-"""
-
-# The leftmost pair of lowest rank is contracted.
-ONE_BY_ONE = f"""
-SELECT *, hit AND place = min(place) FILTER (hit) OVER (PARTITION BY word) AS taken FROM ({PAIRS})
-"""
+# Words whose ids a worker remembers (about 60 MB).
+MAX_WORDS = 300_000
 
-# For long words: where contracting one pair can't open a pair of lower rank, all pairs of the lowest rank are
-# contracted at once, every second one of those that overlap in an unbroken run.
-ALL_AT_ONCE = f"""
-SELECT *, hit AND CASE WHEN independent THEN row_number() OVER (PARTITION BY word, hit, run ORDER BY place) % 2 = 1
-                       ELSE place = min(place) FILTER (hit) OVER (PARTITION BY word) END AS taken
-FROM (
-    SELECT *, nth - row_number() OVER (PARTITION BY word, hit ORDER BY place) AS run
-    FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY place) AS nth FROM ({PAIRS}))
+# Short words: ``pos`` is 64 times the number of the word plus the token's place in it. Each step joins neighbours
+# with the merge table and finds every word's pair of lowest rank, the leftmost first: rank, place and next place in
+# one number, so that its least value decides. The first token of that pair takes the merged id, the second becomes -1.
+# Words without a pair drop out and keep their last tokens, since rows replace earlier ones of their ``pos``.
+CONTRACT_SHORT = """
+WITH RECURSIVE state(pos, id) USING KEY (pos) AS (
+    SELECT pos, id FROM tokens
+    UNION ALL
+    SELECT pos, CASE pos & 63 WHEN (best >> 6) & 63 THEN best >> 12 WHEN best & 63 THEN -1 ELSE id END::INTEGER
+    FROM state JOIN (
+        SELECT pos >> 6 AS word, min((merged::BIGINT << 12) | ((pos & 63) << 6) | (next_pos & 63)) AS best
+        FROM (
+            SELECT pos, id, lead(pos) OVER by_pos AS next_pos, lead(id) OVER by_pos AS next_id
+            FROM state WHERE id >= 0 WINDOW by_pos AS (ORDER BY pos)
+        ) JOIN merges ON left_id = id AND right_id = next_id
+        WHERE pos >> 6 = next_pos >> 6
+        GROUP BY word
+    ) ON pos >> 6 = word
+    WHERE id >= 0
 )
+SELECT pos >> 6 AS word, id FROM state WHERE id >= 0 ORDER BY pos
 """
 
-CONTRACT = """
-WITH RECURSIVE state(word, place, id, step) AS (
-    SELECT word, place, id, 0 FROM tokens
+# One long word: the leftmost pair of lowest rank is contracted. Where that can't open a pair of lower rank, all
+# pairs of the lowest rank are contracted at once, every second one of those that overlap in an unbroken run.
+CONTRACT_LONG = f"""
+WITH RECURSIVE state(place, id, step) AS (
+    SELECT place, id, 0 FROM tokens
     UNION ALL
-    SELECT word, place, CASE WHEN taken THEN best ELSE id END, step + 1
-    FROM (SELECT *, lag(taken, 1, false) OVER (PARTITION BY word ORDER BY place) AS swallowed FROM ({taken}))
+    SELECT place, CASE WHEN taken THEN best ELSE id END, step + 1
+    FROM (
+        SELECT *, lag(taken, 1, false) OVER (ORDER BY place) AS swallowed
+        FROM (
+            SELECT *, hit AND CASE WHEN independent THEN row_number() OVER (PARTITION BY hit, run ORDER BY place) % 2 = 1
+                                   ELSE place = min(place) FILTER (hit) OVER () END AS taken
+            FROM (
+                SELECT *, nth - row_number() OVER (PARTITION BY hit ORDER BY place) AS run
+                FROM (
+                    SELECT *, coalesce(merged = best, false) AS hit, row_number() OVER (ORDER BY place) AS nth
+                    FROM (
+                        SELECT *, min(merged) OVER () AS best
+                        FROM (SELECT *, lead(id) OVER (ORDER BY place) AS next_id FROM state WHERE step < {STEPS_PER_QUERY})
+                        LEFT JOIN merges ON left_id = id AND right_id = next_id
+                    ) WHERE best IS NOT NULL
+                )
+            )
+        )
+    )
     WHERE NOT swallowed
 )
-SELECT word, place, id, step = {steps} AS unfinished FROM state
-QUALIFY step = max(step) OVER (PARTITION BY word)
-ORDER BY word, place
+SELECT id, step FROM state WHERE step = (SELECT max(step) FROM state) ORDER BY place
 """
 
 DECODE = """
@@ -121,40 +135,36 @@ class ByteBpe:
         self.words: dict[str, bytes] = {}
         self.pieces = PieceEncoder(self.encode_pieces)
 
-    def contract(self, words: list[bytes], one_by_one: bool) -> list[bytes]:
-        """Ids of every word as unsigned 32-bit bytes."""
-        if not words:
-            return []
-        lengths = np.array([len(w) for w in words])
+    def contract_short(self, words: list[bytes]) -> list[bytes]:
+        """Ids of every word as little-endian unsigned 32-bit integers; no word is longer than ``SHORT_BYTES``."""
+        lengths = np.array([len(w) for w in words], np.int64)
         ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        taken = (ONE_BY_ONE if one_by_one else ALL_AT_ONCE).format(steps=STEPS_PER_QUERY)
-        query = CONTRACT.format(taken=taken, steps=STEPS_PER_QUERY)
-        done: list[bytes] = [b""] * len(words)
-        while len(word):
-            place = np.arange(len(word), dtype=np.int32)
-            self.db.register("tokens", pa.table({"word": word, "place": place, "id": ids}))
-            state = self.db.execute(query).fetchnumpy()
-            word, ids, open_ = (np.asarray(state[c]) for c in ("word", "id", "unfinished"))
-            ends = np.flatnonzero(np.diff(word, append=-1))
-            closed = ~open_[ends]
-            for w, a, b in zip(word[ends][closed], np.append(0, ends[:-1] + 1)[closed], ends[closed] + 1, strict=True):
-                done[w] = ids[a:b].astype("<u4").tobytes()
-            word, ids = word[open_], ids[open_]
-        return done
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        pos = np.repeat(np.arange(len(words)), lengths) * SHORT_BYTES + place
+        self.db.register("tokens", pa.table({"pos": pos, "id": ids}))
+        found = self.db.execute(CONTRACT_SHORT).fetchnumpy()
+        ids = np.asarray(found["id"]).astype("<u4")
+        cuts = np.searchsorted(np.asarray(found["word"]), np.arange(len(words) + 1)).tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def contract_long(self, word: bytes) -> bytes:
+        """Ids of one word of any length as little-endian unsigned 32-bit integers."""
+        ids, steps = self.byte_ids[np.frombuffer(word, np.uint8)], STEPS_PER_QUERY
+        while steps == STEPS_PER_QUERY:
+            self.db.register("tokens", pa.table({"place": np.arange(len(ids)), "id": ids}))
+            state = self.db.execute(CONTRACT_LONG).fetchnumpy()
+            ids, steps = np.asarray(state["id"]), int(state["step"][0])
+        return ids.astype("<u4").tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Contract distinct words, short ones together and long ones each alone."""
         as_bytes = [w.encode() for w in words]
-        ids = [b""] * len(words)
-        short = [k for k, w in enumerate(as_bytes) if len(w) <= ONE_BY_ONE_BYTES]
+        ids = [b"" if len(w) <= SHORT_BYTES else self.contract_long(w) for w in as_bytes]
+        short = [k for k, w in enumerate(as_bytes) if len(w) <= SHORT_BYTES]
         for begin in range(0, len(short), WORDS_PER_QUERY):
             part = short[begin : begin + WORDS_PER_QUERY]
-            for k, found in zip(part, self.contract([as_bytes[k] for k in part], True), strict=True):
+            for k, found in zip(part, self.contract_short([as_bytes[k] for k in part]), strict=True):
                 ids[k] = found
-        for k, w in enumerate(as_bytes):
-            if len(w) > ONE_BY_ONE_BYTES:
-                ids[k] = self.contract([w], False)[0]
         return ids
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
@@ -166,7 +176,7 @@ class ByteBpe:
         self.words.update(zip(new, self.encode_words(new), strict=True))
         found = [b"".join([self.words[w] for w in words]) for words in split]
         for w in new:
-            if len(w) > ONE_BY_ONE_BYTES:
+            if len(w) > SHORT_BYTES:
                 del self.words[w]
         return found
 
