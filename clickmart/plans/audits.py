@@ -57,16 +57,15 @@ def product_name_variants(items: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(cols: list[str]) -> Column:
-    """A 160-bit fingerprint of whole rows: two differently seeded 64-bit xxHash and a 32-bit Murmur3.
+    """SHA-256 of whole rows, so that rows with the same fingerprint are the same.
 
-    Spark's hashes skip nulls, so they are taken of the row written as JSON
-    with its nulls, nested ones included; a value that moves between two
-    nullable columns changes it. Grouping by the fingerprint shuffles a few
-    bytes per distinct row rather than the whole nested row.
+    It is taken of the row written as JSON with its nulls, nested ones included:
+    a value that moves between two nullable columns changes it. Grouping by the
+    fingerprint shuffles 32 bytes per distinct row rather than the whole nested
+    row.
     """
     options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    row = F.to_json(F.struct(*cols), options)
-    return F.struct(F.xxhash64(row).alias("x"), F.xxhash64(F.lit("row"), row).alias("y"), F.hash(row).alias("m"))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols), options), 256))
 
 
 def event_key_collisions(events: DataFrame) -> DataFrame:

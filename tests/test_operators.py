@@ -76,8 +76,10 @@ def test_cooccurrence_matches_brute_force(spark):
     for b in baskets.values():
         for a, c in combinations(sorted(b), 2):
             want[(a, c)] += 1
-    got = {(r.item_a, r.item_b): r.together for r in cooccurrence_counts(df, "g", "i").collect()}
-    assert got == dict(want)
+    # Small blocks cut most baskets into several pieces.
+    for block_items in (2048, 3):
+        got = {(r.item_a, r.item_b): r.together for r in cooccurrence_counts(df, "g", "i", block_items).collect()}
+        assert got == dict(want)
 
 
 def test_check_counts_in_one_pass_match_brute_force(spark):
@@ -129,7 +131,7 @@ def test_pair_stream_never_yields_an_empty_frame():
     from clickmart.operators.cooccurrence import CHUNK_ROWS, _stream_pairs
 
     groups = [f"b{k:05d}" for k in range(3 * CHUNK_ROWS)]
-    batch = pd.DataFrame({"g": ["a1", "a1"] + groups, "i": ["p", "q"] + ["solo"] * len(groups)})
+    batch = pd.DataFrame({"g": ["a1", "a1"] + groups, "i": ["p", "q"] + ["solo"] * len(groups), "own": 0, "a": 0, "b": 0})
     outs = list(_stream_pairs(iter([batch])))
     assert outs and all(len(o) for o in outs)
     assert sum(len(o) for o in outs) == 1
@@ -144,3 +146,12 @@ def test_row_fingerprint_tells_where_nulls_are(spark):
 def test_gib_rounds_once(spark):
     df = spark.createDataFrame([(1_079_110_318,), (5 * 2**30 + 2**29,), (None,)], "b long")
     assert [r[0] for r in df.select(gib("b")).collect()] == [1.0, 5.5, None]
+
+
+def test_cooccurrence_work_follows_baskets_not_the_catalogue(spark):
+    # A wide catalogue: every product is in one basket of two. One basket holds 3,000 others.
+    pairs = spark.range(60_000).selectExpr("cast(id div 2 as string) g", "concat('p', id) i")
+    large = spark.range(3_000).selectExpr("'large' g", "concat('q', id) i")
+    counts = cooccurrence_counts(pairs.union(large), "g", "i", 1000)
+    assert counts.where("item_a LIKE 'p%'").count() == 30_000
+    assert counts.where("item_a LIKE 'q%'").agg(F.count("*"), F.max("together")).first()[:] == (3_000 * 2_999 // 2, 1)
