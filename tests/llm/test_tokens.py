@@ -62,3 +62,14 @@ def test_empty_corpus(corpus, tokenizer_dir, tmp_path):
     assert token_counts.count_tokens(corpus([]), definition).count() == 0
     shards = token_files.write_token_files(corpus([]), definition, f"file://{tmp_path}", end_id=2)
     assert token_files.read_token_files(shards).count() == 0
+
+
+def test_bpe_merges_words_around_the_longest_short_one(tokenizer_dir):
+    content = read_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    ranks = byte_bpe.read_ranks(content)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, size = random.Random(5), byte_bpe.SHORT_BYTES
+    words = ["".join(rng.choices("aabetins", k=n)) for n in [1, 2, *range(3, 30), size - 1, size, size + 1, 300] for _ in range(5)]
+    words += ["a" * size, "é" * (size // 2), "é" * (size // 2 + 1), "ab" * size]
+    encoded = byte_bpe.opened(content).encode_words(words)
+    assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [library.encode_ordinary(w) for w in words]
