@@ -325,6 +325,14 @@ def session_attribution_paths(
     return acquisition.session_attribution_paths(_graph(spark, data_dir, start, end).session_funnel)
 
 
+def last_non_direct_attribution(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Every order with the channel of the session that last brought its buyer in."""
+    g = _graph(spark, data_dir, start, end)
+    return acquisition.last_non_direct_attribution(g.events_flat, g.session_funnel, g.transactions)
+
+
 def channel_lifetime_value(
     spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import money
@@ -10,6 +10,9 @@ from clickmart.operators.sequence import hour_bucket, with_previous, with_runnin
 
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
+# How long after a session an order still counts as brought in by it.
+LOOKBACK_MICROS = 90 * 24 * 3600 * 1_000_000
+
 
 def session_attribution_paths(sessions: DataFrame) -> DataFrame:
     """Every converting journey: its sessions' channels in order, and the sales of the session that ends it.
@@ -82,3 +85,66 @@ def channel_lifetime_value(events: DataFrame, sessions: DataFrame, transactions:
         F.coalesce(F.sum("buyer"), F.lit(0)).alias("buyers"),
         F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("revenue"),
     ).withColumn("revenue_per_user", F.col("revenue") / F.col("users"))
+
+
+def url_parameter(url: Column, name: str) -> Column:
+    """The first value of a query parameter as written; empty without a value, null if the parameter is absent."""
+    page = F.substring_index(url, "#", 1)
+    query = F.when(F.instr(page, "?") > 0, F.regexp_replace(page, r"(?s)^[^?]*\?", ""))
+    entry = F.get(F.filter(F.split(query, "&"), lambda x: F.substring_index(x, "=", 1) == F.lit(name)), F.lit(0))
+    return F.when(F.instr(entry, "=") > 0, F.regexp_replace(entry, r"(?s)^[^=]*=", "")).when(entry.isNotNull(), F.lit(""))
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL in lower case; empty if there is none."""
+    return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
+
+
+def entry_channels(events: DataFrame) -> DataFrame:
+    """``(user_pseudo_id, ga_session_id, source, medium)`` of sessions that a campaign or another site brought in."""
+    referrer = F.col("page_referrer")
+    viewed = events.where("user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AND page_location IS NOT NULL")
+    first = viewed.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.min(F.struct("event_timestamp", "page_location", referrer.isNull().alias("none"), "page_referrer")).alias("e")
+    )
+    page, campaign = F.col("e.page_location"), url_parameter(F.col("e.page_location"), "utm_source")
+    medium, host = url_parameter(page, "utm_medium"), url_host(F.col("e.page_referrer"))
+    tagged = F.coalesce(campaign != "", F.lit(False))
+    return first.where(tagged | ((host != "") & (host != url_host(page)))).select(
+        "user_pseudo_id",
+        "ga_session_id",
+        F.when(tagged, campaign).otherwise(host).alias("source"),
+        F.when(~tagged, F.lit("referral")).when(medium != "", medium).otherwise(F.lit("(none)")).alias("medium"),
+    )
+
+
+def last_non_direct_attribution(events: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Every order credited to the latest session, at most 90 days before it, that a campaign or another site brought in.
+
+    Sessions and orders are laid on one time line per user, cut into hours, so
+    that no order meets all sessions of its user. Orders without such a session
+    are direct.
+    """
+    started = sessions.select("user_pseudo_id", "ga_session_id", "session_started_at")
+    brought = entry_channels(events).join(started, ["user_pseudo_id", "ga_session_id"]).select(
+        "user_pseudo_id",
+        F.col("session_started_at").alias("at"),
+        F.struct(F.unix_micros("session_started_at").alias("at"), "ga_session_id", "source", "medium").alias("session"),
+    )
+    orders = transactions.select(
+        "user_pseudo_id", F.col("transaction_timestamp").alias("at"), "transaction_id", F.col("purchase_revenue").alias("revenue")
+    )
+    line = brought.unionByName(orders.where("user_pseudo_id IS NOT NULL"), allowMissingColumns=True)
+    line = with_running_max(line, ["user_pseudo_id"], ["at"], "session", hour_bucket("at"), "last")
+    line = line.where("transaction_id IS NOT NULL").select("transaction_id", "revenue", "at", "last")
+    credited = line.unionByName(
+        orders.where("user_pseudo_id IS NULL").select("transaction_id", "revenue", "at"), allowMissingColumns=True
+    )
+    recent = F.coalesce(F.unix_micros("at") - F.col("last.at") <= F.lit(LOOKBACK_MICROS), F.lit(False))
+    return credited.select(
+        "transaction_id",
+        F.when(recent, F.col("last.source")).otherwise(F.lit("(direct)")).alias("source"),
+        F.when(recent, F.col("last.medium")).otherwise(F.lit("(none)")).alias("medium"),
+        F.when(recent, F.col("last.ga_session_id")).alias("ga_session_id"),
+        "revenue",
+    )

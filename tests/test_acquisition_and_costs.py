@@ -121,3 +121,30 @@ def test_only_daily_tables_in_range_are_opened(spark, data_root):
     opened = {re.search(r"events_(\d{8})", f)[1] for f in days.inputFiles()}
     assert opened == {"20241129", "20241130", "20241201", "20241202"}
     assert days.count() == ModelGraph(spark, f"{data_root}/sf0.001", "2024-11-29", "2024-12-02").raw.count()
+
+
+def test_orders_go_to_the_last_session_that_was_not_direct(spark):
+    from clickmart.plans.acquisition import last_non_direct_attribution
+
+    # Made-up visits: (user, session, day, page, referrer).
+    visits = [
+        ("u", 1, 1, "https://shop.test/?utm_source=mail&utm_medium=&utm_source=x#?utm_source=y", None),
+        ("u", 2, 5, "https://shop.test/a", "https://Blog.test?q"),
+        ("u", 3, 6, "https://shop.test/a?utm_source", "https://SHOP.test/b"),
+        ("v", 1, 1, "https://shop.test/?a=b=c&utm_source=ad=1&utm_medium=cpc", "https://blog.test/"),
+        ("w", 1, 1, "https://shop.test/", None),
+    ]
+    day = "timestamp '2025-01-01' + make_dt_interval(day)"
+    rows = spark.createDataFrame(visits, "user_pseudo_id string, ga_session_id long, day int, page_location string, page_referrer string")
+    events = rows.selectExpr("*", f"{day} AS event_timestamp")
+    sessions = rows.selectExpr("user_pseudo_id", "ga_session_id", f"{day} AS session_started_at")
+    orders = [("early", "u", 0), ("mail", "u", 4), ("blog", "u", 5), ("later", "u", 7), ("edge", "v", 91), ("old", "v", 92), ("w", "w", 2), ("nobody", None, 3)]
+    orders = spark.createDataFrame(orders, "transaction_id string, user_pseudo_id string, day int")
+    orders = orders.selectExpr("transaction_id", "user_pseudo_id", f"{day} AS transaction_timestamp", "1.5D AS purchase_revenue")
+    got = {r[0]: tuple(r)[1:] for r in last_non_direct_attribution(events, sessions, orders).collect()}
+    direct = ("(direct)", "(none)", None, 1.5)
+    blog = ("blog.test", "referral", 2, 1.5)
+    assert got == {
+        "early": direct, "mail": ("mail", "(none)", 1, 1.5), "blog": blog, "later": blog,
+        "edge": ("ad=1", "cpc", 1, 1.5), "old": direct, "w": direct, "nobody": direct,
+    }
