@@ -5,11 +5,13 @@ The join loses no link and never forms all pairs of a large group:
 1. Documents with equal n-gram sets fall together to one representative.
 2. Two sets within the threshold differ by at most k n-grams. Dealt into more
    than k groups by hash, they agree exactly in one group at least, so only
-   documents that share the digest of a group can be linked.
+   documents that share the digest of a group can be linked. A set that fills
+   too few groups to be sure of that is dealt again.
 3. Where several share one, the sizes of their hash groups are points of an
    R-tree. The overlap of two sets is at most the sum of the smaller counts of
    each group. Subtrees and pairs whose bound is too low are left out, and so
-   are pairs that are already connected.
+   are pairs that are already connected. Very many documents are compared in
+   blocks, every pair of blocks in a task of its own.
 4. What the bounds connect is verified on the n-gram sets themselves.
 """
 
@@ -31,6 +33,9 @@ from clickmart.operators.graph import connected_components
 # Dimensions of a document's point, points per leaf of the tree, and documents whose sets one task compares.
 DIMENSIONS, LEAF, BLOCK = 256, 32, 512
 
+# Times that the n-grams of a set are dealt into groups at most, and documents of one digest whose points a task compares.
+DEALS, POINT_BLOCK = 4, 4096
+
 # N-grams that a task looks up together when it compares sets.
 RANGE_GRAMS = 2**20
 
@@ -79,21 +84,31 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 
 
 def group_digests(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Digests of which two linked, different sets share at least one."""
+    """Digests of which two linked, different sets share at least one.
+
+    A set that fills more groups than it has n-grams apart from any linked set
+    of the level agrees with each of them in a filled group. Until it does, it is
+    dealt again. Of two sets, the one that needs fewer deals so meets the other.
+    """
     tops, apart = levels(percent)
     found = []
-    for level in range(bisect_left(tops, len(grams)), bisect_left(tops, len(grams) * 100 // percent) + 1):
-        differ = apart[level]
+    largest = len(grams) * 100 // percent
+    for level in range(bisect_left(tops, len(grams)), bisect_left(tops, largest) + 1):
+        differ = (len(grams) + min(largest, tops[level])) * (100 - percent) // (100 + percent)
         if differ == 0:
             continue
-        group = (grams * FACTORS[2] >> np.uint64(32)) % np.uint64(differ + differ // 10 + 4)
-        order = np.argsort(group, kind="stable")
-        group = group[order]
-        starts = np.flatnonzero(np.diff(group, prepend=np.uint64(2**63)))
-        sums = np.add.reduceat(mixed(grams[order]), starts)
-        found.append(mixed(sums + group[starts] * FACTORS[3] + np.uint64(level)))
-        if len(starts) <= differ:
-            # So few groups are filled that the one in agreement may be empty: all such sets of a level meet.
+        groups = np.uint64(apart[level] + apart[level] // 10 + 4)
+        for deal in range(DEALS):
+            group = (grams * (FACTORS[2] + np.uint64(2 * deal)) >> np.uint64(32)) % groups
+            order = np.argsort(group, kind="stable")
+            group = group[order]
+            starts = np.flatnonzero(np.diff(group, prepend=np.uint64(2**63)))
+            sums = np.add.reduceat(mixed(grams[order]), starts)
+            found.append(mixed(sums + group[starts] * FACTORS[3] + np.uint64(level + deal * len(tops))))
+            if len(starts) > differ:
+                break
+        else:
+            # The group in agreement may be empty in every deal: all such sets of a level meet.
             found.append(np.array([level], np.uint64))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
@@ -246,7 +261,10 @@ def runs(batches, key: str):
 
 
 def shared_groups(digests: DataFrame) -> DataFrame:
-    """``(group, doc_id)``: every set of several documents that have a digest in common, listed once."""
+    """``(group, doc_id, blocks)``: every set of several documents that have a digest in common, listed once.
+
+    ``blocks`` is the number of blocks in which the set is compared.
+    """
 
     def share(batches):
         for table, starts, counts in runs(batches, "digest"):
@@ -259,15 +277,26 @@ def shared_groups(digests: DataFrame) -> DataFrame:
             rows = np.repeat(starts[first] - np.cumsum(counts[first]) + counts[first], counts[first])
             rows += np.arange(len(rows))
             group = np.repeat(group[group != 0], counts[first]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(ids[rows])], names=["group", "doc_id"])
+            blocks = np.repeat(-(-counts[first] // POINT_BLOCK), counts[first]).astype(np.int32)
+            columns = [pa.array(group), pa.array(ids[rows]), pa.array(blocks)]
+            yield pa.RecordBatch.from_arrays(columns, names=["group", "doc_id", "blocks"])
 
     rows = digests.repartition("digest").sortWithinPartitions("digest", "doc_id")
-    return rows.mapInArrow(share, "group long, doc_id long").distinct()
+    return rows.mapInArrow(share, "group long, doc_id long, blocks int").distinct()
+
+
+def in_block_pairs(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``a`` and ``b``: every row once for each pair of blocks that its own block is part of."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    rows = rows.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other"))
 
 
 def candidate_links(distinct: DataFrame, percent: int) -> DataFrame:
     """``(vertex, link)``: documents with the same link may be near duplicates, all others are not."""
     groups = shared_groups(distinct.select(F.explode("digests").alias("digest"), "doc_id"))
+    task = F.when(F.col("blocks") == 1, F.col("group")).otherwise(F.xxhash64("group", "a", "b"))
+    groups = in_block_pairs(groups).select(task.alias("group"), "doc_id")
     rows = groups.join(distinct.select("doc_id", "n_shingles", "point"), "doc_id")
 
     def connect(batches):
@@ -311,9 +340,7 @@ def verified_links(texts: DataFrame, cells: DataFrame, width: int, percent: int)
 
     sets = rows.select("doc_id", "text", "cell", "blocks").mapInArrow(sets_of, "doc_id long, cell long, blocks int, grams binary")
     # A cell of several blocks is compared block by block, every pair of blocks in a task of its own.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    sets = sets.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = sets.select("cell", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc_id", "grams")
+    pairs = in_block_pairs(sets).select("cell", "a", "b", "doc_id", "grams")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["doc_id"].to_numpy()

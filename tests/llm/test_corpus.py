@@ -61,6 +61,28 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert [got[k].component_id for k in range(len(texts))] == root
 
 
+def test_linked_sets_share_a_digest_that_others_lack():
+    rng = np.random.default_rng(3)
+    for size in [*range(4, 60), *range(60, 700, 16)] * 5:
+        grams = rng.integers(0, 2**64, size, dtype=np.uint64)
+        shorter, other = grams[: -(-size * 80 // 100)], rng.integers(0, 2**64, size, dtype=np.uint64)
+        digests = ngram_join.group_digests(grams, 80)
+        assert np.isin(digests, ngram_join.group_digests(shorter, 80)).any()
+        assert not np.isin(digests, ngram_join.group_digests(other, 80)).any()
+
+
+def test_large_groups_are_compared_in_blocks(corpus, monkeypatch):
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*words, f"e{k}"]) for k in range(30)] + ["nothing like the others at all", "one more text of its own"]
+    monkeypatch.setattr(ngram_join, "POINT_BLOCK", 4)
+    distinct = ngram_join.points_and_digests(corpus(texts).select("doc_id", "text"), 5, 80)
+    groups = ngram_join.shared_groups(distinct.select(F.explode("digests").alias("digest"), "doc_id"))
+    pairs = ngram_join.in_block_pairs(groups.where("blocks = 8"))
+    assert 0 < pairs.groupBy("group", "a", "b").count().agg(F.max("count")).first()[0] < 30
+    found = ngram_join.near_duplicates(corpus(texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0] * 30 + [30, 31]
+
+
 def test_sets_compare_alike_in_many_hash_ranges(monkeypatch):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**64, 900, dtype=np.uint64)
