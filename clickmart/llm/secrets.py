@@ -11,6 +11,9 @@ reported only if they decode to what they claim to be:
   string or octet string;
 * ``ssh_key``: base64 of an SSH key, length-prefixed fields that begin with a
   known key type, or the container format of private keys.
+
+Keys may be wrapped over lines, indented or quoted, with line breaks as such or
+escaped. A key ends where its own lengths say, whatever text follows.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, islice
 
 from pyspark.sql import DataFrame
 
@@ -34,12 +39,26 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Base64 of a DER sequence of at least 16 bytes, or of an SSH key field, possibly wrapped over lines.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3BlbnNzaC)(?:[A-Za-z0-9+/]|\r?\n(?=[A-Za-z0-9+/=])){20,}={0,2}")
+# What parts the lines of wrapped base64: line breaks, also escaped ones or between quoted strings, and indentation.
+BREAK = re.compile(r"""[ \t]*(?:(?:[\r\n]|\\+[rn]|["'][ \t]*[+,.\\]?[ \t]*\r?\n[ \t]*["'])(?:[ \t]|\\+t)*)+""")
+# How base64 of a DER sequence or of an SSH key begins, and such a text with all lines that may belong to it.
+BEGIN = re.compile(r"(?:M(?=[A-P])|A(?=AAA)|b(?=3BlbnNzaC))")
+ENCODED = re.compile(
+    rf"{BEGIN.pattern}(?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]+(?:{BREAK.pattern}[A-Za-z0-9+/]+)*"
+)
+PADDING = re.compile(rf"(?:{BREAK.pattern})?={{1,2}}")
+LEAST_ENCODED = 16
+# DER begins with the sequence tag, 30 in hexadecimal digits of either case.
+HEX_DER = re.compile(f"30(?:{'|'.join(f'(?<![{d}]30)(?=[{d}]{{14}})' for d in ('0-9a-f', '0-9A-F', '0-9A-Fa-f'))})")
 KINDS = ("assign", "access", "hex", "jwt", "der_key", "hex_key", "ssh_key")
 
 SSH_PRIVATE = b"openssh-key-v1\0"
 SSH_TYPES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-", b"sk-ssh-ed25519", b"sk-ecdsa-sha2-")
+# Fields of a public key, its type included.
+SSH_FIELDS = {
+    b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2, b"sk-ssh-ed25519@openssh.com": 3, b"sk-ecdsa-sha2-nistp256@openssh.com": 4,
+    b"ecdsa-sha2-nistp256": 3, b"ecdsa-sha2-nistp384": 3, b"ecdsa-sha2-nistp521": 3,
+}
 SEQUENCE, INTEGER, BIT_STRING, OCTET_STRING = 0x30, 0x02, 0x03, 0x04
 
 
@@ -64,22 +83,28 @@ def is_signed_token(text: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
+def der_item(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
+    """``(tag, begin, end)`` of the value at ``at``, or None if it doesn't fit before ``end``."""
+    if end - at < 2:
+        return None
+    tag, length, at = data[at], data[at + 1], at + 2
+    if length >= 0x80:
+        size = length & 0x7F
+        if not 1 <= size <= 4 or at + size > end:
+            return None
+        length, at = int.from_bytes(data[at : at + size], "big"), at + size
+    return (tag, at, at + length) if at + length <= end else None
+
+
 def der_items(data: bytes, begin: int, end: int) -> list[tuple[int, int, int]] | None:
     """``(tag, begin, end)`` of the values that fill ``data[begin:end]`` exactly, or None if their lengths don't."""
     items = []
     while begin < end:
-        if end - begin < 2:
-            return None
-        tag, length, at = data[begin], data[begin + 1], begin + 2
-        if length >= 0x80:
-            size = length & 0x7F
-            if not 1 <= size <= 4 or at + size > end:
-                return None
-            length, at = int.from_bytes(data[at : at + size], "big"), at + size
-        if at + length > end:
+        item = der_item(data, begin, end)
+        if item is None:
             return None
-        items.append((tag, at, at + length))
-        begin = at + length
+        items.append(item)
+        begin = item[2]
     return items
 
 
@@ -98,18 +123,85 @@ def is_der_key(data: bytes | None) -> bool:
     return algorithm_and_key or versioned_key or numbers
 
 
-def is_ssh_key(data: bytes | None) -> bool:
-    """True for length-prefixed fields that begin with a key type and fill the data, or for a private key container."""
-    if not data:
-        return False
-    if data.startswith(SSH_PRIVATE):
-        return True
-    fields, at = [], 0
+def field_ends(data: bytes, at: int) -> Iterator[int]:
+    """Ends of the length-prefixed fields from ``at`` on that fit into the data."""
     while at + 4 <= len(data):
-        length = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + length])
-        at += 4 + length
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_TYPES)
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        if at > len(data):
+            return
+        yield at
+
+
+def ssh_key_end(data: bytes, at: int) -> int | None:
+    """Where the SSH key at ``at`` ends, or None if there is none. A private key that is cut off takes all the data."""
+    if data.startswith(SSH_PRIVATE, at):
+        # Cipher, key derivation and its options, the number of keys, the public keys, and the private part.
+        head = list(islice(field_ends(data, at + len(SSH_PRIVATE)), 3))
+        if len(head) < 3:
+            return len(data)
+        keys = int.from_bytes(data[head[2] : head[2] + 4], "big")
+        return next(islice(field_ends(data, head[2] + 4), keys, None), len(data))
+    ends = field_ends(data, at)
+    kind = data[at + 4 : next(ends, at)]
+    if not kind.startswith(SSH_TYPES):
+        return None
+    for fields, end in enumerate(ends, 2):
+        if fields == SSH_FIELDS.get(kind) or end == len(data):
+            return end
+    return None
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of the keys in base64."""
+    for m in ENCODED.finditer(text):
+        if m.end() - m.start() < LEAST_ENCODED * 4 / 3:
+            continue
+        cuts = [m.start(), *(cut for b in BREAK.finditer(text, *m.span()) for cut in b.span()), m.end()]
+        lines = list(zip(cuts[::2], cuts[1::2], strict=True))
+        digits = "".join(text[a:b] for a, b in lines)
+        ends = list(accumulate(b - a for a, b in lines))
+        # Four digits are three bytes, so that lines which begin at the same place of the four share their bytes.
+        shifted: dict[int, bytes] = {}
+        done = 0
+        for (begin, stop), last in zip(lines, ends, strict=True):
+            first = last - (stop - begin)
+            if first < done or not BEGIN.match(text, begin):
+                continue
+            shift = first % 4
+            if shift not in shifted:
+                whole = len(digits) - ((len(digits) - shift) % 4 == 1)
+                shifted[shift] = from_base64(digits[shift:whole]) or b""
+            data, at = shifted[shift], first // 4 * 3
+            item = der_item(data, at, len(data))
+            if item and item[0] == SEQUENCE and is_der_key(data[at : item[2]]):
+                kind, end = "der_key", item[2]
+            else:
+                kind, end = "ssh_key", ssh_key_end(data, at)
+            if end is None or end - at < LEAST_ENCODED:
+                continue
+            done = first + -(-(end - at) * 4 // 3)
+            line = bisect_left(ends, done)
+            place = lines[line][1] - (ends[line] - done)
+            padding = PADDING.match(text, place) if (end - at) % 3 else None
+            yield begin, padding.end() if padding else place, kind
+
+
+def hex_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of the DER keys in hexadecimal digits."""
+    done = 0
+    for m in HEX_DER.finditer(text):
+        # The tag and the length take six bytes at most.
+        head = re.match("(?:[0-9A-Fa-f]{2}){2,6}", text[m.start() : m.start() + 12])
+        item = der_item(bytes.fromhex(head[0]), 0, len(text))
+        if m.start() < done or item is None or m.start() + 2 * item[2] > len(text):
+            continue
+        end = m.start() + 2 * item[2]
+        try:
+            if is_der_key(bytes.fromhex(text[m.start() : end])):
+                yield m.start(), end, "hex_key"
+                done = end
+        except ValueError:
+            continue
 
 
 def find_secrets(text: str) -> Iterator[tuple[int, int, str]]:
@@ -122,19 +214,12 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), "access"
     for m in HEX.finditer(text):
         yield m.start(), m.end(), "hex"
-        # DER begins with the sequence tag, 30 in hexadecimal digits.
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
-            yield m.start(), m.end(), "hex_key"
+    yield from hex_keys(text)
     if "eyJ" in text:
         for m in TOKEN.finditer(text):
             if is_signed_token(m[0]):
                 yield m.start(), m.end(), "jwt"
-    for m in ENCODED.finditer(text):
-        data = from_base64(m[0])
-        if is_der_key(data):
-            yield m.start(), m.end(), "der_key"
-        elif is_ssh_key(data):
-            yield m.start(), m.end(), "ssh_key"
+    yield from encoded_keys(text)
 
 
 def joined(spans: list[tuple[int, int, str]]) -> str:

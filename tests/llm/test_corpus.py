@@ -154,6 +154,30 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds("password = secret : abcdefghijklmn") == []
 
 
+def test_keys_end_where_their_lengths_say():
+    # All keys here are made up for the test.
+    field = lambda value: len(value).to_bytes(4, "big") + value
+    inner = b"\x02\x01\x00" + b"\x30\x05\x06\x03\x2b\x65\x70" + b"\x04\x22\x04\x20" + b"7" * 32
+    small = b"\x30" + bytes([len(inner)]) + inner
+    numbers = b"".join(b"\x02\x40" + bytes([k]) * 64 for k in range(1, 10))
+    large = b"\x30\x82" + len(numbers).to_bytes(2, "big") + numbers
+    public = field(b"ssh-ed25519") + field(b"8" * 32)
+    rsa = field(b"ssh-rsa") + field(b"\x01\x00\x01") + field(b"9" * 257)
+    private = secrets.SSH_PRIVATE + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(public) + field(b"6" * 136)
+    for key, kind in ((small, "der_key"), (large, "der_key"), (public, "ssh_key"), (rsa, "ssh_key"), (private, "ssh_key")):
+        code = base64.b64encode(key).decode()
+        lines = [code[k : k + 64] for k in range(0, len(code), 64)]
+        for gap in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n", '\\n" +\n    "', '"\n  "'):
+            body = gap.join(lines)
+            for before, after in (("", ""), ("key:" + gap, gap + "Then more"), ("", gap + "-----END"), ("MAP" + gap, gap + body)):
+                found = [s for s in secrets.find_secrets(before + body + after) if s[2] in ("der_key", "ssh_key")]
+                start = len(before)
+                again = [(start + len(body + gap), start + 2 * len(body) + len(gap), kind)] if after.endswith(body) else []
+                assert found == [(start, start + len(body), kind), *again], (kind, gap, before, after)
+    for digits in (small.hex(), small.hex().upper(), large.hex().upper()):
+        assert ("hex_key", 4, 4 + len(digits)) in [(k, a, b) for a, b, k in secrets.find_secrets(f"key {digits} end")]
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(300, 8))
