@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import money
@@ -14,12 +14,29 @@ WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 LOOKBACK_MICROS = 90 * 24 * 3600 * 1_000_000
 
 
+def until_last_sale(steps: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sessions of ``steps`` up to their user's last one with a sale; none of users who never buy.
+
+    ``sales`` holds every session with its ``place`` in time and, if it sold
+    something, the same as ``sale``. Sessions meet the last sale by user and
+    hour, so that those of one user stay spread over tasks.
+    """
+    # Sessions without a start have an hour too, for the join to keep them.
+    hour = F.coalesce(hour_bucket("session_started_at"), F.lit(-1)).alias("hour")
+    hours = sales.groupBy("user_pseudo_id", hour).agg(F.max("sale").alias("sale"))
+    last = F.max("sale").over(Window.partitionBy("user_pseudo_id"))
+    hours = hours.select("user_pseudo_id", "hour", last.alias("final_sale")).where("final_sale IS NOT NULL")
+    within = steps.withColumn("hour", hour).join(hours, ["user_pseudo_id", "hour"]).where("place <= final_sale")
+    return within.select(*steps.columns)
+
+
 def session_attribution_paths(sessions: DataFrame) -> DataFrame:
     """Every converting journey: its sessions' channels in order, and the sales of the session that ends it.
 
     A journey holds a session with a valid purchase and all the user's sessions
     since the one before it. Journeys are numbered within hours and stitched,
-    so a user with very many sessions is spread over tasks.
+    so a user with very many sessions is spread over tasks. Only sessions that
+    lead to a sale are gathered.
     """
     channel = F.concat(
         F.coalesce("traffic_source", F.lit("(not set)")), F.lit("/"), F.coalesce("traffic_medium", F.lit("(not set)"))
@@ -27,17 +44,17 @@ def session_attribution_paths(sessions: DataFrame) -> DataFrame:
     place = F.struct("session_started_at", "ga_session_id")
     steps = sessions.select(
         "user_pseudo_id", "ga_session_id", "session_started_at", "first_valid_purchase_at", "transactions", "purchase_revenue",
-        channel.alias("channel"), F.coalesce("has_valid_purchase", F.lit(False)).alias("converted"),
+        place.alias("place"), channel.alias("channel"), F.coalesce("has_valid_purchase", F.lit(False)).alias("converted"),
         F.when(F.col("has_valid_purchase"), place).alias("sale"),
     )
     order, hour = ["session_started_at", "ga_session_id"], hour_bucket("session_started_at")
-    steps = with_running_max(steps, ["user_pseudo_id"], order, "sale", hour, "last_sale")
-    steps = with_previous(steps, ["user_pseudo_id"], order, ["last_sale"], hour)
-    journeys = steps.groupBy("user_pseudo_id", F.col("prev_last_sale").alias("after")).agg(
+    numbered = with_running_max(steps, ["user_pseudo_id"], order, "sale", hour, "last_sale")
+    numbered = with_previous(numbered, ["user_pseudo_id"], order, ["last_sale"], hour)
+    journeys = until_last_sale(numbered, steps).groupBy("user_pseudo_id", F.col("prev_last_sale").alias("after")).agg(
         F.array_sort(F.collect_list(F.struct(*order, "channel"))).alias("steps"),
         F.max(F.when(F.col("converted"), F.struct(*order, "first_valid_purchase_at", "transactions", "purchase_revenue"))).alias("last"),
     )
-    return journeys.where("last IS NOT NULL").select(
+    return journeys.select(
         "user_pseudo_id",
         "last.ga_session_id",
         F.array_join("steps.channel", ">").alias("path"),

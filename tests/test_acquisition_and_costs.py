@@ -43,6 +43,21 @@ def test_attribution_paths(spark, data_root, models):
     assert len(got) == len(want) > 0
 
 
+def test_only_sessions_that_lead_to_a_sale_are_gathered(spark):
+    from pyspark.sql import functions as F
+
+    from clickmart.plans.acquisition import until_last_sale
+
+    # Made-up sessions: a buyer who comes back after the last order, and a user who never buys.
+    rows = [("buyer", n, 3000 * n, n in (2, 4)) for n in range(1, 8)] + [("visitor", n, 60 * n, False) for n in range(50)]
+    steps = spark.createDataFrame(rows, "user_pseudo_id string, ga_session_id long, at long, sold boolean").select(
+        "user_pseudo_id", "ga_session_id", F.timestamp_seconds("at").alias("session_started_at"), "sold"
+    )
+    steps = steps.withColumn("place", F.struct("session_started_at", "ga_session_id")).withColumn("sale", F.expr("IF(sold, place, NULL)"))
+    got = until_last_sale(steps, steps).collect()
+    assert sorted((r.user_pseudo_id, r.ga_session_id) for r in got) == [("buyer", n) for n in range(1, 5)]
+
+
 def test_channel_lifetime_value(spark, data_root, models):
     end = models.events_flat.agg({"event_timestamp": "max"}).first()[0]
     sales, want = defaultdict(list), defaultdict(lambda: [0, 0, 0.0])
