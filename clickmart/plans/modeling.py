@@ -21,6 +21,7 @@ from clickmart.operators.cooccurrence import cooccurrence_counts
 from clickmart.operators.relational import top_n_per_group
 from clickmart.operators.sequence import with_next, with_previous, with_running_max
 from clickmart.plans.funnel import identified_events
+from clickmart.sources.io import ensure_checkpoint_dir
 
 # Event names counted as behaviour features before checkout.
 BEHAVIOUR_EVENTS = [
@@ -322,10 +323,13 @@ def product_recommendations(items: DataFrame, n: int = 10, neighbours: int = 50)
     scored from each product's ``neighbours`` strongest co-occurring
     products: an unlisted candidate scores at most the sum, over the user's
     products, of the weakest listed count (0 for a product whose list is
-    complete). Where the user's ``n``-th best listed score is above that
-    bound, or the bound is 0, the listed top ``n`` is exactly the top ``n``.
-    Only the remaining users are scored against all neighbours, so the
-    result is exact for everyone.
+    complete). Where the ``n``-th best sum of listed counts is above that
+    bound, or the bound is 0, the top ``n`` are listed candidates. Exact
+    scores are then looked up only for those that can still be among them.
+    The remaining users, and those for whom the lookups would outnumber their
+    products' full lists, are scored against all neighbours. So the result is
+    exact for everyone, and a user's rows grow with the products touched, not
+    with their square.
     """
     from clickmart.functions.columns import composite_key, normalize_name
     from clickmart.plans.reports import kept_item_name
@@ -343,35 +347,30 @@ def product_recommendations(items: DataFrame, n: int = 10, neighbours: int = 50)
     sym = pairs.select(F.col("item_a").alias("product"), F.col("item_b").alias("candidate"), "together").unionByName(
         pairs.select(F.col("item_b").alias("product"), F.col("item_a").alias("candidate"), "together")
     )
-    mine = touched.select("user_pseudo_id", "product").distinct()
+    # Both are read many times below.
+    ensure_checkpoint_dir(items.sparkSession)
+    sym = sym.checkpoint()
+    mine = touched.select("user_pseudo_id", "product").distinct().checkpoint()
     order = [F.desc("score"), F.asc("candidate")]
 
     listed = top_n_per_group(sym, ["product"], [F.desc("together"), F.asc("candidate")], neighbours, "_nr")
-    caps = listed.where(F.col("_nr") == F.lit(neighbours)).select("product", F.col("together").alias("_cap"))
-    bound = (
-        mine.join(caps, "product", "left")
-        .groupBy("user_pseudo_id")
-        .agg(F.sum(F.coalesce("_cap", F.lit(0))).alias("_bound"))
-    )
-    reached = (
-        _new_candidates(mine.join(listed.select("product", "candidate"), "product"), mine)
+    possible = possible_candidates(mine, listed.checkpoint(), neighbours, n).checkpoint()
+    unsure = F.col("most") > F.col("least")
+    lookups = possible.groupBy("user_pseudo_id").agg(F.count_if(unsure).alias("_unsure"))
+    lists = sym.groupBy("product").agg(F.count("*").alias("_listed"))
+    work = mine.join(lists, "product", "left").groupBy("user_pseudo_id").agg(F.count("*").alias("_products"), F.sum("_listed").alias("_full"))
+    settled = lookups.join(work, "user_pseudo_id").where(F.col("_unsure") * F.col("_products") <= F.col("_full")).select("user_pseudo_id")
+    possible = possible.join(settled, "user_pseudo_id", "left_semi")
+    looked_up = (
+        possible.where(unsure)
         .select("user_pseudo_id", "candidate")
-        .distinct()
-    )
-    scored = (
-        reached.join(mine, "user_pseudo_id")
+        .join(mine, "user_pseudo_id")
         .join(sym, ["product", "candidate"])
         .groupBy("user_pseudo_id", "candidate")
         .agg(F.sum("together").alias("score"))
     )
-    top = top_n_per_group(scored, ["user_pseudo_id"], order, n)
-    nth = top.where(F.col("rank") == F.lit(n)).select("user_pseudo_id", F.col("score").alias("_nth"))
-    settled = (
-        bound.join(nth, "user_pseudo_id", "left")
-        .where((F.col("_bound") == F.lit(0)) | (F.col("_nth") > F.col("_bound")))
-        .select("user_pseudo_id")
-    )
-    quick = top.join(settled, "user_pseudo_id", "left_semi")
+    sure = possible.where(~unsure).select("user_pseudo_id", "candidate", F.col("least").alias("score"))
+    quick = top_n_per_group(sure.unionByName(looked_up), ["user_pseudo_id"], order, n)
     rest = mine.join(settled, "user_pseudo_id", "left_anti")
     full = _new_candidates(rest.join(sym, "product"), rest).groupBy("user_pseudo_id", "candidate").agg(
         F.sum("together").alias("score")
@@ -382,6 +381,29 @@ def product_recommendations(items: DataFrame, n: int = 10, neighbours: int = 50)
     )
 
 
+def possible_candidates(mine: DataFrame, listed: DataFrame, neighbours: int, n: int) -> DataFrame:
+    """``(user_pseudo_id, candidate, least, most)``: candidates that can be in their user's top ``n``, with bounds of their scores.
+
+    ``listed`` holds the ``neighbours`` strongest candidates of every product,
+    numbered by ``_nr``. Users whose top ``n`` may hold an unlisted candidate
+    are left out.
+    """
+    caps = listed.where(F.col("_nr") == F.lit(neighbours)).select("product", F.col("together").alias("_cap"))
+    cap = F.coalesce("_cap", F.lit(0))
+    bound = mine.join(caps, "product", "left").groupBy("user_pseudo_id").agg(F.sum(cap).alias("_bound"))
+    sums = (
+        mine.join(listed.join(caps, "product", "left"), "product")
+        .groupBy("user_pseudo_id", "candidate")
+        .agg(F.sum("together").alias("least"), F.sum(cap).alias("_seen"))
+    )
+    # Products that don't list the candidate add at most their weakest listed count.
+    sums = _new_candidates(sums, mine).join(bound, "user_pseudo_id").withColumn("most", F.expr("least + _bound - _seen"))
+    nth = top_n_per_group(sums, ["user_pseudo_id"], [F.desc("least"), F.asc("candidate")], n).where(F.col("rank") == F.lit(n))
+    sums = sums.join(nth.select("user_pseudo_id", F.col("least").alias("_nth")), "user_pseudo_id", "left")
+    possible = sums.where("(_bound = 0 OR _nth > _bound) AND most >= coalesce(_nth, 0)")
+    return possible.select("user_pseudo_id", "candidate", "least", "most")
+
+
 def _new_candidates(user_candidates: DataFrame, mine: DataFrame) -> DataFrame:
     """Rows whose candidate the user has not touched."""
     return user_candidates.join(

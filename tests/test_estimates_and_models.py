@@ -217,6 +217,18 @@ def test_recommendations_match_brute_force(spark, data_root, neighbours):
     assert got == want
 
 
+def test_only_candidates_that_can_reach_the_top_are_looked_up(spark):
+    from clickmart.plans.modeling import possible_candidates
+
+    # Made-up lists: every product has one strong neighbour in common with the others and one of its own.
+    products = [f"p{k}" for k in range(40)]
+    mine = spark.createDataFrame([("u", p) for p in products], "user_pseudo_id string, product string")
+    rows = [row for p in products for row in ((p, "common", 9, 1), (p, f"own {p}", 1, 2))]
+    listed = spark.createDataFrame(rows, "product string, candidate string, together long, _nr int")
+    got = possible_candidates(mine, listed, neighbours=2, n=1).collect()
+    assert [tuple(r) for r in got] == [("u", "common", 360, 360)]
+
+
 def _removal_effects_by_resolving(states, counts):
     """Each channel's removal effect by rebuilding the chain without it and solving again."""
     from clickmart.plans.modeling import CONVERSION, NULL, START
