@@ -16,7 +16,9 @@ from clickmart.plans import acquisition, audits, journeys, products, traffic, us
 from clickmart.plans.commerce import duplicate_purchases as discarded_purchases
 from clickmart.plans.events import event_items
 from clickmart.plans.funnel import funnel_stage_rates_weekly as weekly_rates
-from clickmart.sources.io import DEFAULT_END, DEFAULT_START, publish_table, read_web_events, table_path
+from clickmart.plans.funnel import session_funnel
+from clickmart.sources.io import DEFAULT_END, DEFAULT_START
+from clickmart.sources.tables import publish_table
 
 
 def _graph(spark: SparkSession, data_dir: str, start: str | None, end: str | None) -> ModelGraph:
@@ -28,10 +30,6 @@ def _items(graph: ModelGraph, *fields: str) -> DataFrame:
     return event_items(graph.raw, fields)
 
 
-def _all_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_web_events(spark, table_path(data_dir, "web_events"))
-
-
 # Audits of the raw export and the models.
 
 
@@ -70,24 +68,32 @@ def event_key_collisions(
     return audits.event_key_collisions(_graph(spark, data_dir, start, end).events_flat)
 
 
-def late_events_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_events_audit(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Events delivered in another shard than their own date, per (shard, event date) pair."""
-    return audits.late_events_audit(_all_raw(spark, data_dir))
+    return audits.late_events_audit(_graph(spark, data_dir, start, end).raw)
 
 
-def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_event_rows(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Raw rows occurring more than once in full (nested values compared whole, nulls equal)."""
-    return audits.duplicate_event_rows(_all_raw(spark, data_dir))
+    return audits.duplicate_event_rows(_graph(spark, data_dir, start, end).raw)
 
 
-def param_slot_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def param_slot_mismatches(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Entries of the flattened parameters whose value sits in another slot than the one read."""
-    return audits.param_slot_mismatches(_all_raw(spark, data_dir))
+    return audits.param_slot_mismatches(_graph(spark, data_dir, start, end).raw)
 
 
-def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_param_profile(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Every parameter key: events and entries carrying it, repeats within an event, filled slots."""
-    return audits.event_param_profile(_all_raw(spark, data_dir))
+    return audits.event_param_profile(_graph(spark, data_dir, start, end).raw)
 
 
 def transaction_revenue_audit(
@@ -164,26 +170,30 @@ def channel_conversion_daily(
     return traffic.channel_conversion_daily(_graph(spark, data_dir, start, end).session_funnel)
 
 
-def _sessions_with(spark: SparkSession, data_dir: str, extra: dict) -> DataFrame:
-    from clickmart.plans.funnel import session_funnel
-
-    g = _graph(spark, data_dir)
-    return session_funnel(g.events_flat, g.transactions, extra)
+def _sessions_with(graph: ModelGraph, extra: dict) -> DataFrame:
+    """The session funnel with more columns per session."""
+    return session_funnel(graph.events_flat, graph.transactions, extra)
 
 
-def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_performance(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Sessions, engaged and purchasing sessions and revenue by landing page (query string removed)."""
-    return traffic.landing_page_performance(_sessions_with(spark, data_dir, traffic.landing_page_extras()))
+    return traffic.landing_page_performance(_sessions_with(_graph(spark, data_dir, start, end), traffic.landing_page_extras()))
 
 
-def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vs_returning(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Sessions, users, purchasing sessions and revenue per day for new, returning and unknown visitors."""
-    return traffic.new_vs_returning(_sessions_with(spark, data_dir, traffic.visitor_extras()))
+    return traffic.new_vs_returning(_sessions_with(_graph(spark, data_dir, start, end), traffic.visitor_extras()))
 
 
-def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_performance(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Daily sessions, cart sessions, purchasing sessions and revenue per first-touch campaign."""
-    return traffic.campaign_performance(_sessions_with(spark, data_dir, traffic.campaign_extras()))
+    return traffic.campaign_performance(_sessions_with(_graph(spark, data_dir, start, end), traffic.campaign_extras()))
 
 
 def top_users_by_events(

@@ -3,20 +3,21 @@
 ``full_build`` composes every model, publishes it, runs the 53 checks and
 reports row counts. ``refresh_daily_performance`` rebuilds a range of dates
 from their shards only and swaps just those date partitions of the stored
-table. ``merge_intraday`` folds the live feed into a flat event table whose
-shard partitions are replaced as a unit, so reruns never duplicate rows.
+table. ``merge_intraday`` folds the live feed into a flat event table that is
+replaced as a unit, so reruns never duplicate rows.
 """
 
 from __future__ import annotations
 
 from calendar import monthrange
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import date_suffix, money
+from clickmart.functions.columns import money
 from clickmart.jobs.models import ModelGraph
 from clickmart.operators.quality import revenue_reconciliation as reconcile
 from clickmart.plans import checks
@@ -26,23 +27,19 @@ from clickmart.sources.io import (
     DEFAULT_END,
     DEFAULT_START,
     daily_tables,
-    empty_partitions,
-    publish_table,
     publish_view,
-    read_stored,
     read_web_events,
-    replace_partitions,
     store_daily_tables,
     table_path,
-    warehouse_root,
 )
+from clickmart.sources.tables import publish_table, replace_partitions
 
 VIEW_MODELS = ["events_flat", "event_items", "transactions", "transaction_items", "session_funnel"]
 TABLE_MODELS = ["daily_performance", "funnel_performance", "product_performance"]
 MODEL_ORDER = VIEW_MODELS + TABLE_MODELS
 
 # Stored tables are partitioned by their date so that a range refresh can replace single days.
-TABLE_PARTITIONS = {"daily_performance": ["event_date"]}
+TABLE_PARTITIONS = {"daily_performance": "event_date"}
 
 
 def store_model(df: DataFrame, name: str) -> DataFrame:
@@ -50,14 +47,16 @@ def store_model(df: DataFrame, name: str) -> DataFrame:
     return publish_table(df, name, partition_by=TABLE_PARTITIONS.get(name), file_per_partition=True)
 
 
-def lazy_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def lazy_models(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> dict[str, DataFrame]:
     """The eight models over one data folder, sharing one model graph.
 
     Because every model that reads transactions reads the same plan of
     them, adaptive execution runs that shuffle once and reuses its output
     wherever a report needs it again.
     """
-    g = ModelGraph(spark, data_dir)
+    g = ModelGraph(spark, data_dir, start, end)
     return {name: getattr(g, name) for name in MODEL_ORDER}
 
 
@@ -100,12 +99,15 @@ def refresh_daily_performance(spark: SparkSession, data_dir: str, start: str, en
     events delivered inside the window) are discarded; stored dates outside the
     range are left as they were, and those inside that get no rows are emptied. Rerunning gives the same table.
     """
-    dates = F.col("event_date").between(date_suffix(start), date_suffix(end))
-    part = publish_table(ModelGraph(spark, data_dir, start, end).daily_performance.where(dates), "daily_performance_refresh")
-    stored = read_stored(spark, f"{warehouse_root(spark)}/daily_performance", part.schema)
-    gone = stored.where(dates).select("event_date").distinct().join(part, "event_date", "left_anti")
-    empty_partitions(stored, "daily_performance", "event_date", [r.event_date for r in gone.collect()])
-    return replace_partitions(part, "daily_performance", TABLE_PARTITIONS["daily_performance"], file_per_partition=True)
+    first, last = datetime.fromisoformat(start), datetime.fromisoformat(end)
+    dates = [(first + timedelta(days)).strftime("%Y%m%d") for days in range((last - first).days + 1)]
+    return replace_partitions(
+        ModelGraph(spark, data_dir, start, end).daily_performance,
+        "daily_performance",
+        TABLE_PARTITIONS["daily_performance"],
+        dates,
+        file_per_partition=True,
+    )
 
 
 def marts_range_refresh(
@@ -126,27 +128,32 @@ def merged_events(daily_raw: DataFrame, live_raw: DataFrame) -> DataFrame:
 def merge_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged flat event table, one partition per shard.
 
-    Each shard partition is replaced as a whole, so a rerun or a restart
-    after a failure rewrites the same partitions instead of adding rows.
+    A rerun or a restart after a failure replaces the table instead of adding rows.
     """
     daily = read_web_events(spark, table_path(data_dir, "web_events"))
     live = read_web_events(spark, table_path(data_dir, "web_events_intraday"))
-    return replace_partitions(merged_events(daily, live), "events_flat_merged", ["shard_date"])
+    return publish_table(merged_events(daily, live), "events_flat_merged", "shard_date")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Failure count of each of the 53 checks over freshly built models."""
-    return checks.quality_report(lazy_models(spark, data_dir))
+    return checks.quality_report(lazy_models(spark, data_dir, start, end))
 
 
-def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_violations(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Null counts of the 46 required columns of six models, 0 included."""
-    return checks.not_null_violations(lazy_models(spark, data_dir))
+    return checks.not_null_violations(lazy_models(spark, data_dir, start, end))
 
 
-def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_violations(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
     """Repeated values of the three columns declared unique, with how many rows hold each."""
-    return checks.unique_key_violations(lazy_models(spark, data_dir))
+    return checks.unique_key_violations(lazy_models(spark, data_dir, start, end))
 
 
 def daily_grain_violations(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.jobs.models import ModelGraph, query_jobs
 from clickmart.plans import usage
-from clickmart.sources.io import DEFAULT_END, DEFAULT_START, publish_table, publish_view
+from clickmart.sources.io import DEFAULT_END, DEFAULT_START, publish_view
+from clickmart.sources.tables import publish_table
 
 
 def events_flat(
@@ -59,7 +60,7 @@ def daily_performance(
     return publish_table(
         ModelGraph(spark, data_dir, start, end).daily_performance,
         "daily_performance",
-        partition_by=["event_date"],
+        partition_by="event_date",
         file_per_partition=True,
     )
 

@@ -1,4 +1,4 @@
-"""Reading the raw exports and publishing models.
+"""Reading the raw exports and publishing models as views.
 
 ``read_web_events`` accepts either one Parquet file or a folder of daily
 shards (``shard_date=YYYYMMDD/``). The inclusive date range is applied to the
@@ -123,74 +123,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model by name without storing rows."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def publish_table(
-    df: DataFrame,
-    name: str,
-    location: str | None = None,
-    partition_by: list[str] | None = None,
-    file_per_partition: bool = False,
-) -> DataFrame:
-    """Store a model as Parquet, replacing the whole table, and expose it by name.
-
-    The write replaces every partition (static overwrite), so dates that no
-    longer occur disappear. The stored table is returned with the model's
-    column order. ``file_per_partition`` gathers each partition's rows into
-    one task before writing, one file per partition instead of one per task
-    and partition; use it for aggregated tables whose partitions are small.
-    """
-    spark = df.sparkSession
-    path = location or f"{warehouse_root(spark)}/{name}"
-    columns = df.columns
-    if partition_by and file_per_partition:
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = read_stored(spark, path, df.schema)
-    stored = stored.select(*columns)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
-def replace_partitions(
-    df: DataFrame,
-    name: str,
-    partition_by: list[str],
-    location: str | None = None,
-    file_per_partition: bool = False,
-) -> DataFrame:
-    """Replace only the partitions that ``df`` holds rows for, leaving the others as they are.
-
-    ``file_per_partition`` works as in ``publish_table``.
-    """
-    spark = df.sparkSession
-    path = location or f"{warehouse_root(spark)}/{name}"
-    columns = df.columns
-    if file_per_partition:
-        df = df.repartition(*partition_by)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    stored = read_stored(spark, path, df.schema).select(*columns)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
-def empty_partitions(stored: DataFrame, name: str, column: str, values: list) -> None:
-    """Leave no row in the named partitions of a table kept under the warehouse folder; ``stored`` has its columns."""
-    nothing = stored.drop(column).limit(0)
-    for value in values:
-        nothing.write.mode("overwrite").parquet(f"{warehouse_root(stored.sparkSession)}/{name}/{column}={value}")
-
-
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

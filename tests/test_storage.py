@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
-import glob
-import os
 import tempfile
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from clickmart.jobs import build, core
-from clickmart.sources.io import warehouse_root
+from clickmart.sources.tables import new_version, publish_table, read_table, replace_partitions
 
 
-def _files_per_date(spark, table):
-    root = f"{warehouse_root(spark)}/{table}".replace("file:", "")
-    folders = sorted(glob.glob(os.path.join(root, "event_date=*")))
-    return {os.path.basename(f): len(glob.glob(os.path.join(f, "*.parquet"))) for f in folders}
+def _files_per_date(stored):
+    return Counter(file.rsplit("/", 2)[1] for file in stored.inputFiles())
 
 
 def test_daily_table_holds_one_file_per_date(spark, data_root):
-    data = f"{data_root}/sf0.01"
-    stored = core.daily_performance(spark, data)
-    files = _files_per_date(spark, "daily_performance")
+    stored = core.daily_performance(spark, f"{data_root}/sf0.01")
     dates = {r.event_date for r in stored.select("event_date").distinct().collect()}
-    assert set(files) == {f"event_date={d}" for d in dates}
-    assert set(files.values()) == {1}
+    assert _files_per_date(stored) == {f"event_date={d}": 1 for d in dates}
+
+
+def test_tables_keep_their_rows_for_earlier_readers(spark, data_root):
+    refreshed = build.marts_range_refresh(spark, f"{data_root}/sf0.001")
+    before = Counter(refreshed.collect())
+    assert core.daily_performance(spark, f"{data_root}/odd").count() != 0
+    assert Counter(refreshed.collect()) == before
+
+
+def test_unfinished_writes_do_not_count(spark):
+    table = f"unfinished_{uuid.uuid4().hex}"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "day string, n int")
+    assert read_table(spark, table, rows.schema).count() == 0
+    publish_table(rows, table, "day")
+    rows.where("n = 1").write.parquet(new_version(spark, table, whole=True) + "/day=c")
+    found = replace_partitions(rows.withColumn("n", F.col("n") + 5), table, "day", ["b"])
+    assert sorted(found.collect()) == [("a", 1), ("b", 7)]
+    assert sorted(replace_partitions(rows.limit(0), table, "day", ["a"]).collect()) == [("b", 7)]
+    assert publish_table(rows.limit(0), table, "day").count() == 0
 
 
 def test_range_refresh_empties_dates_its_shards_hold_no_rows_for(spark, data_root):
@@ -45,4 +58,4 @@ def test_range_refresh_keeps_one_file_per_date_and_is_repeatable(spark, data_roo
     first = Counter(map(tuple, build.marts_range_refresh(spark, data).collect()))
     again = Counter(map(tuple, build.marts_range_refresh(spark, data).collect()))
     assert first == again
-    assert set(_files_per_date(spark, "daily_performance").values()) == {1}
+    assert set(_files_per_date(spark.table("daily_performance")).values()) == {1}
