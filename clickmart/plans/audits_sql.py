@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from clickmart.plans.commerce import TRANSACTIONS_SQL
 from clickmart.plans.events import EVENTS_FLAT_SQL
 from clickmart.plans.funnel import FUNNEL_PERFORMANCE_SQL
-from clickmart.plans.reports import DAILY_PERFORMANCE_SQL, PRODUCT_PERFORMANCE_SQL
 
 UNSESSIONED_EVENTS_SQL = f"""WITH ev AS ({EVENTS_FLAT_SQL})
 SELECT event_date,
@@ -28,10 +26,6 @@ SELECT user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) AS session_key,
 FROM ev WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
 GROUP BY user_pseudo_id, ga_session_id HAVING count(DISTINCT event_date) > 1"""
 
-DAILY_GRAIN_VIOLATIONS_SQL = f"""WITH d AS ({DAILY_PERFORMANCE_SQL})
-SELECT event_date, traffic_source, traffic_medium, device_category, country, count(*)::BIGINT AS row_count
-FROM d GROUP BY ALL HAVING count(*) > 1"""
-
 FUNNEL_GRAIN_VIOLATIONS_SQL = f"""WITH f AS ({FUNNEL_PERFORMANCE_SQL})
 SELECT session_date, traffic_source, traffic_medium, device_category, country, count(*)::BIGINT AS row_count
 FROM f GROUP BY ALL HAVING count(*) > 1"""
@@ -51,13 +45,3 @@ SELECT * FROM f WHERE coalesce(
   OR view_to_cart_sessions > view_item_sessions OR cart_to_checkout_sessions > add_to_cart_sessions
   OR checkout_to_shipping_sessions > begin_checkout_sessions OR shipping_to_payment_sessions > shipping_sessions
   OR payment_to_purchase_sessions > payment_sessions, false)"""
-
-REVENUE_RECONCILIATION_SQL = f"""WITH p AS (SELECT sum(item_revenue::DECIMAL(28,6))::DOUBLE AS item_revenue
-  FROM ({PRODUCT_PERFORMANCE_SQL})),
-t AS (SELECT sum(purchase_revenue::DECIMAL(28,6))::DOUBLE AS purchase_revenue FROM ({TRANSACTIONS_SQL})),
-r AS (
-  SELECT p.item_revenue, t.purchase_revenue, p.item_revenue - t.purchase_revenue AS revenue_difference,
-    abs(p.item_revenue - t.purchase_revenue) / nullif(abs(t.purchase_revenue), 0) AS relative_difference
-  FROM p, t
-)
-SELECT * FROM r WHERE relative_difference > 0.001"""

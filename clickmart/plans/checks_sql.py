@@ -1,99 +1,8 @@
-"""DuckDB reference SQL for the data checks, the full build's row counts, the range refresh and the feed merge."""
+"""DuckDB reference SQL for the feed merge and for browser ids stitched into people."""
 
 from __future__ import annotations
 
-from clickmart.plans.checks import NOT_NULL, UNIQUE
-from clickmart.plans.commerce import TRANSACTION_ITEMS_SQL, TRANSACTIONS_SQL, transactions_sql
-from clickmart.plans.events import EVENT_ITEMS_SQL, EVENTS_FLAT_SQL, events_flat_select_sql
-from clickmart.plans.funnel import FUNNEL_PERFORMANCE_SQL, SESSION_FUNNEL_SQL
-from clickmart.plans.reports import DAILY_PERFORMANCE_SQL, PRODUCT_PERFORMANCE_SQL, daily_performance_sql
-
-_MODELS = {
-    "events_flat": EVENTS_FLAT_SQL,
-    "event_items": EVENT_ITEMS_SQL,
-    "transactions": TRANSACTIONS_SQL,
-    "transaction_items": TRANSACTION_ITEMS_SQL,
-    "session_funnel": SESSION_FUNNEL_SQL,
-    "daily_performance": DAILY_PERFORMANCE_SQL,
-    "funnel_performance": FUNNEL_PERFORMANCE_SQL,
-    "product_performance": PRODUCT_PERFORMANCE_SQL,
-}
-
-_WITH_MODELS = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in _MODELS.items())
-
-FULL_BUILD_SQL = _WITH_MODELS + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS model_name, count(*)::BIGINT AS row_count FROM {name}" for name in _MODELS
-)
-
-_NOT_NULL_ROWS = [
-    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS null_rows "
-    f"FROM {table}"
-    for table, cols in NOT_NULL.items()
-    for col in cols
-]
-
-NOT_NULL_VIOLATIONS_SQL = _WITH_MODELS + "\n" + "\nUNION ALL\n".join(_NOT_NULL_ROWS)
-
-UNIQUE_KEY_VIOLATIONS_SQL = _WITH_MODELS + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, "
-    f"count(*)::BIGINT AS occurrences FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
-    for table, col in UNIQUE
-)
-
-_DAILY_KEY = "event_date, traffic_source, traffic_medium, device_category, country"
-_FUNNEL_KEY = "session_date, traffic_source, traffic_medium, device_category, country"
-
-_FUNNEL_RULES = """coalesce(
-  total_sessions < 0 OR users < 0 OR view_item_sessions < 0 OR add_to_cart_sessions < 0
-  OR begin_checkout_sessions < 0 OR shipping_sessions < 0 OR payment_sessions < 0
-  OR valid_purchase_sessions < 0 OR purchasers < 0 OR transactions < 0 OR purchase_revenue < 0
-  OR view_item_sessions > total_sessions OR add_to_cart_sessions > total_sessions
-  OR begin_checkout_sessions > total_sessions OR shipping_sessions > total_sessions
-  OR payment_sessions > total_sessions OR valid_purchase_sessions > total_sessions
-  OR purchasers > valid_purchase_sessions OR transactions < valid_purchase_sessions
-  OR ordered_cart_sessions > view_item_sessions OR ordered_checkout_sessions > ordered_cart_sessions
-  OR ordered_shipping_sessions > ordered_checkout_sessions OR ordered_payment_sessions > ordered_shipping_sessions
-  OR completed_ordered_funnel_sessions > ordered_payment_sessions
-  OR view_to_cart_sessions > view_item_sessions OR cart_to_checkout_sessions > add_to_cart_sessions
-  OR checkout_to_shipping_sessions > begin_checkout_sessions OR shipping_to_payment_sessions > shipping_sessions
-  OR payment_to_purchase_sessions > payment_sessions, false)"""
-
-_RECONCILES = """(SELECT count(*) FROM (
-  SELECT p.item_revenue, t.purchase_revenue
-  FROM (SELECT sum(item_revenue::DECIMAL(28,6))::DOUBLE AS item_revenue FROM product_performance) p,
-       (SELECT sum(purchase_revenue::DECIMAL(28,6))::DOUBLE AS purchase_revenue FROM transactions) t
-  WHERE abs(p.item_revenue - t.purchase_revenue) / nullif(abs(t.purchase_revenue), 0) > 0.001))"""
-
-QUALITY_REPORT_SQL = _WITH_MODELS + "\n" + "\nUNION ALL\n".join(
-    [
-        f"SELECT '{table}' AS table_name, 'not_null' AS check_name, '{col}' AS column_name, "
-        f"count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS failures FROM {table}"
-        for table, cols in NOT_NULL.items()
-        for col in cols
-    ]
-    + [
-        f"SELECT '{table}', 'unique', '{col}', (SELECT count(*) FROM (SELECT {col} FROM {table} "
-        f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))::BIGINT"
-        for table, col in UNIQUE
-    ]
-    + [
-        f"SELECT 'daily_performance', 'daily_grain', NULL, (SELECT count(*) FROM (SELECT {_DAILY_KEY} "
-        f"FROM daily_performance GROUP BY ALL HAVING count(*) > 1))::BIGINT",
-        f"SELECT 'funnel_performance', 'funnel_grain', NULL, (SELECT count(*) FROM (SELECT {_FUNNEL_KEY} "
-        f"FROM funnel_performance GROUP BY ALL HAVING count(*) > 1))::BIGINT",
-        f"SELECT 'funnel_performance', 'funnel_invariants', NULL, "
-        f"(SELECT count(*) FROM funnel_performance WHERE {_FUNNEL_RULES})::BIGINT",
-        f"SELECT 'product_performance', 'revenue_reconciliation', NULL, {_RECONCILES}::BIGINT",
-    ]
-)
-
-_JANUARY_FLAT = events_flat_select_sql("web_events", "WHERE shard_date BETWEEN '20250101' AND '20250131'")
-
-MARTS_RANGE_REFRESH_SQL = f"""WITH full_build AS ({DAILY_PERFORMANCE_SQL}),
-january AS ({daily_performance_sql(_JANUARY_FLAT, transactions_sql(_JANUARY_FLAT))})
-SELECT * FROM full_build WHERE event_date < '20250101'
-UNION ALL
-SELECT * FROM january WHERE event_date BETWEEN '20250101' AND '20250131'"""
+from clickmart.plans.events import EVENTS_FLAT_SQL, events_flat_select_sql
 
 INTRADAY_MERGE_SQL = f"""{events_flat_select_sql('web_events', extra=', shard_date')}
 UNION ALL

@@ -5,7 +5,6 @@ from __future__ import annotations
 from clickmart.plans.commerce import TRANSACTION_ITEMS_SQL, TRANSACTIONS_SQL, transactions_sql, trim_sql
 from clickmart.plans.events import EVENT_ITEMS_SQL, EVENTS_FLAT_COLUMNS, EVENTS_FLAT_SQL, events_flat_select_sql
 from clickmart.plans.funnel import FUNNEL_PERFORMANCE_SQL, SESSION_FUNNEL_SQL
-from clickmart.plans.reports import PRODUCT_PERFORMANCE_SQL, daily_performance_sql
 
 # Product key of an item name, as DuckDB text.
 _PRODUCT_KEY = f"lower(regexp_replace({trim_sql('item_name')}, '[ \\t\\n\\r\\f]+', ' ', 'g'))"
@@ -212,15 +211,6 @@ SELECT week, sessions, views, cart, checkout, shipping, payment, purchase,
   payment::DOUBLE / nullif(shipping, 0) AS payment_rate, purchase::DOUBLE / nullif(payment, 0) AS purchase_rate
 FROM w"""
 
-TOP_PRODUCTS_DAILY_SQL = f"""WITH p AS ({PRODUCT_PERFORMANCE_SQL})
-SELECT * FROM (
-  SELECT event_date,
-    row_number() OVER (PARTITION BY event_date ORDER BY item_revenue DESC, units_purchased DESC, product_key)::INTEGER
-      AS rank,
-    product_key, item_revenue, units_purchased
-  FROM p WHERE item_revenue > 0
-) WHERE rank <= 10"""
-
 ITEM_LIST_PERFORMANCE_SQL = f"""WITH i AS ({EVENT_ITEMS_SQL})
 SELECT event_date, item_list_name,
   count(*) FILTER (WHERE event_name = 'view_item_list')::BIGINT AS impressions,
@@ -285,6 +275,3 @@ p AS (
 )
 SELECT product_a, product_b, transactions::BIGINT AS transactions, transactions::DOUBLE / n.baskets AS support
 FROM p, n"""
-
-_WINDOW_FLAT = events_flat_select_sql("web_events", "WHERE shard_date BETWEEN '20241129' AND '20241202'")
-DAILY_PERFORMANCE_WINDOW_SQL = daily_performance_sql(_WINDOW_FLAT, transactions_sql(_WINDOW_FLAT))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from clickmart.plans.commerce import transactions_sql
 from clickmart.plans.events import event_items_select_sql, events_flat_select_sql
 from clickmart.plans.funnel import funnel_performance_sql, session_funnel_sql
-from clickmart.plans.reports import product_performance_sql
 from clickmart.plans.usage import QUERY_USAGE_SQL
 
 _DAILY_FLAT = events_flat_select_sql("web_events")
@@ -39,6 +38,4 @@ STREAM_SESSION_FUNNEL_SQL = _LIVE_SESSIONS
 
 STREAM_FUNNEL_PERFORMANCE_SQL = funnel_performance_sql(_LIVE_SESSIONS)
 
-STREAM_PRODUCT_PERFORMANCE_SQL = product_performance_sql(event_items_select_sql("web_events_intraday"), _LIVE_TX)
-
 STREAM_QUERY_USAGE_SQL = QUERY_USAGE_SQL

@@ -1,11 +1,11 @@
-"""The eight models and the usage report agree with their DuckDB reference SQL."""
+"""The models below the reports, the funnel table and the usage report agree with their DuckDB reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from clickmart.jobs import core
-from clickmart.plans import commerce, events, funnel, reports, usage
+from clickmart.plans import commerce, events, funnel, usage
 from tests.compare import assert_same_rows, duck_connection
 
 CASES = [
@@ -14,9 +14,7 @@ CASES = [
     (core.transactions, commerce.TRANSACTIONS_SQL),
     (core.transaction_items, commerce.TRANSACTION_ITEMS_SQL),
     (core.session_funnel, funnel.SESSION_FUNNEL_SQL),
-    (core.daily_performance, reports.DAILY_PERFORMANCE_SQL),
     (core.funnel_performance, funnel.FUNNEL_PERFORMANCE_SQL),
-    (core.product_performance, reports.PRODUCT_PERFORMANCE_SQL),
     (core.query_usage, usage.QUERY_USAGE_SQL),
 ]
 

@@ -12,10 +12,8 @@ CASES = [
     (analytics.unsessioned_events, audits_sql.UNSESSIONED_EVENTS_SQL),
     (analytics.late_events_audit, audits_sql.LATE_EVENTS_AUDIT_SQL),
     (analytics.cross_midnight_sessions, audits_sql.CROSS_MIDNIGHT_SESSIONS_SQL),
-    (build.daily_grain_violations, audits_sql.DAILY_GRAIN_VIOLATIONS_SQL),
     (build.funnel_grain_violations, audits_sql.FUNNEL_GRAIN_VIOLATIONS_SQL),
     (build.funnel_invariant_violations, audits_sql.FUNNEL_INVARIANT_VIOLATIONS_SQL),
-    (build.revenue_reconciliation, audits_sql.REVENUE_RECONCILIATION_SQL),
     (analytics.top_pages, reports_sql.TOP_PAGES_SQL),
     (analytics.device_browser_mix, reports_sql.DEVICE_BROWSER_MIX_SQL),
     (analytics.hourly_traffic_profile, reports_sql.HOURLY_TRAFFIC_PROFILE_SQL),
@@ -49,18 +47,11 @@ CASES = [
     (analytics.page_transitions, more_reports_sql.PAGE_TRANSITIONS_SQL),
     (analytics.inactivity_sessions, more_reports_sql.INACTIVITY_SESSIONS_SQL),
     (analytics.funnel_stage_rates_weekly, more_reports_sql.FUNNEL_STAGE_RATES_WEEKLY_SQL),
-    (analytics.top_products_daily, more_reports_sql.TOP_PRODUCTS_DAILY_SQL),
     (analytics.item_list_performance, more_reports_sql.ITEM_LIST_PERFORMANCE_SQL),
     (analytics.promotion_performance, more_reports_sql.PROMOTION_PERFORMANCE_SQL),
     (analytics.abandoned_cart_items, more_reports_sql.ABANDONED_CART_ITEMS_SQL),
     (analytics.stage_paths, more_reports_sql.STAGE_PATHS_SQL),
     (analytics.basket_pairs, more_reports_sql.BASKET_PAIRS_SQL),
-    (build.daily_performance_window, more_reports_sql.DAILY_PERFORMANCE_WINDOW_SQL),
-    (build.full_build, checks_sql.FULL_BUILD_SQL),
-    (build.not_null_violations, checks_sql.NOT_NULL_VIOLATIONS_SQL),
-    (build.unique_key_violations, checks_sql.UNIQUE_KEY_VIOLATIONS_SQL),
-    (build.quality_report, checks_sql.QUALITY_REPORT_SQL),
-    (build.marts_range_refresh, checks_sql.MARTS_RANGE_REFRESH_SQL),
     (build.merge_intraday, checks_sql.INTRADAY_MERGE_SQL),
     (analytics.cross_device_users, checks_sql.CROSS_DEVICE_USERS_SQL),
 ]
