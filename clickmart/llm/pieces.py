@@ -15,12 +15,17 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 CUT = re.compile(r" (?=\S)")
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 # Pieces remembered by one worker (about 60 MB), and the longest one worth remembering.
 MAX_PIECES, MAX_PIECE_CHARS = 250_000, 64
 
+# How byte-level vocabularies write a space, and the words encoded together.
+SPACE_CHARACTER, WORDS_PER_RUN = "\u0120", 256
+
 
 def split_pieces(text: str) -> list[str]:
     """The first piece, then the others without their leading space."""
@@ -59,17 +64,60 @@ class PieceEncoder:
 _LOADED: dict[int, object] = {}
 
 
-def load_tokenizer(definition: str):
-    """The tokenizer a JSON definition describes, parsed once per worker."""
+def load_tokenizer(definition: str, special_strings: bool = True):
+    """The tokenizer a JSON definition describes, parsed once per worker.
+
+    Strings of its special tokens are read as these unless ``special_strings`` is false.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    key = hash(definition)
+    key = hash((definition, special_strings))
     if key not in _LOADED:
-        _LOADED[key] = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = not special_strings
+        _LOADED[key] = tokenizer
     return _LOADED[key]
 
 
+class RunEncoder:
+    """Encodes many words by a byte-level tokenizer of the ``tokenizers`` library, each as if a space stood before it.
+
+    A call costs more than a short word, so words without spaces are joined and
+    encoded together. The tokens that begin with a space tell them apart again.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        names = (tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size()))
+        self.opens = np.array([n.startswith(SPACE_CHARACTER) for n in names])
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``(number of ids of each word, all ids)``."""
+        plain = np.array([" " not in w and not w[:1].isspace() and w != "" for w in words], bool)
+        order = np.flatnonzero(plain).tolist()
+        runs = [order[k : k + WORDS_PER_RUN] for k in range(0, len(order), WORDS_PER_RUN)]
+        runs += [[k] for k in np.flatnonzero(~plain).tolist()]
+        counts, parts = np.zeros(len(words), np.int64), []
+        texts = [" " + " ".join([words[k] for k in run]) for run in runs]
+        for run, encoding in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, np.int32)
+            starts = np.flatnonzero(self.opens[ids]) if len(run) > 1 else np.zeros(1, np.int64)
+            if len(starts) != len(run):
+                raise ValueError("The tokenizer joins words over spaces")
+            counts[run] = np.diff(starts, append=len(ids))
+            parts.append(ids)
+        ids = np.concatenate([np.empty(0, np.int32), *parts])
+        if plain.all():
+            return counts, ids
+        # Back from the order of the runs to that of the words.
+        order = np.concatenate(runs)
+        place = np.cumsum(counts[order]) - counts[order]
+        begins = np.empty(len(words), np.int64)
+        begins[order] = place
+        return counts, ids[np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(len(ids))]
+
+
 def tokenizer_encoder(definition: str) -> PieceEncoder:
     """A piece encoder over the ``tokenizers`` library, kept by the worker between tasks."""
     key = hash(("pieces", definition))
