@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from clickmart.sources.io import ensure_checkpoint_dir
 
-# Characters of text that a task turns into Python or numpy objects at once.
-SLICE_CHARS = 4_000_000
+# Characters of text that a task turns into Python or numpy objects at once; hashing their words takes about 40 bytes each.
+SLICE_CHARS, HASH_CHARS = 1_000_000, 500_000
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -43,6 +43,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs``, with all their columns, but for the ids in column ``doc_id`` of ``dropped``."""
+    return docs.alias("doc").join(dropped.select("doc_id").alias("dropped"), F.col(f"doc.`{id_col}`") == F.col("dropped.doc_id"), "left_anti")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus table of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")

@@ -42,20 +42,25 @@ def same_message(left: str, right: str, message: str) -> Column:
     return F.col(f"{left}.tree_id").eqNullSafe(F.col(f"{right}.tree_id")) & (F.col(f"{left}.{message}") == F.col(f"{right}.message_id"))
 
 
-def ancestor_steps(replies: DataFrame) -> list[DataFrame]:
-    """For every message ``(tree_id, message_id, up, total, depth)``, once for each power of two.
+def ancestor_steps(replies: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Follow the replies of ``(tree_id, message_id, parent_id, score)`` up to their roots.
 
-    ``up`` is the ancestor so many replies above, null beyond the root. ``total``
-    and ``depth`` sum the scores and count the messages before it. In the last
-    table only messages that lead into a circle have an ancestor left.
+    Returns a table for every power of two, with the ancestor ``up`` that many
+    replies above each message that has one, and the sum ``total`` of the scores
+    and number ``depth`` of messages from every message to its root. Only
+    messages that aren't at their root yet are joined again.
     """
-    steps = [stored(replies.withColumnsRenamed({"parent_id": "up", "score": "total"}).withColumn("depth", F.lit(1)))]
-    largest = steps[0].groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(steps) - 1) <= largest and not steps[-1].where("up IS NOT NULL").isEmpty():
-        joined = steps[-1].alias("own").join(steps[-1].alias("next"), same_message("own", "next", "up"), "left")
+    first = stored(replies.withColumnsRenamed({"parent_id": "up", "score": "total"}).withColumn("depth", F.lit(1)))
+    largest = first.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    steps, rooted = [first.where("up IS NOT NULL")], first.where("up IS NULL")
+    while 2 ** (len(steps) - 1) <= largest and not steps[-1].isEmpty():
+        known = steps[-1].unionByName(rooted).alias("next")
+        joined = steps[-1].alias("own").join(known, same_message("own", "next", "up"), "left")
         more = [(F.col(f"own.{c}") + F.coalesce(f"next.{c}", F.lit(0))).alias(c) for c in ("total", "depth")]
-        steps.append(stored(joined.select("own.tree_id", "own.message_id", "next.up", *more)))
-    return steps
+        joined = stored(joined.select("own.tree_id", "own.message_id", "next.up", *more))
+        steps.append(joined.where("up IS NOT NULL"))
+        rooted = rooted.unionByName(joined.where("up IS NULL"))
+    return steps, rooted
 
 
 def ranked_paths(replies: DataFrame, keep: int = 1) -> DataFrame:
@@ -68,13 +73,13 @@ def ranked_paths(replies: DataFrame, keep: int = 1) -> DataFrame:
     smallest parent and the highest score count.
     """
     replies = replies.groupBy("tree_id", "message_id").agg(F.min("parent_id").alias("parent_id"), F.max("score").alias("score"))
-    steps = ancestor_steps(replies)
-    leaves = steps[-1].where("up IS NULL").alias("own").join(steps[0].alias("reply"), same_message("reply", "own", "up"), "left_anti")
+    steps, rooted = ancestor_steps(replies)
+    leaves = rooted.alias("own").join(steps[0].alias("reply"), same_message("reply", "own", "up"), "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc("total"), "message_id")
     chosen = leaves.select("tree_id", "message_id", "depth", F.row_number().over(best).alias("rank")).where(F.col("rank") <= keep)
     paths = chosen.select("tree_id", F.col("message_id").alias("leaf_id"), "rank", F.col("depth").alias("place"), "message_id")
     for power in reversed(range(len(steps))):
-        above = paths.alias("own").join(steps[power].where("up IS NOT NULL").alias("step"), same_message("own", "step", "message_id"))
+        above = paths.alias("own").join(steps[power].alias("step"), same_message("own", "step", "message_id"))
         above = above.select("own.tree_id", "leaf_id", "rank", (F.col("place") - 2**power).alias("place"), F.col("step.up").alias("message_id"))
         paths = stored(paths.unionByName(above))
     return paths

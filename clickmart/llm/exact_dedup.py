@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.batches import documents, stored
+from clickmart.llm.batches import documents, stored, without
 from clickmart.sources.io import checkpoint_root
 
 # State goes to disk. Preallocated log files would take 4 MB for each of many small stores.
@@ -25,6 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LARGEST_GROUPS = 1000
 
 
 def normalised(text: Column) -> Column:
@@ -76,6 +77,17 @@ def digest_state(spark: SparkSession, keys_folder: str, home: str) -> DataFrame:
     return latest.select("digest", "s.group_size", "s.keep")
 
 
+def join_groups(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """``keys`` with the columns of their digest's group.
+
+    Fewer than ``LARGEST_GROUPS`` groups can each hold more than that fraction of
+    all rows. They are sent to every task, so that their rows stay where they are.
+    """
+    large = F.col("group_size") * LARGEST_GROUPS > keys.count()
+    hot = F.broadcast(groups.where(large))
+    return keys.join(hot, "digest").unionByName(keys.join(hot, "digest", "left_anti").join(groups.where(~large), "digest"))
+
+
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest=sha256) -> DataFrame:
     """One row per document: which document of equal text stays, and how many share the text.
 
@@ -99,7 +111,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = rows.select("doc_id", digest(text).alias("digest"), sha256(text).alias("text_sha256"), "locator")
     keys.write.parquet(f"{home}/keys")
     keys = spark.read.schema(keys.schema).parquet(f"{home}/keys").drop("locator")
-    marked = stored(keys.join(digest_state(spark, f"{home}/keys", home), "digest"))
+    marked = stored(join_groups(keys, stored(digest_state(spark, f"{home}/keys", home))))
 
     # Full bytes decide: the documents behind every hit are grouped by their text.
     hits = marked.where("group_size > 1").select("doc_id").distinct()
@@ -123,8 +135,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents whose text another document with a larger id repeats; all columns are kept."""
-    dropped = mark_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col(f"`{id_col}`") == F.col("dropped_id"), "left_anti")
+    return without(docs, mark_duplicates(docs, id_col, text_col).where(~F.col("kept")), id_col)
 
 
 def deduplicated_corpus(spark, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.batches import documents, stored
 
-# Sources whose rates are sent to every task; a corpus with more joins them instead.
-BROADCAST_SOURCES = 10_000
+# Bytes of source names and rates that are sent to every task; larger tables of rates are joined by a shuffle.
+BROADCAST_BYTES = 8_000_000
 
 # Copies added beyond the mean until the remaining probability is below double precision.
 SPREAD, LEAST_TERMS = 12.0, 40
@@ -29,20 +29,23 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
 
 
-def poisson_cdf(mean: Column) -> Column:
-    """The probabilities of at most 0, 1, 2, ... copies, up to where they reach 1."""
+def poisson(mean: Column, chance: Column) -> Column:
+    """The number of copies of which at most that many have a probability above ``chance``.
+
+    The probabilities of 0, 1, 2, ... copies are summed up to where they reach 1,
+    so that the work follows the copies drawn.
+    """
     terms = F.ceil(mean + F.lit(SPREAD) * F.sqrt(mean)).cast("int") + F.lit(LEAST_TERMS)
-    first = F.struct((-mean).alias("log_p"), F.array(F.exp(-mean)).alias("cdf"))
+
+    def state(log_p: Column, sum_before: Column, copies: Column) -> Column:
+        reached = sum_before + F.exp(log_p)
+        return F.struct(log_p.alias("log_p"), reached.alias("reached"), (copies + (reached <= chance).cast("int")).alias("copies"))
+
     return F.aggregate(
         F.sequence(F.lit(1), terms),
-        first,
-        lambda acc, k: F.struct(
-            (acc["log_p"] + F.log(mean) - F.log(k.cast("double"))).alias("log_p"),
-            F.concat(
-                acc["cdf"], F.array(F.element_at(acc["cdf"], -1) + F.exp(acc["log_p"] + F.log(mean) - F.log(k.cast("double"))))
-            ).alias("cdf"),
-        ),
-        lambda acc: acc["cdf"],
+        state(-mean, F.lit(0.0), F.lit(0)),
+        lambda acc, k: state(acc["log_p"] + F.log(mean) - F.log(k.cast("double")), acc["reached"], acc["copies"]),
+        lambda acc: acc["copies"],
     )
 
 
@@ -79,16 +82,16 @@ def mix_sources(
     their own; documents whose source has no rate or rate 0 do not appear. Rows
     that share an id and source draw the same number of copies.
     """
-    known = stored(rates.where(F.col("rate") > 0).withColumn("mix_cdf", poisson_cdf(F.col("rate"))).drop("rate"))
-    few = known.count() <= BROADCAST_SOURCES
-    chance = uniform(seed, F.col(f"`{id_col}`"))
-    rows = docs.join(F.broadcast(known) if few else known, docs[source_col].eqNullSafe(known["mix_source"]))
-    copies = F.size(F.filter("mix_cdf", lambda p: p <= chance))
-    own = [docs[c] for c in docs.columns]
-    repeated = rows.select(*own, copies.alias("mix_copies")).where("mix_copies > 0")
-    each = repeated.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    place = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col("mix_copy"))
-    return each.withColumn("mix_place", place).repartition("mix_place").sortWithinPartitions("mix_place").select(*docs.columns)
+    known = stored(rates.where(F.col("rate") > 0).select("mix_source", "rate"))
+    size = known.agg(F.sum(F.coalesce(F.octet_length("mix_source"), F.lit(0)) + 16)).first()[0] or 0
+    # The documents' columns stay inside one, whatever their names.
+    rows = docs.select(F.struct("*").alias("doc"))
+    rows = rows.join(F.broadcast(known) if size <= BROADCAST_BYTES else known, F.col(f"doc.`{source_col}`").eqNullSafe(F.col("mix_source")))
+    doc_id = F.col(f"doc.`{id_col}`")
+    copies = F.sequence(F.lit(0), poisson(F.col("rate"), uniform(seed, doc_id)))
+    each = rows.select("doc", F.explode(copies).alias("copy")).where("copy > 0")
+    placed = each.withColumn("place", F.xxhash64(F.lit(seed), doc_id, F.col("copy")))
+    return placed.repartition("place").sortWithinPartitions("place").select("doc.*")
 
 
 def mixed_corpus(spark, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.batches import documents, id_and_text, stored, text_slices
+from clickmart.llm.batches import HASH_CHARS, documents, id_and_text, stored, text_slices
 from clickmart.llm.hashing import FACTORS, WORDS_AND_SIGNS, mixed, word_hashes
 from clickmart.llm.mixing import uniform
 
@@ -64,7 +64,7 @@ def fit_ratio(texts: DataFrame, target_ids: DataFrame) -> GramRatio:
         totals = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             marked = dict.fromkeys(batch.filter(batch["is_target"])["doc_id"].to_pylist())
-            for ids, slice_texts in text_slices([batch]):
+            for ids, slice_texts in text_slices([batch], HASH_CHARS):
                 text, gram = gram_buckets(slice_texts)
                 is_target = np.array([i in marked for i in ids])
                 totals[0] += np.bincount(gram, minlength=BUCKETS)
@@ -87,7 +87,7 @@ def weigh(texts: DataFrame, ratio: GramRatio, seed: int = 0) -> DataFrame:
     """``(doc_id, log_weight, gumbel_key)`` for every row; the noise is hashed from the seed and the id."""
 
     def score(batches):
-        for ids, slice_texts in text_slices(batches):
+        for ids, slice_texts in text_slices(batches, HASH_CHARS):
             weights = pa.array(ratio.weights(slice_texts), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), weights], names=["doc_id", "log_weight"])
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.batches import documents, id_and_text, stored, text_slices
+from clickmart.llm.batches import HASH_CHARS, documents, id_and_text, stored, text_slices
 from clickmart.llm.hashing import BLANK, WORDS, word_hashes
 
 # Terms are runs of ASCII letters, digits and all other characters beyond ASCII.
@@ -33,9 +33,6 @@ BLOCK_ITEMS, BLOCK_CHARS = 4096, 4_000_000
 TILE_DOCS, TILE_TERMS = 1024, 1024
 LARGEST_WEIGHT = 2**53 // 10**6 // TILE_TERMS
 
-# Characters hashed at once.
-HASH_CHARS = 500_000
-
 
 def term_counts(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(terms of each text, text, term, count)``: only terms of the sorted ``vocabulary`` are listed, by their places in it."""

@@ -38,7 +38,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+# How base64 of a JSON object begins, what follows it in a signed token's first part, and the other two parts.
+JSON_BEGIN = "eyJ"
+FIRST_PART, OTHER_PARTS = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 # What parts the lines of wrapped base64: line breaks, also escaped ones or between quoted strings, and indentation.
 BREAK = re.compile(r"""[ \t]*(?:(?:[\r\n]|\\+[rn]|["'][ \t]*[+,.\\]?[ \t]*\r?\n[ \t]*["'])(?:[ \t]|\\+t)*)+""")
 # How base64 of a DER sequence or of an SSH key begins, and such a text with all lines that may belong to it.
@@ -83,6 +85,18 @@ def is_signed_token(text: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
+def signed_tokens(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of the signed tokens. Every run of their characters is looked at once, from its first beginning."""
+    start = text.find(JSON_BEGIN)
+    while start >= 0:
+        end = FIRST_PART.match(text, start).end()
+        others = OTHER_PARTS.match(text, end)
+        if others and is_signed_token(text[start : others.end()]):
+            end = others.end()
+            yield start, end, "jwt"
+        start = text.find(JSON_BEGIN, end)
+
+
 def der_item(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     """``(tag, begin, end)`` of the value at ``at``, or None if it doesn't fit before ``end``."""
     if end - at < 2:
@@ -215,10 +229,7 @@ def find_secrets(text: str) -> Iterator[tuple[int, int, str]]:
     for m in HEX.finditer(text):
         yield m.start(), m.end(), "hex"
     yield from hex_keys(text)
-    if "eyJ" in text:
-        for m in TOKEN.finditer(text):
-            if is_signed_token(m[0]):
-                yield m.start(), m.end(), "jwt"
+    yield from signed_tokens(text)
     yield from encoded_keys(text)
 
 

@@ -4,7 +4,10 @@ import base64
 import hashlib
 import itertools
 import json
+import math
 import random
+import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -193,3 +196,74 @@ def test_neighbours_of_few_vectors_are_exact(spark):
         order = np.lexsort((np.arange(300), -(vectors * vectors[q]).sum(axis=1)))
         hits += len(set(order[order != q][:5].tolist()) & set(found))
     assert hits >= 0.9 * 75
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = "doc_id long, source string, doc string, copy int, place long, rate double, mix_source string, copies int"
+    rows = spark.createDataFrame([(k, "a", "d", k, -k, 0.5, "m", 7) for k in range(40)], names)
+    mixed = mixing.mix_sources(rows, mixing.weighted_rates(rows, {"a": 1.0}))
+    assert mixed.columns == rows.columns and set(mixed.collect()) <= set(rows.collect()) and mixed.count() > 10
+    twice = exact_dedup.drop_duplicates(rows.withColumns({"text": F.lit("same"), "dropped": F.lit(1), "dropped_id": F.lit(2)}))
+    assert [r.doc_id for r in twice.collect()] == [39]
+
+
+def test_copies_follow_a_poisson_distribution(spark):
+    def by_hand(mean, chance):
+        p, total, n = math.exp(-mean), 0.0, 0
+        while total + p <= chance and n < mean + 12 * mean**0.5 + 40:
+            total, n = total + p, n + 1
+            p *= mean / n
+        return n
+
+    chances = [k / 997 for k in range(997)]
+    for mean in (0.01, 0.5, 3.0, 40.0):
+        rows = spark.createDataFrame([(c,) for c in chances], "chance double").select("chance", mixing.poisson(F.lit(mean), F.col("chance")).alias("n"))
+        assert {r.chance: r.n for r in rows.collect()} == {c: by_hand(mean, c) for c in chances}
+    # One rare source beside a large one takes half of the mix.
+    rows = spark.range(4001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, "rare").otherwise("large").alias("source"))
+    counts = {r["source"]: r["count"] for r in mixing.mix_sources(rows, mixing.weighted_rates(rows, {"rare": 1, "large": 1})).groupBy("source").count().collect()}
+    assert abs(counts["rare"] - 2000) < 250 and abs(counts["large"] - 2000) < 250
+
+
+def test_duplicates_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [rng.choice(["A", "a", "b", "B ", "é", "É", "", None, "hot", "Hot", "hot", "HOT"]) for _ in range(400)]
+    groups = defaultdict(list)
+    for k, t in enumerate(texts):
+        groups["".join(c.lower() if c.isascii() else c for c in t or "")].append(k)
+    want = {k: (max(ids), len(ids), hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for k in ids}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for fraction in (exact_dedup.LARGEST_GROUPS, 3):
+        monkeypatch.setattr(exact_dedup, "LARGEST_GROUPS", fraction)
+        got = exact_dedup.mark_duplicates(table).collect()
+        assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in got} == want and len(got) == 400
+        assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
+
+
+def test_scanned_documents_hold_what_the_patterns_find(corpus):
+    # All credentials here are made up for the test.
+    assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    kinds = [("assign", assign, 12), ("access", re.compile("AKIA[A-Z0-9]+"), 18), ("hex", re.compile("[0-9a-f]+"), 16)]
+    rng = random.Random(6)
+    parts = ["password", "API_KEY", "apikey", "toKen", '"', " ", ": ", "=", "AKIA", "Z9" * 8, "0af3" * 4, "é", "x", "\n", "abcDEF123456", "<"]
+    texts = [None, ""] + ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+    got = {r.doc_id: r for r in secrets.scan_secrets(corpus(texts)).collect()}
+    assert len(got) == len(texts)
+    for k, text in enumerate(texts):
+        spans = []
+        for order, (kind, pattern, least) in enumerate(kinds):
+            for m in pattern.finditer(text or ""):
+                if len(m[m.lastindex or 0]) >= least:
+                    spans.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+        base = ",".join(s for *_, s in sorted(spans))
+        counts = [sum(o == n for _, o, _ in spans) for n in range(3)]
+        assert [got[k].n_assign, got[k].n_access, got[k].n_hex] == counts
+        assert got[k].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert set(filter(None, base.split(","))) <= set(got[k].spans.split(","))
+
+
+def test_repeated_token_beginnings_take_linear_time():
+    # Made-up text without a token in it.
+    begin = time.process_time()
+    assert list(secrets.find_secrets("eyJ" * 133_000)) == []
+    assert time.process_time() - begin < 1
