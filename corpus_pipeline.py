@@ -9,19 +9,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart.llm import byte_bpe, exact_dedup, mixing, ngram_join, quality
-from clickmart.llm.batches import documents
+from clickmart.llm.batches import documents, without
 from clickmart.llm.pieces import read_vocabulary
 from clickmart.sources.io import checkpoint_root
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), F.col("doc_id") == F.col("dropped_id"), "left_anti")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
