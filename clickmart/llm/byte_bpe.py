@@ -30,8 +30,8 @@ WORDS_PER_QUERY, SHORT_BYTES = 20_000, 64
 # Contraction steps of a longer word before its query hands over to the next, so that few old states are held.
 STEPS_PER_QUERY = 48
 
-# Words whose ids a worker remembers (about 60 MB).
-MAX_WORDS = 300_000
+# Words that don't begin with a space and whose ids a worker remembers (a few MB).
+MAX_OTHER_WORDS = 30_000
 
 # Short words: ``pos`` is 64 times the number of the word plus the token's place in it. Each step joins neighbours
 # with the merge table and finds every word's pair of lowest rank, the leftmost first: rank, place and next place in
@@ -86,9 +86,11 @@ WITH RECURSIVE state(place, id, step) AS (
 SELECT id, step FROM state WHERE step = (SELECT max(step) FROM state) ORDER BY place
 """
 
+# The database has one thread, so that the tokens of a text are joined in the order of the sorted rows. Sorting all of
+# them at once takes a third of the time of an ordering inside the aggregate, which sorts every text by itself.
 DECODE = """
-SELECT text, string_agg(token, '' ORDER BY place) AS bytes
-FROM ids JOIN vocabulary USING (id) GROUP BY text
+SELECT text, string_agg(token, '') AS bytes
+FROM (SELECT text, token FROM ids JOIN vocabulary USING (id) ORDER BY place) GROUP BY text
 """
 
 
@@ -118,10 +120,15 @@ def merge_rows(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table({"left_id": rows[:, 0], "right_id": rows[:, 1], "merged": rows[:, 2], "independent": independent})
 
 
+def is_one_word(piece: str) -> bool:
+    """Whether the pattern surely matches the whole piece at once: ASCII letters after a letter or space."""
+    return piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+
+
 class ByteBpe:
     """Encodes and decodes through DuckDB tables made from a rank file."""
 
-    def __init__(self, content: bytes, pattern: str = PATTERN):
+    def __init__(self, content: bytes):
         ranks = read_ranks(content)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.db.register("merge_rows", merge_rows(ranks))
@@ -131,9 +138,9 @@ class ByteBpe:
         self.db.register("vocabulary_rows", pa.table(tokens))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.split = regex.compile(pattern)
-        self.words: dict[str, bytes] = {}
-        self.pieces = PieceEncoder(self.encode_pieces)
+        self.split = regex.compile(PATTERN)
+        self.other_words: dict[str, bytes] = {}
+        self.pieces = PieceEncoder(self.encode_pieces, lambda pieces: self.encode_pieces([" " + p for p in pieces]))
 
     def contract_short(self, words: list[bytes]) -> list[bytes]:
         """Ids of every word as little-endian unsigned 32-bit integers; no word is longer than ``SHORT_BYTES``."""
@@ -167,18 +174,21 @@ class ByteBpe:
                 ids[k] = found
         return ids
 
+    def remembered(self, word: str) -> bytes | None:
+        """Ids of a word met before. Those that begin with a space are pieces too."""
+        return self.pieces.known.get(word[1:]) if word[0] == " " else self.other_words.get(word)
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Split pieces into words, contract those not met before and join their ids again."""
-        split = [self.split.findall(p) for p in pieces]
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        new = list({w for words in split for w in words}.difference(self.words))
-        self.words.update(zip(new, self.encode_words(new), strict=True))
-        found = [b"".join([self.words[w] for w in words]) for words in split]
-        for w in new:
-            if len(w) > SHORT_BYTES:
-                del self.words[w]
-        return found
+        split = {p: self.split.findall(p) for p in pieces if not is_one_word(p)}
+        ids = dict.fromkeys(p for p in pieces if p not in split)
+        ids |= {w: self.remembered(w) for words in split.values() for w in words}
+        new = [w for w, found in ids.items() if found is None]
+        ids.update(zip(new, self.encode_words(new), strict=True))
+        if len(self.other_words) > MAX_OTHER_WORDS:
+            self.other_words.clear()
+        self.other_words.update((w, ids[w]) for w in new if w[0] != " " and len(w) <= SHORT_BYTES)
+        return [b"".join([ids[w] for w in split[p]]) if p in split else ids[p] for p in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""

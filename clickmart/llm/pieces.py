@@ -14,14 +14,15 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import numpy as np
 
 CUT = re.compile(r" (?=\S)")
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
-# Pieces remembered by one worker (about 60 MB), and the longest one worth remembering.
-MAX_PIECES, MAX_PIECE_CHARS = 250_000, 64
+# Pieces remembered by one worker (about 75 MB), and the longest one worth remembering.
+MAX_PIECES, MAX_PIECE_CHARS = 500_000, 64
 
 # How byte-level vocabularies write a space, and the words encoded together.
 SPACE_CHARACTER, WORDS_PER_RUN = "\u0120", 256
@@ -33,10 +34,14 @@ def split_pieces(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_many``, which maps a list of strings to their ids as unsigned 32-bit bytes."""
+    """Encodes texts piece by piece. Ids are little-endian unsigned 32-bit integers.
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]]):
-        self.encode_many = encode_many
+    ``encode_many`` maps strings to their ids, ``encode_spaced`` does so as if a
+    space stood before each.
+    """
+
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]], encode_spaced: Callable[[list[str]], Iterable[bytes]]):
+        self.encode_many, self.encode_spaced = encode_many, encode_spaced
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -52,7 +57,7 @@ class PieceEncoder:
         fresh.difference_update(self.known)
         new = list(fresh)
         known = self.known
-        encoded = dict(zip(new, self.encode_many([" " + p for p in new]), strict=True))
+        encoded = dict(zip(new, self.encode_spaced(new), strict=True))
         known.update(encoded)
         out = [heads[p[0]] + b"".join(map(known.__getitem__, p[1:])) for p in split]
         for p in new:
@@ -127,7 +132,15 @@ def tokenizer_encoder(definition: str) -> PieceEncoder:
         def encode_many(texts: list[str]) -> list[bytes]:
             return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        _LOADED[key] = PieceEncoder(encode_many)
+        runs = RunEncoder(tokenizer)
+
+        def encode_spaced(words: list[str]) -> list[bytes]:
+            counts, ids = runs.encode(words)
+            ends = np.append(0, np.cumsum(4 * counts)).tolist()
+            data = ids.astype("<u4").tobytes()
+            return [data[a:b] for a, b in pairwise(ends)]
+
+        _LOADED[key] = PieceEncoder(encode_many, encode_spaced)
     return _LOADED[key]
 
 
