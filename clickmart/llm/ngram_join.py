@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.batches import documents, id_and_text, stored, text_slices
+from clickmart.llm.batches import HASH_CHARS, documents, id_and_text, stored, text_slices
 from clickmart.llm.hashing import FACTORS, mixed, word_hashes
 from clickmart.operators.graph import connected_components
 
@@ -36,8 +36,8 @@ DIMENSIONS, LEAF, BLOCK = 256, 32, 512
 # Times that the n-grams of a set are dealt into groups at most, and documents of one digest whose points a task compares.
 DEALS, POINT_BLOCK = 4, 4096
 
-# N-grams that a task looks up together when it compares sets.
-RANGE_GRAMS = 2**20
+# N-grams of the sets in one block (about; two blocks meet in a task), and those that it looks up together.
+BLOCK_GRAMS, RANGE_GRAMS = 2**21, 2**20
 
 # Documents whose cell is sent to every task (16 bytes each); more are joined.
 BROADCAST_ROWS = 1_000_000
@@ -207,7 +207,7 @@ def set_keys(texts: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_shingles, set_key)`` of every ``(doc_id, text)``; the key is null for a text without words."""
 
     def keys(batches):
-        for ids, slice_texts in text_slices(batches):
+        for ids, slice_texts in text_slices(batches, HASH_CHARS):
             sets = shingle_sets(slice_texts, width)
             both = [np.array([mixed(s).sum(), mixed(s * FACTORS[3] + FACTORS[0]).sum()], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_pydict(
@@ -225,7 +225,7 @@ def points_and_digests(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, point, digests)`` of every ``(doc_id, text)``."""
 
     def profile(batches):
-        for ids, slice_texts in text_slices(batches):
+        for ids, slice_texts in text_slices(batches, HASH_CHARS):
             sets = shingle_sets(slice_texts, width)
             groups = [(s >> np.uint64(40)).astype(np.int64) % DIMENSIONS for s in sets]
             points = [np.minimum(np.bincount(g, minlength=DIMENSIONS), FULL).astype(np.uint8).tobytes() for g in groups]
@@ -323,16 +323,17 @@ def candidate_links(distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def verified_links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(vertex, link)`` of the documents of ``cells`` (``(doc_id, cell)``) whose n-gram sets are similar enough."""
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    cells = stored(cells.join(blocks, "cell"))
+    """``(vertex, link)`` of the documents of ``cells`` (``(doc_id, cell, n_shingles)``) whose n-gram sets are similar enough."""
+    parts = F.greatest(F.count("*") / F.lit(BLOCK), F.sum("n_shingles") / F.lit(BLOCK_GRAMS))
+    blocks = cells.groupBy("cell").agg(F.ceil(parts).cast("int").alias("blocks"))
+    cells = stored(cells.select("doc_id", "cell").join(blocks, "cell"))
     few = cells.count() <= BROADCAST_ROWS
     rows = texts.join(F.broadcast(cells) if few else cells, "doc_id")
 
     def sets_of(batches):
         for batch in batches:
             done = 0
-            for ids, slice_texts in text_slices([batch.select(["doc_id", "text"])]):
+            for ids, slice_texts in text_slices([batch.select(["doc_id", "text"])], HASH_CHARS):
                 sets = pa.array([s.tobytes() for s in shingle_sets(slice_texts, width)], pa.binary())
                 rest = batch.slice(done, len(ids))
                 done += len(ids)
@@ -371,7 +372,8 @@ def near_duplicates(
     others = known.join(first, "doc_id", "left_anti").select("doc_id")
     distinct = stored(points_and_digests(texts.join(others, "doc_id", "left_anti"), width, percent))
     cells = connected_components(stored(candidate_links(distinct, percent)))
-    links = stored(verified_links(texts, cells.select(F.col("vertex").alias("doc_id"), F.col("component").alias("cell")), width, percent))
+    cells = cells.select(F.col("vertex").alias("doc_id"), F.col("component").alias("cell"))
+    links = stored(verified_links(texts, cells.join(distinct.select("doc_id", "n_shingles"), "doc_id"), width, percent))
     linked = connected_components(links.where("vertex != link").union(links.where("vertex != link").select("link", "link")))
     groups = first.join(linked.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
     groups = groups.select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
