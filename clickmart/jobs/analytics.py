@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.jobs.models import ModelGraph, query_jobs
-from clickmart.plans import acquisition, audits, journeys, products, traffic, usage
+from clickmart.plans import acquisition, audience, audits, journeys, products, traffic, usage
 from clickmart.plans.commerce import duplicate_purchases as discarded_purchases
 from clickmart.plans.events import event_items
 from clickmart.plans.funnel import funnel_stage_rates_weekly as weekly_rates
@@ -351,6 +351,41 @@ def channel_lifetime_value(
     return acquisition.channel_lifetime_value(g.events_flat, g.session_funnel, g.transactions)
 
 
+# Audience.
+
+
+def active_users(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Users active on each date, in its 7 and in its 28 trailing days, and users seen for the first time."""
+    g = _graph(spark, data_dir, start, end)
+    return audience.active_users(g.events_flat)
+
+
+def audience_rollups(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Exact users, sessions, purchasers and sales by day, month and in all, at every level of segment detail."""
+    g = _graph(spark, data_dir, start, end)
+    return audience.audience_rollups(g.events_flat, g.transactions)
+
+
+def repeat_purchase_curve(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Share of buyers who order again within so many days, allowing for those whose first order is recent."""
+    g = _graph(spark, data_dir, start, end)
+    return audience.repeat_purchase_curve(g.events_flat, g.transactions)
+
+
+def channel_conversion_intervals(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Session conversion rate of each channel with its 95% interval."""
+    g = _graph(spark, data_dir, start, end)
+    return audience.channel_conversion_intervals(g.session_funnel)
+
+
 # Job log.
 
 
@@ -374,6 +409,11 @@ def slot_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.slot_hours_daily(query_jobs(spark, data_dir))
 
 
+def slot_demand_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average and peak slots and most jobs at once per hour, to size reserved capacity."""
+    return usage.slot_demand_hourly(query_jobs(spark, data_dir))
+
+
 def top_expensive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 counted query jobs with the most billed bytes, ties to the least job id."""
     return usage.top_expensive_jobs(query_jobs(spark, data_dir))

@@ -135,6 +135,45 @@ def merge_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(merged_events(daily, live), "events_flat_merged", "shard_date")
 
 
+def sessions_by_date(events: DataFrame, name: str) -> DataFrame:
+    """Sessions, buying sessions, orders and revenue per session date, in columns that begin with ``name``."""
+    daily = ModelGraph.over_events(events).session_funnel.groupBy("session_date")
+    return daily.agg(
+        F.count("*").alias(f"{name}_sessions"),
+        F.count_if("has_valid_purchase").alias(f"{name}_purchase_sessions"),
+        F.sum("transactions").alias(f"{name}_transactions"),
+        F.sum(money("purchase_revenue")).alias(f"{name}_revenue"),
+    )
+
+
+def day_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each date's sessions, orders and revenue were by the live feed, and are by the finished export.
+
+    The flat events of the daily export and the live feed are stored by shard.
+    Then every shard with a finished export is replaced by it as a whole, live
+    rows that the export lacks included; shards that are still live stay. The
+    first version of the table remains readable, so both are compared at the
+    end. Sessions can span shards, so all dates are compared.
+    """
+    daily, live, final = (
+        read_web_events(spark, table_path(data_dir, f"web_events{suffix}")) for suffix in ("", "_intraday", "_final")
+    )
+    before = publish_table(flatten(daily.unionByName(live), keep=["shard_date"]), "event_log", "shard_date")
+    # One value per day.
+    exported = {r.shard_date for r in final.select("shard_date").distinct().collect()}
+    exported |= {r.shard_date for r in live.select("shard_date").distinct().join(daily, "shard_date", "left_semi").collect()}
+    finished = daily.unionByName(final).where(F.col("shard_date").isin(list(exported)))
+    after = replace_partitions(flatten(finished, keep=["shard_date"]), "event_log", "shard_date", sorted(exported))
+    # Each log names its own columns, so that one aggregation puts them side by side.
+    both = sessions_by_date(before, "live").unionByName(sessions_by_date(after, "final"), allowMissingColumns=True)
+    counts = [f"{log}_{c}" for c in ("sessions", "purchase_sessions", "transactions") for log in ("live", "final")]
+    revenue = ["live_revenue", "final_revenue"]
+    return both.groupBy("session_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in revenue],
+    )
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
 ) -> DataFrame:

@@ -48,6 +48,13 @@ class ModelGraph:
         self._raw = raw
         self.table = table
 
+    @classmethod
+    def over_events(cls, events: DataFrame) -> ModelGraph:
+        """The models that read flat events only, over events that are stored already."""
+        graph = cls(events.sparkSession)
+        graph.events_flat = events
+        return graph
+
     @cached_property
     def raw(self) -> DataFrame:
         if self._raw is not None:

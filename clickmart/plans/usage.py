@@ -8,7 +8,7 @@ with daylight-saving time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import gib, local_date, local_midnight, safe_ratio, seconds_between
@@ -117,6 +117,36 @@ def slot_hours_daily(jobs: DataFrame, since: str = DEFAULT_SINCE, tz: str = DEFA
     )
 
 
+def slot_demand_hourly(jobs: DataFrame, since: str = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Average and greatest number of slots, and most jobs at once, in every hour (UTC) in which a counted job runs.
+
+    A job holds its slot time spread evenly over its run. Runs are cut at full
+    hours, so that each hour is summed up on its own: the changes of all jobs at
+    one instant are added first, and a running sum over the instants shows the
+    peaks.
+    """
+    begin, end = F.unix_micros("start_time"), F.unix_micros("end_time")
+    hour = F.lit(3_600_000_000)
+    runs = billable_jobs(jobs, since, tz).where("end_time > start_time")
+    runs = runs.select(begin.alias("begin"), end.alias("end"), (F.coalesce("total_slot_ms", F.lit(0)) * 1000 / (end - begin)).alias("slots"))
+    hours = F.sequence(F.floor(F.col("begin") / hour), F.floor((F.col("end") - 1) / hour))
+    parts = runs.withColumn("hour", F.explode(hours)).select(
+        "hour", "slots", F.greatest("begin", F.col("hour") * hour).alias("begin"), F.least("end", (F.col("hour") + 1) * hour).alias("end")
+    )
+
+    def change(at: str, sign: int, used: Column) -> Column:
+        return F.struct(F.col(at).alias("at"), (F.col("slots") * sign).alias("slots"), F.lit(sign).alias("jobs"), used.alias("used"))
+
+    used = F.col("slots") * (F.col("end") - F.col("begin")) / hour
+    changes = parts.select("hour", F.inline(F.array(change("begin", 1, used), change("end", -1, F.lit(0.0)))))
+    instants = changes.groupBy("hour", "at").agg(F.sum("slots").alias("slots"), F.sum("jobs").alias("jobs"), F.sum("used").alias("used"))
+    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = instants.select("hour", "used", F.sum("slots").over(so_far).alias("slots"), F.sum("jobs").over(so_far).alias("jobs"))
+    return running.groupBy("hour").agg(F.sum("used"), F.max("slots"), F.max("jobs")).toDF(
+        "hour", "average_slots", "peak_slots", "peak_jobs"
+    ).select(F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), "average_slots", "peak_slots", "peak_jobs")
+
+
 def top_expensive_jobs(
     jobs: DataFrame, n: int = 25, since: str = DEFAULT_SINCE, tz: str = DEFAULT_TZ
 ) -> DataFrame:
