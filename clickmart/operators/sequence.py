@@ -34,10 +34,8 @@ def with_next(
     stitched = firsts.withColumn(
         "_next_bucket_first", F.lead("_first").over(Window.partitionBy(*group).orderBy("_bucket"))
     ).select(*group, "_bucket", "_next_bucket_first")
-    done = inside.where(F.col("_next").isNotNull())
-    last = inside.where(F.col("_next").isNull()).drop("_next")
-    last = last.join(stitched, [*group, "_bucket"], "left").withColumnRenamed("_next_bucket_first", "_next")
-    out = done.unionByName(last)
+    # The window has placed the rows by these keys already, so that only the edges move.
+    out = inside.join(stitched, [*group, "_bucket"], "left").withColumn("_next", F.coalesce("_next", "_next_bucket_first"))
     return out.select(
         *[c for c in df.columns], *[F.col("_next")[f"_v_{c}"].alias(prefix + c) for c in values]
     )
@@ -55,10 +53,7 @@ def with_previous(
     stitched = lasts.withColumn(
         "_prev_bucket_last", F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket"))
     ).select(*group, "_bucket", "_prev_bucket_last")
-    done = inside.where(F.col("_prev").isNotNull())
-    first = inside.where(F.col("_prev").isNull()).drop("_prev")
-    first = first.join(stitched, [*group, "_bucket"], "left").withColumnRenamed("_prev_bucket_last", "_prev")
-    out = done.unionByName(first)
+    out = inside.join(stitched, [*group, "_bucket"], "left").withColumn("_prev", F.coalesce("_prev", "_prev_bucket_last"))
     return out.select(
         *[c for c in df.columns], *[F.col("_prev")[f"_v_{c}"].alias(prefix + c) for c in values]
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import composite_key
 from clickmart.operators.sequence import hour_bucket, with_previous, with_running_max
 from clickmart.operators.sequence import with_next
 from clickmart.plans.funnel import identified_events
@@ -64,7 +63,3 @@ def inactivity_sessions(events: DataFrame, gap_micros: int = INACTIVITY_GAP_MICR
         F.count_distinct("ga_session_id").alias("session_ids"),
     )
     return sessions.select("user_pseudo_id", "session_start", "session_end", "events", "session_ids")
-
-
-def session_key_of(df: DataFrame) -> DataFrame:
-    return df.withColumn("session_key", composite_key("user_pseudo_id", "ga_session_id"))

@@ -7,6 +7,8 @@ calendar rather than by traffic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -207,6 +209,9 @@ def revenue_forecast(transactions: DataFrame, horizon: int = 14) -> DataFrame:
 
 # Markov-chain attribution.
 
+# Channels whose transitions are solved as one matrix, and the chance below which a longer journey is left off.
+MATRIX_CHANNELS, LEAST_CHANCE = 500, 1e-10
+
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
@@ -285,28 +290,67 @@ def removal_effects(states: list[str], counts: dict) -> tuple[float, dict[str, f
     return base, effects
 
 
+def removal_effects_by_rounds(steps: DataFrame, least: float = LEAST_CHANCE) -> DataFrame:
+    """``(channel, removal_effect)`` as in ``removal_effects``, without a matrix, for any number of channels.
+
+    A journey sets out from the start and from every channel. Each round moves
+    its chances one step on, by a join with the steps, until less than ``least``
+    is left of them. Summed up, they tell how often a journey from the start
+    comes to a channel, how often one from a channel comes back, and how many
+    convert.
+    """
+    ensure_checkpoint_dir(steps.sparkSession)
+    out = steps.groupBy("src").agg(F.sum("n").alias("all"))
+    moves = steps.join(out, "src").select(F.col("src").alias("state"), "dst", (F.col("n") / F.col("all")).alias("chance")).checkpoint()
+    onward = moves.where(~F.col("dst").isin(CONVERSION, NULL))
+    sold = moves.where(F.col("dst") == CONVERSION).select("state", F.col("chance").alias("sold"))
+    states = moves.select("state").union(onward.select("dst")).distinct()
+    now = states.select(F.col("state").alias("origin"), "state", F.lit(1.0).alias("chance")).checkpoint()
+    rounds = []
+    while not now.isEmpty():
+        seen = now.join(sold, "state", "left").groupBy("origin").agg(
+            F.sum(F.col("chance") * F.col("sold")).alias("converts"),
+            F.sum(F.when(F.col("state") == F.col("origin"), F.col("chance"))).alias("returns"),
+        )
+        reached = now.where(F.col("origin") == START).select(F.col("state").alias("origin"), F.col("chance").alias("reached"))
+        rounds.append(seen.unionByName(reached, allowMissingColumns=True).checkpoint())
+        moved = now.withColumnRenamed("chance", "so_far").join(onward, "state").groupBy("origin", F.col("dst").alias("state"))
+        now = moved.agg(F.sum(F.col("so_far") * F.col("chance")).alias("chance")).where(F.col("chance") > least).checkpoint()
+    sums = reduce(DataFrame.unionByName, rounds).groupBy("origin").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("converts", "returns", "reached")]
+    )
+    base = sums.where(F.col("origin") == START).select(F.col("converts").alias("base"))
+    lost = F.col("reached") / F.col("returns") * F.col("converts")
+    channels = sums.where(F.col("origin") != START).join(F.broadcast(base), how="inner", on=F.lit(True))
+    return channels.select(F.col("origin").alias("channel"), F.coalesce(F.try_divide(lost, F.col("base")), F.lit(0.0)).alias("removal_effect"))
+
+
 def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
     """Conversions and revenue credited to channels by their removal effect in a first-order Markov chain.
 
-    Transition counts are aggregated on the cluster; only the channel-by-
-    channel count matrix (bounded by the number of channels) is solved on
-    the driver, with one matrix inverse for all channels.
+    Sources and media are free text. Up to ``MATRIX_CHANNELS`` channels are
+    solved by one matrix inverse, more by rounds of joins.
     """
     spark = sessions.sparkSession
-    steps = journey_steps(sessions).collect()
-    counts = {(r.src, r.dst): r.n for r in steps}
-    conversions = sum(r.n for r in steps if r.dst == CONVERSION)
-    revenue = sum(r.revenue for r in steps if r.dst == CONVERSION)
-    channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts if d not in (CONVERSION, NULL)})
-    states = [START, *channels]
-    effects = removal_effects(states, counts)[1] if channels else {}
-    total = sum(effects.values())
-    rows = [
-        (c, effects[c], conversions * effects[c] / total if total else 0.0, revenue * effects[c] / total if total else 0.0)
-        for c in channels
-    ]
-    return spark.createDataFrame(
-        rows, "channel string, removal_effect double, attributed_conversions double, attributed_revenue double"
+    ensure_checkpoint_dir(spark)
+    steps = journey_steps(sessions).checkpoint()
+    ends = steps.select(F.col("src").alias("channel")).union(steps.select("dst")).distinct()
+    channels = ends.where(~F.col("channel").isin(START, CONVERSION, NULL))
+    if channels.count() <= MATRIX_CHANNELS:
+        counts = {(r.src, r.dst): r.n for r in steps.collect()}
+        names = sorted(r.channel for r in channels.collect())
+        effects = removal_effects([START, *names], counts)[1] if names else {}
+        effects = spark.createDataFrame(list(effects.items()), "channel string, removal_effect double")
+    else:
+        effects = removal_effects_by_rounds(steps).checkpoint()
+    sold = steps.where(F.col("dst") == CONVERSION).agg(F.sum("n").alias("conversions"), F.sum("revenue").alias("revenue"))
+    totals = sold.join(effects.agg(F.sum("removal_effect").alias("effects")), how="inner", on=F.lit(True))
+    share = F.coalesce(F.try_divide(F.col("removal_effect"), F.col("effects")), F.lit(0.0))
+    return effects.join(F.broadcast(totals), how="inner", on=F.lit(True)).select(
+        "channel",
+        "removal_effect",
+        (share * F.coalesce("conversions", F.lit(0))).alias("attributed_conversions"),
+        (share * F.coalesce("revenue", F.lit(0.0))).alias("attributed_revenue"),
     )
 
 

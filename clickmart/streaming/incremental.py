@@ -95,10 +95,13 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
-def read_landed(spark: SparkSession, landing: str, schema: StructType, partition_col: str, values: list) -> DataFrame:
-    """Landed rows of the given partitions only (pruned at the folder level)."""
+def read_landed(
+    spark: SparkSession, landing: str, schema: StructType, partition_col: str, values: list, before: int | None = None
+) -> DataFrame:
+    """Landed rows of the given partitions, and of batches ``before`` one, if given (pruned at the folder level)."""
     full = StructType(list(schema.fields)).add("batch_id", LongType())
-    return spark.read.schema(full).parquet(landing).where(F.col(partition_col).isin(values)).drop("batch_id")
+    rows = spark.read.schema(full).parquet(landing).where(F.col(partition_col).isin(values))
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from clickmart.functions.columns import gib
 from clickmart.plans.commerce import TRANSACTION_COLUMNS, transactions, valid_purchases
 from clickmart.plans.events import event_items, events_flat
-from clickmart.plans.reports import daily_traffic
+from clickmart.plans.reports import DAILY_KEY
 from clickmart.plans.usage import billable_jobs, query_usage
-from clickmart.sources.io import table_path
+from clickmart.sources.io import is_folder, table_path
 from clickmart.sources.schemas import QUERY_JOB, WEB_EVENT
 from clickmart.streaming.incremental import (
     append_stream,
@@ -70,51 +70,75 @@ def stream_intraday_upsert(
 ) -> DataFrame:
     """Load the live feed into a flat table holding each distinct row once, even when rows are redelivered.
 
-    Deduplication state (one entry per distinct row) lives in the stream's
-    state store, partitioned by the row's hash across the cluster.
+    A batch's rows are compared with the stored rows of their own shards only,
+    so that no state outlives a day's feed. A replayed batch leaves out what it
+    stored itself and writes the same rows again.
     """
     src = table_path(data_dir, table)
-    out, ck = stream_locations(spark, "stream_intraday_upsert", src)
-    flat = _flat_with_shard(read_table_stream(spark, src, WEB_EVENT, max_files)).dropDuplicates()
-    append_stream(flat, out, ck)
-    return read_state(spark, out, _static_schema(spark, _flat_with_shard))
+    out, ck = stream_locations(spark, "live_rows", src)
+    schema = _static_schema(spark, _flat_with_shard)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _flat_with_shard(batch).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            shards = touched_partitions(rows, "shard_date")
+            new = rows
+            if is_folder(spark, out):
+                stored = read_landed(spark, out, schema, "shard_date", shards, before=batch_id)
+                # As structs, rows are equal where their nulls are too.
+                whole = F.struct(*schema.names).alias("row")
+                new = rows.select(whole).join(stored.select(whole), "row", "left_anti").select("row.*")
+            land_batch(new, batch_id, out, "shard_date")
+        finally:
+            rows.unpersist()
+
+    foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
+    return read_state(spark, out, schema).select(*schema.names)
+
+
+def _traffic_parts(events: DataFrame) -> DataFrame:
+    """Events and purchases per date, segment, user and session: all that daily traffic needs, in far fewer rows."""
+    return events.groupBy(*DAILY_KEY, "user_pseudo_id", "ga_session_id").agg(
+        F.count("*").alias("events"), F.count_if(F.col("event_name") == "purchase").alias("purchases")
+    )
 
 
-# Columns of the flat table that daily traffic counts need.
-_TRAFFIC_COLUMNS = [
-    "event_date",
-    "traffic_source",
-    "traffic_medium",
-    "device_category",
-    "country",
-    "user_pseudo_id",
-    "ga_session_id",
-    "event_name",
-]
+def _traffic_of_parts(parts: DataFrame) -> DataFrame:
+    """Daily traffic from the parts of any number of batches."""
+    return parts.groupBy(*DAILY_KEY).agg(
+        F.sum("events").alias("event_count"),
+        F.count_distinct("user_pseudo_id").alias("users"),
+        F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions"),
+        F.sum("purchases").alias("purchase_events"),
+    )
 
 
 def stream_daily_traffic(
     spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
 ) -> DataFrame:
-    """Keep exact daily traffic counts per date and segment current; late rows update their date."""
+    """Keep exact daily traffic counts per date and segment current; late rows update their date.
+
+    A batch is summed up by user and session before it lands, and the dates it
+    touches are counted from such sums.
+    """
     src = table_path(data_dir, table)
-    out, ck = stream_locations(spark, "stream_daily_traffic", src)
+    out, ck = stream_locations(spark, "live_traffic", src)
     landing = out + "_landing"
-    landed_schema = _static_schema(spark, lambda r: events_flat(r).select(*_TRAFFIC_COLUMNS))
+    landed_schema = _static_schema(spark, lambda r: _traffic_parts(events_flat(r)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = events_flat(batch).select(*_TRAFFIC_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = _traffic_parts(events_flat(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            land_batch(flat, batch_id, landing, "event_date")
-            dates = touched_partitions(flat, "event_date")
+            land_batch(parts, batch_id, landing, "event_date")
+            dates = touched_partitions(parts, "event_date")
         finally:
-            flat.unpersist()
+            parts.unpersist()
         if dates:
             landed = read_landed(spark, landing, landed_schema, "event_date", dates)
-            replace_report_partitions(daily_traffic(landed), out, "event_date")
+            replace_report_partitions(_traffic_of_parts(landed), out, "event_date")
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
-    schema = daily_traffic(spark.createDataFrame([], landed_schema)).schema
+    schema = _traffic_of_parts(spark.createDataFrame([], landed_schema)).schema
     return read_state(spark, out, schema).select(*schema.fieldNames())
 
 

@@ -335,3 +335,18 @@ def test_revenue_forecast_matches_least_squares(spark, data_dir, graph):
         want = float(np.array(row(d)) @ beta)
         assert r.forecast_revenue == pytest.approx(want, rel=1e-6, abs=1e-6)
         assert r.upper_revenue - r.forecast_revenue == pytest.approx(1.96 * sigma, rel=1e-6, abs=1e-6)
+
+
+def test_attribution_by_rounds_equals_the_matrix(spark):
+    from clickmart.plans.modeling import CONVERSION, NULL, START, removal_effects, removal_effects_by_rounds
+
+    counts = {
+        (START, "a"): 6, (START, "b"): 3, (START, "d"): 1, ("a", "b"): 2, ("a", "a"): 1, ("a", CONVERSION): 2, ("a", NULL): 6,
+        ("b", "a"): 1, ("b", "c"): 2, ("b", NULL): 5, ("c", CONVERSION): 3, ("c", "b"): 1, ("d", NULL): 1,
+    }
+    steps = spark.createDataFrame([(*k, n) for k, n in counts.items()], "src string, dst string, n long")
+    want = removal_effects([START, "a", "b", "c", "d"], counts)[1]
+    got = {r.channel: r.removal_effect for r in removal_effects_by_rounds(steps).collect()}
+    assert got.keys() == want.keys() and all(abs(got[c] - want[c]) < 1e-7 for c in want)
+    lost = steps.where(f"dst != '{CONVERSION}'")
+    assert set(removal_effects_by_rounds(lost).toPandas()["removal_effect"]) == {0.0}
