@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.jobs.models import ModelGraph, query_jobs
-from clickmart.plans import acquisition, audience, audits, journeys, products, traffic, usage
+from clickmart.plans import acquisition, across_sessions, audience, audits, journeys, products, traffic, usage
 from clickmart.plans.commerce import duplicate_purchases as discarded_purchases
 from clickmart.plans.events import event_items
 from clickmart.plans.funnel import funnel_stage_rates_weekly as weekly_rates
@@ -354,6 +354,22 @@ def channel_lifetime_value(
 # Audience.
 
 
+def user_funnel(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """How many users of each channel get from product view to order within a week, in one session or over several."""
+    g = _graph(spark, data_dir, start, end)
+    return across_sessions.user_funnel(g.events_flat, g.transactions)
+
+
+def item_list_revenue(
+    spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
+) -> DataFrame:
+    """Sales credited to the product list where the buyer last clicked the product."""
+    g = _graph(spark, data_dir, start, end)
+    return across_sessions.item_list_revenue(_items(g, "item_name", "item_list_name"), g.transactions, g.transaction_items)
+
+
 def active_users(
     spark: SparkSession, data_dir: str, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END
 ) -> DataFrame:
