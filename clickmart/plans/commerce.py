@@ -100,8 +100,14 @@ def canonical_purchases(events: DataFrame) -> DataFrame:
 
 def transactions(events: DataFrame) -> DataFrame:
     """One row per valid raw transaction id, taken from its earliest purchase event."""
+    return transactions_of(canonical_purchases(events))
+
+
+def transactions_of(canonical: DataFrame, *keep: str) -> DataFrame:
+    """Transactions from their canonical purchases, with any columns of these to ``keep``."""
     t = F.col("t")
-    return canonical_purchases(events).select(
+    return canonical.select(
+        *keep,
         F.col("transaction_id"),
         t["event_key"].alias("purchase_event_key"),
         t["event_date"].alias("transaction_date"),

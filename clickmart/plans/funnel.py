@@ -189,7 +189,11 @@ def session_funnel(
     the same pass; they are appended after the standard columns.
     """
     extra = extra or {}
-    sessions = session_rollup(events, [c.alias(n) for n, c in extra.items()])
+    return sessions_with_sales(session_rollup(events, [c.alias(n) for n, c in extra.items()]), transactions_df, list(extra))
+
+
+def sessions_with_sales(sessions: DataFrame, transactions_df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The session funnel from sessions that are rolled up already; ``extra`` names further columns to keep."""
     sales = session_sales(transactions_df)
     combined = sessions.join(sales, ["user_pseudo_id", "ga_session_id"], "left")
     times = [s[1] for s in STAGES]
@@ -209,7 +213,7 @@ def session_funnel(
         *[f.alias(s[4]) for f, s in zip(adjacent, STAGES[1:])],
         zero_if_null("transactions").cast("long").alias("transactions"),
         zero_if_null("purchase_revenue").cast("double").alias("purchase_revenue"),
-        *extra.keys(),
+        *(extra or []),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from clickmart.functions.columns import gib
 from clickmart.plans.commerce import TRANSACTION_COLUMNS, transactions, valid_purchases
 from clickmart.plans.events import event_items, events_flat
-from clickmart.plans.reports import DAILY_KEY
+from clickmart.plans.reports import DAILY_KEY, traffic_of_parts
 from clickmart.plans.usage import billable_jobs, query_usage
 from clickmart.sources.io import is_folder, table_path
 from clickmart.sources.schemas import QUERY_JOB, WEB_EVENT
@@ -103,16 +103,6 @@ def _traffic_parts(events: DataFrame) -> DataFrame:
     )
 
 
-def _traffic_of_parts(parts: DataFrame) -> DataFrame:
-    """Daily traffic from the parts of any number of batches."""
-    return parts.groupBy(*DAILY_KEY).agg(
-        F.sum("events").alias("event_count"),
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions"),
-        F.sum("purchases").alias("purchase_events"),
-    )
-
-
 def stream_daily_traffic(
     spark: SparkSession, data_dir: str, table: str = "web_events_intraday", max_files: int | None = None
 ) -> DataFrame:
@@ -135,10 +125,10 @@ def stream_daily_traffic(
             parts.unpersist()
         if dates:
             landed = read_landed(spark, landing, landed_schema, "event_date", dates)
-            replace_report_partitions(_traffic_of_parts(landed), out, "event_date")
+            replace_report_partitions(traffic_of_parts(landed), out, "event_date")
 
     foreach_batch_stream(read_table_stream(spark, src, WEB_EVENT, max_files), ck, handle)
-    schema = _traffic_of_parts(spark.createDataFrame([], landed_schema)).schema
+    schema = traffic_of_parts(spark.createDataFrame([], landed_schema)).schema
     return read_state(spark, out, schema).select(*schema.fieldNames())
 
 
