@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,35 +107,54 @@ def sessions_of(visits: DataFrame) -> DataFrame:
     )
 
 
-def load_export(raw: DataFrame, tables: Tables) -> dict[str, float]:
-    """Bring all models up to date with the raw rows of one export; returns what changed."""
-    events = events_flat(raw)
+def at_once(*steps: Callable[[], Any]) -> list[Any]:
+    """Results of steps that don't need each other, so that their small jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [started.result() for started in [pool.submit(step) for step in steps]]
 
-    # An order changes if it is new or if an earlier purchase event arrived late.
-    found = canonical_purchases(events)
-    order_schema = transactions_of(found, "t").schema
-    stored = tables.rows("transactions", order_schema)
+
+def changed_orders(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Orders that are new, or whose purchase event an earlier one replaces that arrived late: ``t`` now, ``old`` before."""
     known = stored.select("transaction_id", F.col("t").alias("old"))
-    changed = found.join(known, "transaction_id", "left").where("old IS NULL OR t < old").persist(StorageLevel.MEMORY_AND_DISK)
-    versions = changed.select(F.explode(F.array_compact(F.array("t", "old"))).alias("v")).select("v.*")
-    is_new = F.col("old").isNull()
-    same_event = F.col("t.event_timestamp").eqNullSafe(F.col("old.event_timestamp")) & F.col("t.event_key").eqNullSafe(F.col("old.event_key"))
-    counts = changed.agg(F.count_if(is_new).alias("new_transactions"), F.count_if(~is_new & ~same_event).alias("replaced_transactions"))
-    orders = counts.first().asDict()
-    # Dates and days of sessions: a bounded number of values.
-    touched = versions.select("event_date", session_part().alias("part")).distinct().collect()
-    order_dates = {r.event_date for r in touched}
-    kept = tables.rows("transactions", order_schema, order_dates).join(changed, "transaction_id", "left_anti")
-    tables.add("transactions", kept.unionByName(transactions_of(changed, "t")), F.col("transaction_date"), order_dates)
-    sales = tables.rows("transactions", order_schema).drop("t")
+    return canonical_purchases(events).join(known, "transaction_id", "left").where("old IS NULL OR t < old")
+
 
+def load_export(raw: DataFrame, tables: Tables) -> dict[str, float]:
+    """Bring all models up to date with the raw rows of one export; returns what changed."""
+    events = events_flat(raw)
+    order_schema = transactions_of(canonical_purchases(events), "t").schema
+    changed = changed_orders(events, tables.rows("transactions", order_schema)).persist(StorageLevel.MEMORY_AND_DISK)
     seen = visits(events)
-    new_parts = tables.add("visits", seen, session_part())
-    new_visits = tables.read(list(new_parts.values()), seen.schema)
-    daily_events = dict(new_visits.groupBy("event_date").agg(F.sum("events")).collect())
+    items = event_items(raw, PRODUCT_ITEM_FIELDS).where(F.col("event_name").isin(PRODUCT_EVENTS) & kept_item_name())
+    day = F.col("event_date").cast("string")
+
+    def update_orders() -> dict[str, Any]:
+        t, old = F.col("t"), F.col("old")
+        same_event = t["event_timestamp"].eqNullSafe(old["event_timestamp"]) & t["event_key"].eqNullSafe(old["event_key"])
+        # Dates and days of sessions: a bounded number of values.
+        found = changed.agg(
+            F.count_if(old.isNull()).alias("new_transactions"),
+            F.count_if(old.isNotNull() & ~same_event).alias("replaced_transactions"),
+            F.array_union(F.collect_set(t["event_date"]), F.collect_set(old["event_date"])).alias("dates"),
+            F.array_union(*[F.collect_set(session_part(v["ga_session_id"])) for v in (t, old)]).alias("parts"),
+        ).first()
+        dates = set(found.dates)
+        kept = tables.rows("transactions", order_schema, dates).join(changed, "transaction_id", "left_anti")
+        tables.add("transactions", kept.unionByName(transactions_of(changed, "t")), F.col("transaction_date"), dates)
+        return found.asDict()
+
+    def add_visits() -> tuple[set[str], DataFrame, dict[str, int]]:
+        written = tables.add("visits", seen, session_part())
+        new = tables.read(list(written.values()), seen.schema)
+        return set(written), new, dict(new.groupBy("event_date").agg(F.sum("events")).collect())
+
+    def add_items() -> set[str]:
+        # Bought items lie apart, so that those of a changed order are found without reading the others.
+        kind = F.when(F.col("event_name") == "purchase", F.lit("bought")).otherwise(F.lit("shown"))
+        return {part.split()[0] for part in tables.add("items", items, F.concat_ws(" ", day, kind))}
 
     def update_sessions() -> dict[str, int]:
-        parts = (set(new_parts) | {r.part for r in touched}) - {NO_SESSION}
+        parts = (visit_parts | set(order_parts)) - {NO_SESSION}
         rolled = sessions_of(tables.rows("visits", seen.schema, parts))
         funnel = sessions_with_sales(rolled, sales.where(session_part().isin(list(parts))))
         before = tables.rows("session_funnel", funnel.schema, parts)
@@ -147,30 +168,29 @@ def load_export(raw: DataFrame, tables: Tables) -> dict[str, float]:
         return {"new_sessions": sum(gained.values()), "reopened_sessions": reopened}
 
     def update_days() -> dict[str, float]:
-        dates = order_dates | set(daily_events)
+        dates = set(order_dates) | set(daily_events)
         traffic = traffic_of_parts(tables.rows("visits", seen.schema).where(F.col("event_date").isin(list(dates))))
         of_dates = tables.rows("transactions", order_schema, dates).drop("t")
         tables.add("daily_performance", traffic_with_sales(traffic, of_dates), F.col("event_date"), dates)
         return {"revenue": float(sales.agg(F.sum(money("purchase_revenue"))).first()[0] or 0)}
 
     def update_products() -> dict[str, int]:
-        items = event_items(raw, PRODUCT_ITEM_FIELDS).where(F.col("event_name").isin(PRODUCT_EVENTS) & kept_item_name())
-        # Bought items lie apart, so that those of a changed order are found without reading the others.
-        kind = F.when(F.col("event_name") == "purchase", F.lit("bought")).otherwise(F.lit("shown"))
-        day = F.col("event_date").cast("string")
-        dates = {part.split()[0] for part in tables.add("items", items, F.concat_ws(" ", day, kind))}
+        keys = changed.select(F.explode(F.array("t.event_key", "old.event_key")).alias("event_key"))
         bought = tables.rows("items", items.schema, {part for part in tables.folders["items"] if part.endswith("bought")})
-        sold = bought.join(versions.select("event_key"), "event_key", "left_semi").select("event_date").distinct()
-        dates |= {str(r.event_date) for r in sold.collect()}
+        sold = bought.join(keys, "event_key", "left_semi").select("event_date").distinct().collect()
+        dates = item_dates | {str(r.event_date) for r in sold}
         affected = tables.rows("items", items.schema, {f"{d} {k}" for d in dates for k in ("bought", "shown")})
         tables.add("product_performance", product_performance(affected, sales), day, dates)
         return {}
 
-    with ThreadPoolExecutor(3) as pool:
-        updates = [pool.submit(update) for update in (update_sessions, update_days, update_products)]
-        results = {k: v for update in updates for k, v in update.result().items()}
-    changed.unpersist()
-    return {"events": sum(daily_events.values()), **orders, **results}
+    try:
+        orders, (visit_parts, new_visits, daily_events), item_dates = at_once(update_orders, add_visits, add_items)
+        order_dates, order_parts = orders.pop("dates"), orders.pop("parts")
+        sales = tables.rows("transactions", order_schema).drop("t")
+        sessions, revenue, _ = at_once(update_sessions, update_days, update_products)
+    finally:
+        changed.unpersist()
+    return {"events": sum(daily_events.values()), **orders, **sessions, **revenue}
 
 
 def _state(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, Tables]:
@@ -209,8 +229,10 @@ def incremental_build(
     history = [s for s in shards if s < daily_from]
     for load in [history] * bool(history) + [[s] for s in shards if s >= daily_from]:
         export = raw.where(F.col("shard_date").isin(load)).persist(StorageLevel.MEMORY_AND_DISK)
-        row = {"last_shard": load[-1], **load_export(export, tables)}
-        export.unpersist()
+        try:
+            row = {"last_shard": load[-1], **load_export(export, tables)}
+        finally:
+            export.unpersist()
         entry = spark.createDataFrame([{**row, "folders": json.dumps(tables.folders)}], f"{LOG}, folders string")
         entry.coalesce(1).write.mode("append").parquet(f"{root}/loads")
     return _state(spark, data_dir)[1].drop("folders")
