@@ -11,6 +11,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,9 +95,9 @@ def _purchase_struct() -> Column:
     return F.struct(F.col("event_timestamp"), F.col("event_key"), *[F.col(c) for c in _CARRIED])
 
 
-def canonical_purchases(events: DataFrame) -> DataFrame:
-    """``(transaction_id, t)`` where ``t`` is the struct of the earliest valid purchase row of the id."""
-    return valid_purchases(events).groupBy("transaction_id").agg(F.min(_purchase_struct()).alias("t"))
+def canonical_purchases(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(transaction_id, t)`` where ``t`` is the struct of the earliest valid purchase row of the id, for each value of ``by``."""
+    return valid_purchases(events).groupBy(*by, "transaction_id").agg(F.min(_purchase_struct()).alias("t"))
 
 
 def transactions(events: DataFrame) -> DataFrame:

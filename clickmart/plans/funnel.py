@@ -13,6 +13,7 @@ Flags follow SQL three-valued logic: a view without a cart gives a null
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -121,7 +122,7 @@ def session_rollup(events: DataFrame, extra: list[Column] | None = None) -> Data
     return identified_events(events).groupBy("user_pseudo_id", "ga_session_id").agg(*aggs)
 
 
-def session_sales(transactions_df: DataFrame) -> DataFrame:
+def session_sales(transactions_df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Canonical transactions rolled up per session key, addressed by every session pair with that key.
 
     A session key is ``user-id`` as text. It names one (user, session id)
@@ -131,17 +132,19 @@ def session_sales(transactions_df: DataFrame) -> DataFrame:
     the key's canonical pair (the one with a non-negative id) and then
     addressed to each pair that writes the key, at most two. Sessions can
     therefore join on their raw pair, keeping the partitioning of the
-    session aggregation, and still match by key text.
+    session aggregation, and still match by key text. Rows that differ in ``by``
+    are kept apart.
     """
     u, s = F.col("user_pseudo_id"), F.col("ga_session_id")
     flips = (s < F.lit(0)) & (s != F.lit(_MIN_ID))
     canonical = transactions_df.where(u.isNotNull() & s.isNotNull()).select(
+        *by,
         F.when(flips, F.concat(u, F.lit("-"))).otherwise(u).alias("user_pseudo_id"),
         F.when(flips, -s).otherwise(s).alias("ga_session_id"),
         "transaction_timestamp",
         "purchase_revenue",
     )
-    per_key = canonical.groupBy("user_pseudo_id", "ga_session_id").agg(
+    per_key = canonical.groupBy(*by, "user_pseudo_id", "ga_session_id").agg(
         F.min("transaction_timestamp").alias("first_valid_purchase_at"),
         F.count(F.lit(1)).alias("transactions"),
         F.sum(money("purchase_revenue")).alias("purchase_revenue"),
@@ -152,9 +155,10 @@ def session_sales(transactions_df: DataFrame) -> DataFrame:
         F.when(twin, F.struct(u.substr(F.lit(1), F.length(u) - F.lit(1)).alias("u"), (-s).alias("s"))),
     )
     return (
-        per_key.select(F.explode(pairs).alias("_p"), "first_valid_purchase_at", "transactions", "purchase_revenue")
+        per_key.select(*by, F.explode(pairs).alias("_p"), "first_valid_purchase_at", "transactions", "purchase_revenue")
         .where(F.col("_p").isNotNull())
         .select(
+            *by,
             F.col("_p.u").alias("user_pseudo_id"),
             F.col("_p.s").alias("ga_session_id"),
             "first_valid_purchase_at",
@@ -192,14 +196,20 @@ def session_funnel(
     return sessions_with_sales(session_rollup(events, [c.alias(n) for n, c in extra.items()]), transactions_df, list(extra))
 
 
-def sessions_with_sales(sessions: DataFrame, transactions_df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The session funnel from sessions that are rolled up already; ``extra`` names further columns to keep."""
-    sales = session_sales(transactions_df)
-    combined = sessions.join(sales, ["user_pseudo_id", "ga_session_id"], "left")
+def sessions_with_sales(
+    sessions: DataFrame, transactions_df: DataFrame, extra: list[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The session funnel from sessions that are rolled up already; ``extra`` names further columns to keep.
+
+    Sessions and sales match only if they agree in ``by`` too.
+    """
+    sales = session_sales(transactions_df, by)
+    combined = sessions.join(sales, [*by, "user_pseudo_id", "ga_session_id"], "left")
     times = [s[1] for s in STAGES]
     ordered = ordered_flags(times)
     adjacent = adjacent_flags(times)
     return combined.select(
+        *by,
         composite_key("user_pseudo_id", "ga_session_id").alias("session_key"),
         "user_pseudo_id",
         "ga_session_id",
@@ -243,8 +253,8 @@ ADJACENT_COUNTS = [
 FUNNEL_KEY = ["session_date"] + SEGMENT
 
 
-def funnel_performance(sessions: DataFrame) -> DataFrame:
-    """Funnel counts per session date and segment (nulls form groups); counts only, no rates."""
+def funnel_performance(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Funnel counts per session date and segment (nulls form groups), for each value of ``by``; counts only, no rates."""
     aggs = [
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_distinct("user_pseudo_id").alias("users"),
@@ -255,7 +265,7 @@ def funnel_performance(sessions: DataFrame) -> DataFrame:
         F.sum("transactions").cast("long").alias("transactions"),
         F.sum(money("purchase_revenue")).cast("double").alias("purchase_revenue"),
     ]
-    return sessions.groupBy(*FUNNEL_KEY).agg(*aggs)
+    return sessions.groupBy(*by, *FUNNEL_KEY).agg(*aggs)
 
 
 FUNNEL_PERFORMANCE_COLUMNS = (

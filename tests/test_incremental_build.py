@@ -22,9 +22,9 @@ def test_loads_equal_a_full_rebuild(spark, data_root, monkeypatch):
     raw = raw.withColumn("shard_date", F.element_at(F.array(*map(F.lit, ["20241231", "20250115", "20250131"])), (turn + 1).cast("int")))
     raw.write.parquet(f"{folder}/web_events.parquet")
 
-    def check(end):
+    def check(end, models=None):
         full = ModelGraph(spark, folder, end=end)
-        for name, stored in incremental.stored_models(spark, folder).items():
+        for name, stored in (models or incremental.stored_models(spark, folder)).items():
             assert normalize_rows(stored.collect()) == normalize_rows(getattr(full, name).collect()), (name, end)
         return full
 
@@ -40,8 +40,15 @@ def test_loads_equal_a_full_rebuild(spark, data_root, monkeypatch):
             incremental.incremental_build(spark, folder)
     check("2024-12-31")
 
-    log = sorted(incremental.incremental_build(spark, folder).collect())
+    passes = []
+    with monkeypatch.context() as counted:
+        build = incremental.product_performance
+        counted.setattr(incremental, "product_performance", lambda *args: passes.append(1) or build(*args))
+        log = sorted(incremental.incremental_build(spark, folder).collect())
     after = check("2025-01-31")
+    # Exports that wait together share one pass, and the models can still be read as the first of them left them.
+    assert len(passes) == 1
+    check("2025-01-15", incremental.stored_models(spark, folder, after="20250115"))
     assert [r.last_shard for r in log] == ["20241231", "20250115", "20250131"]
     assert sum(r.events for r in log) == raw.count()
     assert sum(r.new_sessions for r in log) == after.session_funnel.count()
