@@ -69,7 +69,9 @@ def purchase_propensity(events: DataFrame, sessions: DataFrame, cutoff: str = "2
     numeric = [c for c in data.columns if c.startswith("f_")]
     logs = [F.log1p(F.col(c).cast("double")).alias(c) for c in numeric]
     data = data.select("session_key", "session_date", "label", "device_category", "traffic_medium", *logs)
-    data = data.na.fill({"device_category": "(null)", "traffic_medium": "(null)"})
+    # Every training step and the scoring read these rows, so the events behind them are read only once.
+    ensure_checkpoint_dir(events.sparkSession)
+    data = data.na.fill({"device_category": "(null)", "traffic_medium": "(null)"}).checkpoint()
     stages = [
         StringIndexer(inputCols=["device_category", "traffic_medium"], outputCols=["_dev", "_med"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_dev", "_med"], outputCols=["_dev_v", "_med_v"], handleInvalid="keep"),
