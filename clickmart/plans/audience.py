@@ -54,33 +54,48 @@ def active_users(events: DataFrame) -> DataFrame:
     return counts.withColumn("stickiness", safe_ratio("users_1d", "users_28d"))
 
 
-def rollup_rows() -> Column:
-    """A row's 48 roll-ups: by day, month and all time, each over every subset of the segment columns."""
+def period_rows() -> Column:
+    """A row's three periods: its day, its month and all time."""
     periods = {"day": F.col("event_date"), "month": F.substring("event_date", 1, 6), "all": F.lit("all")}
+    return F.array(*[F.struct(F.lit(kind).alias("period_type"), period.alias("period")) for kind, period in periods.items()])
+
+
+def level_rows() -> Column:
+    """A row's 16 levels of detail, one for every subset of the segment columns."""
     subsets = [[c for k, c in enumerate(SEGMENT) if mask >> k & 1] for mask in range(2 ** len(SEGMENT))]
     return F.array(
         *[
             F.struct(
-                F.lit(kind).alias("period_type"),
-                period.alias("period"),
                 F.lit(",".join(subset)).alias("level"),
                 *[(F.col(c) if c in subset else F.lit(None).cast("string")).alias(c) for c in SEGMENT],
             )
-            for kind, period in periods.items()
             for subset in subsets
         ]
     )
 
 
+def at_all_levels(rows: DataFrame, *keep: str) -> DataFrame:
+    """Every row once for each of its 48 roll-ups, with the columns to ``keep``."""
+    return rows.select(*keep, *SEGMENT, F.inline(period_rows())).select(*keep, "period_type", "period", F.inline(level_rows()))
+
+
 def distinct_per_rollup(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """For every roll-up the number ``name`` of distinct ``keys`` among the rows.
+    """For every roll-up the number ``name`` of distinct ``keys`` among the rows, in parts that add up.
 
     Once rows are placed by their keys, all repeats of a key meet in one task.
-    Repeats are dropped there, and only sums leave it.
+    Where a key has a single segment in a period, as nearly all have, it counts
+    once at each level, so such keys are counted first and then spread over the
+    levels. Only keys with several segments are compared level by level.
     """
     rows = rows.where(" AND ".join(f"{k} IS NOT NULL" for k in keys)).select("event_date", *SEGMENT, *keys).distinct()
-    each = rows.repartition(*keys).select(*keys, F.inline(rollup_rows())).distinct()
-    return each.groupBy(*ROLLUP_KEY).agg(F.count("*").alias(name))
+    each = rows.repartition(*keys).select(*keys, *SEGMENT, F.inline(period_rows())).distinct()
+    segments = F.count("*").over(Window.partitionBy(*keys, "period_type", "period"))
+    one_level = F.array(F.struct(F.lit(None).cast("string").alias("level"), *SEGMENT))
+    levels = F.when(F.col("segments") == 1, one_level).otherwise(level_rows())
+    placed = each.withColumn("segments", segments).select(*keys, "period_type", "period", F.inline(levels)).distinct()
+    counts = placed.groupBy(*ROLLUP_KEY).agg(F.count("*").alias(name))
+    own_level = F.array(F.struct("level", *SEGMENT))
+    return counts.select("period_type", "period", name, F.inline(F.when(F.col("level").isNull(), level_rows()).otherwise(own_level)))
 
 
 def audience_rollups(events: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -92,13 +107,13 @@ def audience_rollups(events: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     sales = transactions.withColumnRenamed("transaction_date", "event_date")
     sums = sales.groupBy("event_date", *SEGMENT).agg(F.count("*").alias("n"), F.sum(money("purchase_revenue")).alias("revenue"))
-    seen = events.select("event_date", *SEGMENT).distinct().select(F.inline(rollup_rows()))
+    seen = events.select("event_date", *SEGMENT).distinct()
     parts = [
-        seen.distinct().withColumn("seen", F.lit(1)),
+        at_all_levels(seen).withColumn("seen", F.lit(1)),
         distinct_per_rollup(events, ["user_pseudo_id"], "users"),
         distinct_per_rollup(events, ["user_pseudo_id", "ga_session_id"], "sessions"),
         distinct_per_rollup(sales, ["user_pseudo_id"], "purchasers"),
-        sums.select("n", "revenue", F.inline(rollup_rows())).groupBy(*ROLLUP_KEY).agg(
+        at_all_levels(sums, "n", "revenue").groupBy(*ROLLUP_KEY).agg(
             F.sum("n").alias("transactions"), F.sum("revenue").alias("purchase_revenue")
         ),
     ]
