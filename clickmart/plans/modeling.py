@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import money, parse_yyyymmdd
@@ -434,18 +434,29 @@ def possible_candidates(mine: DataFrame, listed: DataFrame, neighbours: int, n:
     numbered by ``_nr``. Users whose top ``n`` may hold an unlisted candidate
     are left out.
     """
-    caps = listed.where(F.col("_nr") == F.lit(neighbours)).select("product", F.col("together").alias("_cap"))
-    cap = F.coalesce("_cap", F.lit(0))
-    bound = mine.join(caps, "product", "left").groupBy("user_pseudo_id").agg(F.sum(cap).alias("_bound"))
-    sums = (
-        mine.join(listed.join(caps, "product", "left"), "product")
-        .groupBy("user_pseudo_id", "candidate")
-        .agg(F.sum("together").alias("least"), F.sum(cap).alias("_seen"))
+    lists = listed.groupBy("product").agg(
+        F.collect_list(F.struct("candidate", "together")).alias("_list"),
+        F.max(F.when(F.col("_nr") == F.lit(neighbours), F.col("together"))).alias("_cap"),
+    )
+    # Lists travel whole to their users, so that all sums and ranks of a user are made in one place.
+    rows = mine.join(lists, "product", "left").repartition("user_pseudo_id")
+    cap, zero = F.coalesce("_cap", F.lit(0).cast("long")), F.lit(0).cast("long")
+
+    def candidate(name: Column, together: Column, seen: Column, own: Column) -> Column:
+        return F.struct(name.alias("candidate"), together.alias("together"), seen.alias("seen"), own.alias("own"))
+
+    others = F.transform("_list", lambda c: candidate(c["candidate"], c["together"], cap, F.lit(None).cast("long")))
+    touched = F.array(candidate(F.col("product"), zero, zero, cap))
+    each = rows.select("user_pseudo_id", F.inline(F.coalesce(F.concat(touched, others), touched)))
+    sums = each.groupBy("user_pseudo_id", "candidate").agg(
+        F.sum("together").alias("least"), F.sum("seen").alias("_seen"), F.sum("own").alias("_own")
     )
+    user = Window.partitionBy("user_pseudo_id")
+    sums = sums.withColumn("_bound", F.sum("_own").over(user)).where("_own IS NULL")
     # Products that don't list the candidate add at most their weakest listed count.
-    sums = _new_candidates(sums, mine).join(bound, "user_pseudo_id").withColumn("most", F.expr("least + _bound - _seen"))
-    nth = top_n_per_group(sums, ["user_pseudo_id"], [F.desc("least"), F.asc("candidate")], n).where(F.col("rank") == F.lit(n))
-    sums = sums.join(nth.select("user_pseudo_id", F.col("least").alias("_nth")), "user_pseudo_id", "left")
+    sums = sums.withColumn("most", F.expr("least + _bound - _seen"))
+    sums = sums.withColumn("_rank", F.row_number().over(user.orderBy(F.desc("least"), F.asc("candidate"))))
+    sums = sums.withColumn("_nth", F.max(F.when(F.col("_rank") == F.lit(n), F.col("least"))).over(user))
     possible = sums.where("(_bound = 0 OR _nth > _bound) AND most >= coalesce(_nth, 0)")
     return possible.select("user_pseudo_id", "candidate", "least", "most")
 
