@@ -41,6 +41,9 @@ MODEL_ORDER = VIEW_MODELS + TABLE_MODELS
 # Stored tables are partitioned by their date so that a range refresh can replace single days.
 TABLE_PARTITIONS = {"daily_performance": "event_date"}
 
+# Daily tables that one task writes side by side; rows of further days are sorted first.
+OPEN_DAYS = 400
+
 
 def store_model(df: DataFrame, name: str) -> DataFrame:
     """Store a mart as a table (the daily table partitioned by date, one file per date)."""
@@ -230,7 +233,10 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The export is first stored as one table per shard. Late events count in the
     month that delivered them.
     """
-    folder = store_daily_tables(read_web_events(spark, table_path(data_dir, "web_events")), "daily_tables")
+    # A task keeps the files of all its days open. Otherwise Spark would first sort its nested rows by day, in memory.
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_DAYS)
+    folder = store_daily_tables(read_web_events(writer, table_path(data_dir, "web_events")), "daily_tables")
     months = sorted({(day.year, day.month) for day in daily_tables(spark, folder)})
     parts = []
     for year, month in months:
