@@ -2,11 +2,15 @@
 
 Vectors are rotated at random and dealt into lists around centroids. A query
 scans the lists of its nearest centroids, as many as a brute-force trial on a
-sample shows to be needed, a few dimensions at a time. After a
-random rotation the distance in the first d of D dimensions, scaled by D/d,
-estimates the whole distance with a known spread. A candidate whose estimate is
-too far beyond the current k-th best is abandoned; the others go on to the next
-column block. Survivors are scored exactly on the original vectors.
+sample shows to be needed, a few dimensions at a time. After a random rotation
+the inner product in the first d of D dimensions, scaled by D/d, estimates the
+whole one with a known spread. A candidate whose estimate is too far below the
+query's bar is abandoned; the others go on to the next columns. The bar is what
+the query's k-th best among a few vectors reaches, which every query is compared
+with. Survivors are scored exactly on the original vectors.
+
+All queries of a list are scanned together, as matrix products, until few pairs
+are left.
 """
 
 from __future__ import annotations
@@ -24,11 +28,20 @@ FIT_ROWS, LIST_ROWS, MAX_LISTS = 20_000, 2048, 4096
 # Rows of a list (or of its queries) that one task holds, and dimensions scanned at a time.
 BLOCK_ROWS, COLUMNS = 8192, 16
 
+# Vectors that every query is compared with at most, and the share of all vectors that they may be.
+SHOWN_ROWS, SHOWN_SHARE = 4096, 1 / 8
+
+# Pairs of query and candidate scanned at once, numbers held of each side to score pairs, and rows compared with all centroids at once.
+PAIRS, PAIR_VALUES, SLICE_ROWS = 1 << 18, 1 << 20, 256
+
+# Share of pairs left from which on they are scanned one by one.
+FEW = 1 / 32
+
 # Share of the sample's true neighbours that must lie in the lists a query scans, and queries it is measured with.
 COVERAGE, TRIAL_QUERIES = 0.97, 500
 
-# Spread allowed to an estimate, in units of 1/sqrt(d), before a candidate is abandoned.
-EPSILON = 2.1
+# Standard deviations that an estimate may lie below the bar before a candidate is abandoned.
+DEVIATIONS = 3
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -44,7 +57,7 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int, rounds: int = 10) -
     rng = np.random.default_rng(seed)
     centroids = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
     for _ in range(rounds):
-        near = nearest_lists(sample, centroids)[:, 0]
+        near = nearest_list(sample, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, near, sample)
         sizes = np.bincount(near, minlength=len(centroids))[:, None]
@@ -57,6 +70,14 @@ def nearest_lists(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argsort((centroids**2).sum(axis=1) - 2 * rows @ centroids.T, axis=1, kind="stable")
 
 
+def nearest_list(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The nearest list of every row."""
+    sizes, near = (centroids**2).sum(axis=1), np.zeros(len(rows), np.int64)
+    for at in range(0, len(rows), SLICE_ROWS):
+        near[at : at + SLICE_ROWS] = np.argmin(sizes - 2 * rows[at : at + SLICE_ROWS] @ centroids.T, axis=1)
+    return near
+
+
 def lists_to_probe(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
     """How many of its nearest lists a query must scan to find its neighbours, measured by brute force on the sample."""
     if len(sample) < 2:
@@ -65,46 +86,63 @@ def lists_to_probe(sample: np.ndarray, centroids: np.ndarray, k: int) -> int:
     k = min(k + 1, len(sample))
     near = np.argpartition(-trial @ sample.T, k - 1, axis=1)[:, :k]
     place = np.argsort(nearest_lists(trial, centroids), axis=1)
-    depth = np.take_along_axis(place, nearest_lists(sample, centroids)[:, 0][near], axis=1)
+    depth = np.take_along_axis(place, nearest_list(sample, centroids)[near], axis=1)
     return int(np.quantile(depth, COVERAGE, method="higher")) + 1
 
 
-def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products in double precision; equal vectors get equal scores wherever they stand."""
-    return (vectors * query).sum(axis=1)
+def exact_scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products row by row in double precision; equal vectors get equal scores wherever they stand."""
+    return (vectors * queries).sum(axis=1)
 
 
-def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k largest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def first_bars(queries: np.ndarray, shown: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest inner product of every query with the shown vectors; minus infinity if they are fewer."""
+    if len(shown) < k:
+        return np.full(len(queries), -np.inf)
+    return np.partition(queries @ shown.T, len(shown) - k, axis=1)[:, len(shown) - k]
 
 
 def adaptive_scan(
-    query: np.ndarray, turned_query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, columns: list[np.ndarray], norms: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors of one block for one query.
+    queries: np.ndarray, bars: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int, columns: int = COLUMNS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of queries, with ids and scores of each one's k best vectors that reach its bar; ties go to the smaller id.
 
-    ``columns`` are the rotated vectors cut into blocks of dimensions. The first
-    rows are scored fully and set the bar. For an inner product of at least
-    ``bar``, a squared distance may be at most ``|q|^2 + |x|^2 - 2 bar``.
+    ``columns`` dimensions are scanned at a time. Over random rotations, the
+    inner product s of q and x has in d of D dimensions the mean s d/D and a
+    variance of at most (|q|^2 |x|^2 + s^2) d/D (1 - d/D) / D.
     """
-    head = min(len(ids), 4 * k)
-    scores = exact_scores(vectors[:head], query)
-    top = best(ids[:head], scores, k)
-    alive = np.arange(head, len(ids))
-    if len(alive) and len(top) == k:
-        reach = (query**2).sum() + norms[alive] - 2 * scores[top[-1]] + 1e-9
-        partial, done, dims = np.zeros(len(alive)), 0, len(query)
-        for column in columns[:-1]:
-            width = column.shape[1]
-            partial += ((column[alive] - turned_query[done : done + width]) ** 2).sum(axis=1)
-            done += width
-            near = partial * dims / done <= reach * (1 + EPSILON / np.sqrt(done)) ** 2
-            alive, partial, reach = alive[near], partial[near], reach[near]
-    rest = np.concatenate([top, alive])
-    scores = np.concatenate([scores[top], exact_scores(vectors[alive], query)])
-    top = best(ids[rest], scores, k)
-    return ids[rest][top], scores[top]
+    dims, turned, turned_queries = vectors.shape[1], vectors @ rotation, queries @ rotation
+    longest = np.sqrt((queries**2).sum(axis=1) * (vectors**2).sum(axis=1).max())
+    bars = np.maximum(bars, -longest)
+
+    def least(done: int) -> np.ndarray:
+        """What a candidate must reach in its first ``done`` dimensions."""
+        share = done / dims
+        return share * bars - DEVIATIONS * np.sqrt(share * (1 - share) / dims) * np.hypot(longest, bars) - 1e-9 * longest
+
+    found = []
+    step = max(1, PAIRS // len(ids))
+    for at in range(0, len(queries), step):
+        part = slice(at, at + step)
+        sums, done, alive = 0.0, 0, None
+        while done < dims and (alive is None or np.count_nonzero(alive) > FEW * alive.size):
+            sums = sums + turned_queries[part, done : done + columns] @ turned[:, done : done + columns].T
+            done = min(done + columns, dims)
+            alive = sums >= least(done)[part, None]
+        pairs = np.flatnonzero(alive)
+        q, x, sums = at + pairs // len(ids), pairs % len(ids), sums.ravel()[pairs]
+        while done < dims:
+            sums = sums + (turned_queries[q, done : done + columns] * turned[x, done : done + columns]).sum(axis=1)
+            done = min(done + columns, dims)
+            near = sums >= least(done)[q]
+            q, x, sums = q[near], x[near], sums[near]
+        size = max(1, PAIR_VALUES // dims)
+        scores = [exact_scores(vectors[x[n : n + size]], queries[q[n : n + size]]) for n in range(0, len(q), size)]
+        scores = np.concatenate([np.zeros(0), *scores])
+        order = np.lexsort((ids[x], -scores, q))
+        order = order[np.arange(len(q)) - np.searchsorted(q, q[order]) < k]
+        found.append((q[order], ids[x[order]], scores[order]))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
 def nearest_neighbours(
@@ -125,34 +163,45 @@ def nearest_neighbours(
     usable = usable.where(F.size("v") == dims)
     copies = Window.partitionBy("v").orderBy("vec_id")
     indexed = stored(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
-    sample = indexed.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(FIT_ROWS).select("v").toPandas()["v"]
-    sample = np.array(sample.tolist()).reshape(-1, dims) if len(sample) else np.ones((1, dims))
-    centroids = fit_centroids(sample, max(1, min(MAX_LISTS, indexed.count() // LIST_ROWS)), seed)
+    rows, digest = indexed.count(), F.xxhash64(F.lit(seed), "vec_id")
+    drawn = indexed.select(digest.alias("digest"), "v").orderBy("digest").limit(FIT_ROWS).toPandas()
+    sample = np.array(drawn["v"].tolist()).reshape(-1, dims) if len(drawn) else np.ones((1, dims))
+    centroids = fit_centroids(sample, max(1, min(MAX_LISTS, rows // LIST_ROWS)), seed)
     probes = lists_to_probe(sample, centroids, k)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dims, dims)))[0]
 
+    # The shown vectors, those of the smallest digests, are one more list, which every query scans.
+    digests, extra = drawn["digest"].to_numpy(np.int64), len(centroids)
+    limit = int(digests[min(SHOWN_ROWS, int(rows * SHOWN_SHARE))]) if len(digests) else 0
+    shown = sample[: np.searchsorted(digests, limit)]
+
     def assign(frames):
         for frame in frames:
             rows = np.array(frame["v"].tolist()).reshape(-1, dims)
-            yield pd.DataFrame({"list": nearest_lists(rows, centroids)[:, 0], "vec_id": frame["vec_id"], "v": frame["v"]})
+            near = np.where(frame["shown"], extra, nearest_list(rows, centroids))
+            yield pd.DataFrame({"list": near, "vec_id": frame["vec_id"], "v": frame["v"]})
 
-    listed = stored(indexed.mapInPandas(assign, "list int, vec_id long, v array<double>"))
-    sizes = np.zeros(len(centroids), np.int64)
+    marked = indexed.withColumn("shown", digest < limit)
+    listed = stored(marked.mapInPandas(assign, "list int, vec_id long, v array<double>"))
+    sizes = np.zeros(extra + 1, np.int64)
     for row in listed.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
     blocks = np.maximum(1, -(-sizes // BLOCK_ROWS))
 
     def probe(frames):
         for frame in frames:
-            order = nearest_lists(np.array(frame["v"].tolist()).reshape(-1, dims), centroids)
-            enough = np.argmax(np.cumsum(sizes[order], axis=1) >= min(k + 1, sizes.sum()), axis=1) + 1
-            lists = [o[: max(probes, n)].tolist() for o, n in zip(order, enough, strict=True)]
-            yield pd.DataFrame({"lists": lists, "query_id": frame["vec_id"], "q": frame["v"]})
-
-    queries = usable.where(is_query).mapInPandas(probe, "lists array<int>, query_id long, q array<double>")
-    queries = stored(queries.select(F.explode("lists").alias("list"), "query_id", "q"))
+            for at in range(0, len(frame), SLICE_ROWS):
+                asking = frame.iloc[at : at + SLICE_ROWS]
+                q = np.array(asking["v"].tolist()).reshape(-1, dims)
+                order = nearest_lists(q, centroids)
+                enough = np.argmax(np.cumsum(sizes[order], axis=1) >= min(k + 1, sizes[:extra].sum()), axis=1) + 1
+                lists = [[extra, *o[: max(probes, n)].tolist()] for o, n in zip(order, enough, strict=True)]
+                yield pd.DataFrame({"lists": lists, "query_id": asking["vec_id"], "q": asking["v"], "bar": first_bars(q, shown, k + 1)})
+
+    queries = stored(usable.where(is_query).mapInPandas(probe, "lists array<int>, query_id long, q array<double>, bar double"))
+    queries = queries.select(F.explode("lists").alias("list"), "query_id", "q", "bar")
     asked = {row["list"]: -(-row["count"] // BLOCK_ROWS) for row in queries.groupBy("list").count().collect()}
-    parts = np.array([asked.get(i, 0) for i in range(len(centroids))])
+    parts = np.array([asked.get(i, 0) for i in range(extra + 1)])
 
     def numbers(counts: np.ndarray):
         """A list's number of blocks as a lookup in a bounded array."""
@@ -164,19 +213,16 @@ def nearest_neighbours(
     right = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), numbers(parts)).cast("int"))
     right = right.withColumn("block", F.explode(F.sequence(F.lit(0), numbers(blocks) - 1)))
 
-    def scan(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(asking):
-            ids, own = rows["vec_id"].to_numpy(), np.array(rows["v"].tolist())
-            turned = own @ rotation
-            columns = [np.ascontiguousarray(turned[:, c : c + COLUMNS]) for c in range(0, dims, COLUMNS)]
-            norms = (own**2).sum(axis=1)
-            for query_id, q in zip(asking["query_id"], asking["q"], strict=True):
-                near, scores = adaptive_scan(q, q @ rotation, ids, own, columns, norms, k + 1)
-                other = near != query_id
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near[other][:k], "score": scores[other][:k]}))
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return pd.concat(found) if found else empty
+    def scan(key: tuple, rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(asking):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, own = rows["vec_id"].to_numpy(), np.array(rows["v"].tolist())
+        asked_by, q = asking["query_id"].to_numpy(), np.array(asking["q"].tolist())
+        # Shown vectors are compared in all dimensions, so that every query finds k.
+        columns = dims if key[0] == extra else COLUMNS
+        at, near, scores = adaptive_scan(q, asking["bar"].to_numpy(), ids, own, rotation, k + 1, columns)
+        other = near != asked_by[at]
+        return pd.DataFrame({"query_id": asked_by[at][other], "vec_id": near[other], "score": scores[other]})
 
     keys = ["list", "block", "part"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(scan, "query_id long, vec_id long, score double")

@@ -198,6 +198,39 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert hits >= 0.9 * 75
 
 
+def test_neighbours_across_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 200)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 128)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)] + rng.normal(size=(3000, 24))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).orderBy("query_id", "rank").collect():
+        assert r.rank == len(got[r.query_id]) + 1 and r.score == (vectors[r.vec_id] * vectors[r.query_id]).sum()
+        got[r.query_id].append(r.vec_id)
+    assert set(got) == set(range(0, 3000, 20)) and {len(set(found) - {q}) for q, found in got.items()} == {10}
+    hits = 0
+    for q, found in got.items():
+        order = np.argsort(-(vectors @ vectors[q]))
+        hits += len(set(order[order != q][:10].tolist()) & set(found))
+    assert hits >= 0.9 * 1500
+
+
+def test_neighbour_scan_scores_few_candidates_of_a_list(monkeypatch):
+    scored = []
+    exact = nearest.exact_scores
+    monkeypatch.setattr(nearest, "exact_scores", lambda vectors, queries: scored.append(len(vectors)) or exact(vectors, queries))
+    rng = np.random.default_rng(2)
+    vectors, queries = rng.normal(size=(4000, 96)), rng.normal(size=(150, 96))
+    rotation = np.linalg.qr(rng.normal(size=(96, 96)))[0]
+    bars = nearest.first_bars(queries, vectors[:1000], 5)
+    at, ids, scores = nearest.adaptive_scan(queries, bars, np.arange(4000), vectors, rotation, 5)
+    assert sum(scored) < 0.01 * 150 * 4000 and len(scored) < 150
+    true = np.argsort(-queries @ vectors.T, axis=1)[:, :5]
+    assert len(set(zip(at.tolist(), ids.tolist(), strict=True)) & {(q, x) for q in range(150) for x in true[q].tolist()}) >= 0.97 * 750
+    assert np.allclose(scores, (queries[at] * vectors[ids]).sum(axis=1))
+
+
 def test_mixing_keeps_columns_of_any_name(spark):
     names = "doc_id long, source string, doc string, copy int, place long, rate double, mix_source string, copies int"
     rows = spark.createDataFrame([(k, "a", "d", k, -k, 0.5, "m", 7) for k in range(40)], names)
